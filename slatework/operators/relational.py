@@ -197,3 +197,32 @@ def split_quarantine(df: DataFrame, reason: Column):
     bad = tagged.where(F.col("reason").isNotNull())
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     return good, bad
+
+
+def _desc_nulls_lowest_key(cols) -> Column:
+    """A struct whose maximum is the best row by ``cols`` descending, with
+    NULL ranked lowest in every column."""
+    fields = []
+    for i, c in enumerate(cols):
+        c = F.col(c) if isinstance(c, str) else c
+        fields += [c.isNotNull().alias(f"_p{i}"), c.alias(f"_v{i}")]
+    return F.struct(*fields)
+
+
+def best_rows_with_ties(df: DataFrame, keys: list[str],
+                        desc_cols: list) -> DataFrame:
+    """Every row whose ``desc_cols`` equal its group's best (rank = 1).
+
+    Groups compare NULL keys as equal.  Instead of sorting each group in one
+    task (a group may hold half of the table), the best key is a grouped
+    ``max`` that aggregates partially before the shuffle, and the rows that
+    carry it are found with an equi-join on (group, key).
+    """
+    keyed = df.withColumn("_best_key", _desc_nulls_lowest_key(desc_cols))
+    best = (keyed.groupBy(*keys).agg(F.max("_best_key").alias("_best_key"))
+            .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                    F.col("_best_key").alias("_k_best")))
+    on = (_null_safe_on_renamed(keys, keys)
+          & F.col("_best_key").eqNullSafe(F.col("_k_best")))
+    return (keyed.join(best, on=on, how="inner")
+            .select(*df.columns))
