@@ -15,12 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatework.session import checkpoint_root
-
-
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+from slatework.session import ensure_checkpoint_dir
 
 
 def connected_components(members: DataFrame, node: str, via: str,
@@ -33,7 +28,7 @@ def connected_components(members: DataFrame, node: str, via: str,
     distinct non-NULL node.
     """
     spark = members.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     nodes = members.where(F.col(node).isNotNull())
     links = (nodes.where(F.col(via).isNotNull())
              .select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()

@@ -18,12 +18,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slatework.functions.columns import date_literal, month_start, utc_date
 from slatework.operators.relational import (
     bounded_broadcast, count_if, earliest_on_or_after, group_count_ranked,
     latest_day_before, rank_flagged, rows_at_extreme, top_k)
-from slatework.sources.tables import Tables
+from slatework.sources import catalog
+from slatework.sources.tables import (DINER_ORDER_SCHEMA, MEMBERSHIP_SCHEMA,
+                                      MENU_SCHEMA, Tables)
 
 MENU_BROADCAST_MAX_ROWS = 100_000
 BONUS_PRODUCT = "sushi"
@@ -230,6 +233,45 @@ def order_fault(orders: DataFrame, menu: DataFrame) -> DataFrame:
                          "recorded_at", reason.alias("reason"))
 
 
+# ------------------------------------------------------- stored tables
+
+ORDERS_QUARANTINE_TABLE = "diner_orders_quarantine"
+ORDERS_CLEAN_TABLE = "diner_orders_clean"
+LOYALTY_NAMESPACE = "restaurant"
+
+
+def validate_orders(orders: DataFrame, menu: DataFrame,
+                    quarantine_table: str = ORDERS_QUARANTINE_TABLE,
+                    clean_table: str = ORDERS_CLEAN_TABLE) -> DataFrame:
+    """Quarantine till rows that cannot be attributed to a customer and a menu
+    item; good rows are stored unchanged.  Returns the quarantined rows."""
+    tagged = order_fault(orders, menu)
+    catalog.store_table(tagged.where(F.col("reason").isNull()).drop("reason"),
+                        clean_table)
+    return catalog.store_table(tagged.where(F.col("reason").isNotNull()),
+                               quarantine_table)
+
+
+def load_tables(spark: SparkSession, orders: DataFrame, menu: DataFrame,
+                memberships: DataFrame, namespace: str = LOYALTY_NAMESPACE) -> DataFrame:
+    """Create the restaurant namespace with typed orders, menu and members
+    tables and append the raw rows, duplicates and NULLs included.
+
+    Returns the loaded orders table (the upload time is not part of it).
+    """
+    catalog.create_namespace(spark, namespace, use=False)
+    order_schema = T.StructType([f for f in DINER_ORDER_SCHEMA.fields
+                                 if f.name != "recorded_at"])
+    loaded = {}
+    for name, schema, rows in (("orders", order_schema, orders),
+                               ("menu", MENU_SCHEMA, menu),
+                               ("members", MEMBERSHIP_SCHEMA, memberships)):
+        qualified = f"{namespace}.{name}"
+        catalog.create_table(spark, qualified, schema)
+        loaded[name] = catalog.append_rows(rows, qualified)
+    return loaded["orders"]
+
+
 # ------------------------------------------------------- reference SQL
 
 TOTAL_SPEND_SQL = """
@@ -493,3 +535,13 @@ def run_late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_customers_approx(_t(spark, data_dir).orders())
+
+
+def run_validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return validate_orders(t.orders(), t.menu())
+
+
+def run_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return load_tables(spark, t.orders(), t.menu(), t.memberships())

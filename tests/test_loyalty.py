@@ -127,3 +127,24 @@ def test_plans_have_no_python_udf(spark, data_root):
     for run, _ in CASES:
         plan = run(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_validate_orders_and_clean_rows(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    con = duck(data_dir)
+    bad = L.run_validate_orders(spark, data_dir)
+    assert_same(bad, con, L.ORDER_FAULTS_SQL)
+    good = spark.table(L.ORDERS_CLEAN_TABLE)
+    total = con.sql("SELECT COUNT(*) FROM diner_orders").fetchall()[0][0]
+    assert good.count() + bad.count() == total
+
+
+def test_load_tables_keeps_every_row(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    con = duck(data_dir)
+    loaded = L.run_load_tables(spark, data_dir)
+    assert_same(loaded, con, L.LOADED_ORDERS_SQL)
+    assert_same(spark.table("restaurant.menu"), con, "SELECT * FROM menu_items")
+    assert_same(spark.table("restaurant.members"), con, "SELECT * FROM memberships")
+    again = L.run_load_tables(spark, data_dir)
+    assert again.count() == con.sql("SELECT COUNT(*) FROM diner_orders").fetchall()[0][0]
