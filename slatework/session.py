@@ -51,14 +51,15 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
     Lineage cuts, streaming checkpoints and intermediate tables live below it,
     so that every executor can reach them and they survive executor loss.
+    When the setting is absent, a folder inside the warehouse is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and intermediate tables")
+        # The warehouse is the other shared location every cluster names.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root
 
 

@@ -178,35 +178,45 @@ def latest_report_per_day(reports: DataFrame) -> DataFrame:
                            for c in reports.columns])
 
 
+REPORT_MONTH = "report_month"
+
+
 def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
                    schema: T.StructType, table_dir: str, checkpoint_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current table of one report per location and day.
 
-    Each micro-batch is merged into the stored table partition by partition:
-    only the dates present in the batch are read (partition pruning through a
-    semi-join on the partition column), the winners are recomputed over the
-    stored and new rows, checkpointed, and written back over those date
-    partitions.  A batch carrying older reports never displaces newer ones,
-    and replaying a batch after a restart gives the same table.
+    The table is partitioned by report month: it holds one row per location
+    and day, so a month partition is bounded by locations x 31, while late
+    and revised reports (weeks, not years, after their date) touch only a
+    few recent months.  Each micro-batch reads just the months it touches
+    (partition pruning through a semi-join on the partition column),
+    recomputes the winners over the stored and new rows, checkpoints them
+    and writes them back over those month partitions.  A batch carrying
+    older reports never displaces newer ones, and replaying a batch after a
+    restart gives the same table.
     """
     columns = schema.fieldNames()
     ensure_checkpoint_dir(spark)
+    stored_schema = T.StructType(schema.fields + [T.StructField(REPORT_MONTH, T.DateType())])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_report_per_day(batch)
         if _table_exists(spark, table_dir):
-            dates = incoming.select("date").distinct()
-            stored = (spark.read.schema(schema).parquet(table_dir)
-                      .join(F.broadcast(dates), on="date", how="left_semi")
+            months = incoming.select(F.trunc("date", "month").alias(REPORT_MONTH)).distinct()
+            stored = (spark.read.schema(stored_schema).parquet(table_dir)
+                      .join(F.broadcast(months), on=REPORT_MONTH, how="left_semi")
                       .select(*columns))
             incoming = latest_report_per_day(stored.unionByName(incoming))
-        _overwrite_partitions(incoming.select(*columns).checkpoint(), table_dir, "date")
+        merged = (incoming.select(*columns)
+                  .withColumn(REPORT_MONTH, F.trunc("date", "month"))
+                  .checkpoint().repartition(REPORT_MONTH))
+        _overwrite_partitions(merged, table_dir, REPORT_MONTH)
 
     stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
     _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(merge))
-    return spark.read.schema(schema).parquet(table_dir).select(*columns)
+    return spark.read.schema(stored_schema).parquet(table_dir).select(*columns)
 
 
 PARCEL_BUCKET = "parcel_bucket"
@@ -288,6 +298,10 @@ def run_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL
 
+INGESTED_ORDERS_SQL = """
+SELECT customer_id, order_date, product_id, recorded_at FROM diner_orders
+"""
+
 DAILY_REVENUE_SQL = """
 SELECT o.order_date, COUNT(*) AS items, CAST(SUM(m.price) AS BIGINT) AS revenue
 FROM diner_orders o JOIN menu_items m ON o.product_id = m.product_id
