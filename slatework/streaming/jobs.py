@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from slatework.operators.relational import bounded_broadcast
 from slatework.plans import property as property_plan
+from slatework.plans.epidemic import latest_report_per_day
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
 from slatework.session import ensure_checkpoint_dir, run_folder
 from slatework.sources.tables import (CASE_REPORT_SCHEMA, DINER_ORDER_SCHEMA,
@@ -159,25 +160,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def latest_report_per_day(reports: DataFrame) -> DataFrame:
-    """One report per (location, date): the latest ``reported_at``; among equal
-    times the greatest total_cases, then new_cases, then total_deaths text
-    (NULL lowest).  Rows still tied are settled by the remaining columns in
-    table order, greatest first, so the choice never depends on arrival
-    order.  Identical re-sends collapse to one row."""
-    order = ["reported_at", "total_cases", "new_cases", "total_deaths"]
-    rest = [c for c in reports.columns if c not in order + ["location", "date"]]
-    key_fields = []
-    for i, c in enumerate(order):
-        key_fields += [F.col(c).isNotNull().alias(f"_p{i}"), F.col(c).alias(f"_v{i}")]
-    best = F.max(F.struct(*key_fields, *[F.col(c) for c in rest]))
-    picked = reports.groupBy("location", "date").agg(best.alias("_b"))
-    return picked.select(*[F.col(c) if c in ("location", "date")
-                           else F.col(f"_b._v{order.index(c)}").alias(c) if c in order
-                           else F.col(f"_b.{c}").alias(c)
-                           for c in reports.columns])
-
-
 REPORT_MONTH = "report_month"
 
 
