@@ -49,7 +49,7 @@ def _candidates(max_iter: int, max_depth: int):
     }
 
 
-def price_model(sales: DataFrame, max_iter: int = 30, max_depth: int = 3) -> DataFrame:
+def price_model(sales: DataFrame, max_iter: int = 20, max_depth: int = 3) -> DataFrame:
     """Predicted price for every (de-duplicated) sale, with hold-out errors.
 
     The candidates are fitted on the training sales and compared on a
@@ -74,14 +74,19 @@ def price_model(sales: DataFrame, max_iter: int = 30, max_depth: int = 3) -> Dat
                         outputCol="features")]
     rmse = RegressionEvaluator(labelCol="sale_price", predictionCol="prediction",
                                metricName="rmse")
+    # The feature preparation is fitted once and shared by the candidates.
+    prep = Pipeline(stages=prepare).fit(fit_rows)
+    prepared = prep.transform(data).cache()
+    prepared_fit = prepared.where(~F.col("is_holdout") & market & ~in_validation)
+    prepared_validation = prepared.where(~F.col("is_holdout") & market & in_validation)
     best = None
     for name, estimator in _candidates(max_iter, max_depth).items():
-        model = Pipeline(stages=prepare + [estimator]).fit(fit_rows)
-        error = rmse.evaluate(model.transform(validation))
+        model = estimator.fit(prepared_fit)
+        error = rmse.evaluate(model.transform(prepared_validation))
         if best is None or error < best[2]:
             best = (name, model, error)
     name, model, _ = best
-    scored = model.transform(data)
+    scored = model.transform(prepared)
     test = scored.where(F.col("is_holdout") & market)
     holdout_rmse = rmse.evaluate(test)
     mean_price = fit_rows.agg(F.avg("sale_price")).collect()[0][0]

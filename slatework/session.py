@@ -73,3 +73,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def fresh_table_location(spark: SparkSession, name: str) -> str:
+    """A new folder in the warehouse for one version of table ``name``.
+
+    Stored results are written to a fresh folder and the catalog entry is
+    pointed at it, so a rerun (in this or a later session) never collides
+    with files an earlier run left behind.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"

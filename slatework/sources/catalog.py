@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from slatework.session import fresh_table_location
+
 
 def quote(name: str) -> str:
     """Backtick-quote each part of a possibly qualified name."""
@@ -27,11 +29,17 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  replace: bool = True) -> DataFrame:
-    """Create an empty typed Parquet table (replacing an earlier one)."""
+    """Create an empty typed Parquet table (replacing an earlier one).
+
+    The table lives in a fresh warehouse folder, so files of an earlier
+    table of the same name never leak into it.
+    """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet")
+    location = fresh_table_location(spark, name)
+    spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet "
+              f"LOCATION '{location}'")
     return spark.table(name)
 
 
@@ -49,8 +57,13 @@ def append_rows(df: DataFrame, name: str) -> DataFrame:
 
 
 def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a result as a table, replacing an earlier table of that name."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Store a result as a table, replacing an earlier table of that name.
+
+    Each version is written to a fresh warehouse folder and the catalog entry
+    is replaced, so reruns never trip over folders left by earlier sessions.
+    """
+    writer = (df.write.mode("overwrite").format("parquet")
+              .option("path", fresh_table_location(df.sparkSession, name)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

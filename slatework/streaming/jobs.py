@@ -56,13 +56,18 @@ def _run_until_done(writer) -> None:
 
 def ingest(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType,
            table_dir: str, checkpoint_dir: str, partition_by: list[str],
-           max_files_per_trigger: int | None = None) -> DataFrame:
+           max_files_per_trigger: int | None = None, spread: int = 4) -> DataFrame:
     """Append every arriving row to a partitioned Parquet table, exactly once.
 
     Rows are cast to ``schema`` on read; late rows simply land in their
     (older) partition.  Returns the stored table as committed so far.
     """
     stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
+    # Rows of one partition value are gathered into a few tasks (a stable
+    # hash of the row spreads a busy value over ``spread`` tasks), so each
+    # micro-batch writes a few files per partition instead of one per task.
+    salt = F.pmod(F.xxhash64(*schema.fieldNames()), F.lit(spread))
+    stream = stream.repartition(*[F.col(c) for c in partition_by], salt)
     _run_until_done(stream.writeStream.format("parquet")
                     .option("path", table_dir)
                     .option("checkpointLocation", checkpoint_dir)
@@ -220,20 +225,23 @@ def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
     table is kept in parcel buckets.  Each batch is appended to a raw store
     (partitioned by batch and bucket, so a replay overwrites itself), then
     the buckets it touches are cleaned again from all their raw rows and
-    written over the cleaned table's matching bucket partitions.
+    written over the cleaned table's matching bucket partitions.  Each bucket
+    is written by one task, so ``buckets`` should grow with the table (about
+    one bucket per few hundred megabytes of sales).
     """
     ensure_checkpoint_dir(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         raw_batch = (batch.withColumn(PARCEL_BUCKET, parcel_bucket(buckets))
                      .withColumn(BATCH_COLUMN, F.lit(batch_id)))
-        (raw_batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (raw_batch.repartition(PARCEL_BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN, PARCEL_BUCKET).parquet(raw_dir))
         touched = raw_batch.select(PARCEL_BUCKET).distinct()
         raw = (spark.read.parquet(raw_dir)
                .join(F.broadcast(touched), on=PARCEL_BUCKET, how="left_semi"))
         cleaned = (property_plan.clean(raw.select(*schema.fieldNames(), PARCEL_BUCKET))
-                   .checkpoint())
+                   .checkpoint().repartition(PARCEL_BUCKET))
         _overwrite_partitions(cleaned, cleaned_dir, PARCEL_BUCKET)
 
     stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
