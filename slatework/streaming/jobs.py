@@ -87,8 +87,16 @@ def _changelog_writer(changelog_dir: str):
 
 
 def latest_from_changelog(spark: SparkSession, changelog_dir: str,
-                          keys: list[str], values: list[str]) -> DataFrame:
-    """Current value of each key: its row from the newest batch that changed it."""
+                          keys: list[str], values: list[str],
+                          schema: T.StructType) -> DataFrame:
+    """Current value of each key: its row from the newest batch that changed it.
+
+    ``schema`` is the schema of the streamed result; before any batch has
+    been committed the result is empty.
+    """
+    if not _table_exists(spark, changelog_dir):
+        return spark.createDataFrame([], T.StructType(
+            [schema[c] for c in keys + values]))
     log = spark.read.parquet(changelog_dir)
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
     return (log.groupBy(*keys).agg(newest.alias("_v"))
@@ -114,7 +122,8 @@ def points_totals(spark: SparkSession, source_dir: str, glob: str,
     _run_until_done(totals.writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(_changelog_writer(changelog_dir)))
-    return latest_from_changelog(spark, changelog_dir, ["customer_id"], ["total_points"])
+    return latest_from_changelog(spark, changelog_dir, ["customer_id"], ["total_points"],
+                                 totals.schema)
 
 
 def daily_revenue(spark: SparkSession, source_dir: str, glob: str,
@@ -143,7 +152,8 @@ def daily_revenue(spark: SparkSession, source_dir: str, glob: str,
     _run_until_done(daily.writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(_changelog_writer(changelog_dir)))
-    return latest_from_changelog(spark, changelog_dir, ["order_date"], ["items", "revenue"])
+    return latest_from_changelog(spark, changelog_dir, ["order_date"], ["items", "revenue"],
+                                 daily.schema)
 
 
 # ---------------------------------------------------------------- merges

@@ -135,3 +135,11 @@ def test_incremental_clean_equals_full_clean(spark, data_root, scratch_dir, land
 def test_jobs_over_table_folder(spark, data_root, run, sql):
     data_dir = f"{data_root}/sf0.01"
     assert_same(run(spark, data_dir), duck(data_dir), sql)
+
+
+def test_points_stream_before_any_arrival_is_empty(spark, data_root, scratch_dir, landing):
+    menu = Tables(spark, f"{data_root}/odd").menu()
+    result = S.points_totals(spark, landing, "orders-*.parquet", DINER_ORDER_SCHEMA, menu,
+                             f"{scratch_dir}/log", f"{scratch_dir}/ck")
+    assert result.count() == 0
+    assert result.columns == ["customer_id", "total_points"]
