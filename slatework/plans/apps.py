@@ -159,6 +159,20 @@ def genre_profile(apps: DataFrame) -> DataFrame:
         F.max("rating_count_tot").alias("max_rating_count"))
 
 
+def price_band(price="price"):
+    """'Free' (0 or unknown), 'under 1', '1-5' (inclusive) or 'over 5'."""
+    c = F.col(price)
+    return bucket_label(c, [(c.isNull() | (c <= 0), FREE), (c < 1, "under 1"),
+                            (c <= 5, "1-5")], "over 5")
+
+
+def price_band_ratings(apps: DataFrame) -> DataFrame:
+    """Listings and mean rating per genre and price band."""
+    return (apps.groupBy("prime_genre", price_band().alias("price_band"))
+            .agg(F.count(F.lit(1)).alias("app_count"),
+                 F.avg("user_rating").alias("avg_rating")))
+
+
 # ------------------------------------------------------- stored catalogue
 
 COMBINED_DESCRIPTIONS_TABLE = "app_descriptions_combined"
@@ -278,6 +292,14 @@ SELECT prime_genre, COUNT(*) AS app_count,
 FROM apps GROUP BY prime_genre
 """
 
+PRICE_BAND_RATINGS_SQL = """
+SELECT prime_genre,
+       CASE WHEN price IS NULL OR price <= 0 THEN 'Free' WHEN price < 1 THEN 'under 1'
+            WHEN price <= 5 THEN '1-5' ELSE 'over 5' END AS price_band,
+       COUNT(*) AS app_count, AVG(user_rating) AS avg_rating
+FROM apps GROUP BY 1, 2
+"""
+
 COMBINED_DESCRIPTIONS_SQL = f"""
 WITH {_SHARDS}
 SELECT id, track_name, size_bytes, app_desc FROM descriptions
@@ -336,3 +358,7 @@ def run_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_catalog(spark, data_dir)
+
+
+def run_price_band_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_band_ratings(Tables(spark, data_dir).apps())

@@ -233,6 +233,31 @@ def order_fault(orders: DataFrame, menu: DataFrame) -> DataFrame:
                          "recorded_at", reason.alias("reason"))
 
 
+def member_retention(orders: DataFrame, memberships: DataFrame,
+                     months: int = 3) -> DataFrame:
+    """Per sign-up month: members, and how many ordered in each of the next
+    ``months`` calendar months after the month they joined.
+
+    Orders are first reduced to distinct (customer, month) pairs, so a busy
+    account contributes one row per month.
+    """
+    joined = join_dates(memberships).withColumn("signup_month", month_start("join_date"))
+    active = (orders.where(F.col("customer_id").isNotNull())
+              .select("customer_id", month_start("order_date").alias("order_month"))
+              .distinct())
+    offsets = (active.join(joined.select("customer_id", "signup_month"), on="customer_id")
+               .select("signup_month", F.months_between("order_month", "signup_month")
+                       .cast("int").alias("months_after")))
+    retained = offsets.groupBy("signup_month").agg(*[
+        count_if(F.col("months_after") == k).cast("long").alias(f"retained_month_{k}")
+        for k in range(1, months + 1)])
+    members = joined.groupBy("signup_month").agg(F.count(F.lit(1)).alias("members"))
+    return (members.join(retained, on="signup_month", how="left")
+            .select("signup_month", "members",
+                    *[F.coalesce(f"retained_month_{k}", F.lit(0)).alias(f"retained_month_{k}")
+                      for k in range(1, months + 1)]))
+
+
 # ------------------------------------------------------- stored tables
 
 ORDERS_QUARANTINE_TABLE = "diner_orders_quarantine"
@@ -439,6 +464,26 @@ SELECT order_date, COUNT(*) AS total_rows,
 FROM d GROUP BY order_date
 """
 
+MEMBER_RETENTION_SQL = f"""
+WITH {_JOIN_DATES_CTE},
+m AS (SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS signup_month FROM j),
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+      FROM diner_orders WHERE customer_id IS NOT NULL),
+o AS (SELECT m.signup_month,
+             (year(a.order_month) - year(m.signup_month)) * 12
+               + month(a.order_month) - month(m.signup_month) AS months_after
+      FROM a JOIN m ON a.customer_id = m.customer_id)
+SELECT m.signup_month, COUNT(*) AS members,
+       COALESCE(MAX(r.r1), 0) AS retained_month_1, COALESCE(MAX(r.r2), 0) AS retained_month_2,
+       COALESCE(MAX(r.r3), 0) AS retained_month_3
+FROM m LEFT JOIN (
+  SELECT signup_month, COUNT(CASE WHEN months_after = 1 THEN 1 END) AS r1,
+         COUNT(CASE WHEN months_after = 2 THEN 1 END) AS r2,
+         COUNT(CASE WHEN months_after = 3 THEN 1 END) AS r3
+  FROM o GROUP BY signup_month) r ON m.signup_month = r.signup_month
+GROUP BY m.signup_month
+"""
+
 ORDER_FAULTS_SQL = """
 SELECT o.customer_id, o.order_date, o.product_id, o.recorded_at,
        CASE WHEN o.customer_id IS NULL THEN 'no_customer'
@@ -545,3 +590,8 @@ def run_validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return load_tables(spark, t.orders(), t.menu(), t.memberships())
+
+
+def run_member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return member_retention(t.orders(), t.memberships())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slatework.functions.columns import (date_only, owner_address_parts, recode,
                                          split_first)
 from slatework.operators.graph import connected_components
-from slatework.operators.relational import number_duplicates
+from slatework.operators.relational import count_if, number_duplicates
 from slatework.sources import catalog
 from slatework.sources.tables import Tables
 
@@ -184,6 +184,21 @@ def sales_by_city_year(cleaned: DataFrame) -> DataFrame:
                  F.sum("sale_price").alias("total_price")))
 
 
+def sale_value_ratio(cleaned: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
+    """Sale price against assessed total value per land use and sale year.
+
+    Only market sales (positive price) of assessed parcels (positive total
+    value) count.  Reports the mean ratio and how many sales fall below
+    ``low`` or above ``high`` times the assessment.
+    """
+    ratio = F.col("sale_price") / F.col("total_value")
+    assessed = cleaned.where((F.col("sale_price") > 0) & (F.col("total_value") > 0))
+    return (assessed.groupBy("land_use", F.year("sale_date").alias("sale_year"))
+            .agg(F.count(F.lit(1)).alias("sales"), F.avg(ratio).alias("avg_ratio"),
+                 count_if(ratio < low).cast("long").alias("below_low"),
+                 count_if(ratio > high).cast("long").alias("above_high")))
+
+
 def owner_parcel_groups(df: DataFrame) -> DataFrame:
     """Parcels linked through shared owner addresses, as connected holdings."""
     labels = connected_components(df.select("parcel_id", "owner_address"),
@@ -335,6 +350,16 @@ FROM cleaned GROUP BY 1, 2
 """
 
 
+SALE_VALUE_RATIO_SQL = f"""
+WITH {_CLEANED}
+SELECT land_use, CAST(year(sale_date) AS INTEGER) AS sale_year, COUNT(*) AS sales,
+       AVG(sale_price / total_value) AS avg_ratio,
+       COUNT(CASE WHEN sale_price / total_value < 0.5 THEN 1 END) AS below_low,
+       COUNT(CASE WHEN sale_price / total_value > 2.0 THEN 1 END) AS above_high
+FROM cleaned WHERE sale_price > 0 AND total_value > 0 GROUP BY 1, 2
+"""
+
+
 # ------------------------------------------------------- jobs (spark, dir)
 
 def _sales(spark, data_dir):
@@ -403,3 +428,7 @@ def run_owner_parcel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quantiles_approx(_sales(spark, data_dir))
+
+
+def run_sale_value_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sale_value_ratio(clean(_sales(spark, data_dir)))

@@ -14,6 +14,7 @@ CASES = [
     (A.run_rating_by_description, A.RATING_BY_DESCRIPTION_SQL),
     (A.run_best_per_genre, A.BEST_PER_GENRE_SQL),
     (A.run_genre_profile, A.GENRE_PROFILE_SQL),
+    (A.run_price_band_ratings, A.PRICE_BAND_RATINGS_SQL),
 ]
 
 

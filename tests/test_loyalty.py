@@ -22,6 +22,7 @@ CASES = [
     (L.run_customer_summary, L.CUSTOMER_SUMMARY_SQL),
     (L.run_monthly_revenue, L.MONTHLY_REVENUE_SQL),
     (L.run_late_uploads, L.LATE_UPLOADS_SQL),
+    (L.run_member_retention, L.MEMBER_RETENTION_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (P.run_conflicting_addresses, P.CONFLICTING_ADDRESSES_SQL),
     (P.run_clean, P.CLEANED_SQL),
     (P.run_sales_by_city_year, P.SALES_BY_CITY_YEAR_SQL),
+    (P.run_sale_value_ratio, P.SALE_VALUE_RATIO_SQL),
 ]
 
 
