@@ -149,3 +149,20 @@ def test_load_tables_keeps_every_row(spark, data_root):
     assert_same(spark.table("restaurant.members"), con, "SELECT * FROM memberships")
     again = L.run_load_tables(spark, data_dir)
     assert again.count() == con.sql("SELECT COUNT(*) FROM diner_orders").fetchall()[0][0]
+
+
+def test_bonus_needs_exact_name_and_bonuses_do_not_stack(spark):
+    d = dt.date
+    orders = spark.createDataFrame(
+        [("m", d(2021, 1, 2), 1), ("m", d(2021, 1, 2), 2), ("m", d(2021, 1, 20), 3),
+         ("x", d(2021, 1, 2), 1), ("x", d(2021, 2, 2), 1)],
+        "customer_id string, order_date date, product_id int")
+    # Near-variants of the bonus item earn the normal rate.
+    menu = spark.createDataFrame([(1, "sushi", 10), (2, "Sushi", 10), (3, "sushi ", 10)],
+                                 "product_id int, product_name string, price int")
+    members = spark.createDataFrame([("m", d(2021, 1, 1)), ("m", None)],
+                                    "customer_id string, join_date date")
+    assert _dict(L.points(orders, menu)) == {"m": 200 + 100 + 100, "x": 400}
+    # In the first week everything earns the bonus once; after it only exact
+    # 'sushi' does; the non-member scores too; February is past the cutoff.
+    assert _dict(L.promo_points(orders, menu, members)) == {"m": 200 + 200 + 100, "x": 200}
