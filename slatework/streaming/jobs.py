@@ -56,7 +56,7 @@ def _run_until_done(writer) -> None:
 
 def ingest(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType,
            table_dir: str, checkpoint_dir: str, partition_by: list[str],
-           max_files_per_trigger: int | None = None, spread: int = 4) -> DataFrame:
+           max_files_per_trigger: int | None = None, spread: int = 2) -> DataFrame:
     """Append every arriving row to a partitioned Parquet table, exactly once.
 
     Rows are cast to ``schema`` on read; late rows simply land in their
