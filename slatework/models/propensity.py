@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatework.models.split import holdout_flag
+from slatework.operators.relational import salted_join
 from slatework.plans.loyalty import BONUS_PRODUCT, join_dates, menu_side
 from slatework.sources.tables import Tables
 
@@ -30,8 +31,8 @@ def customer_features(orders: DataFrame, menu: DataFrame,
                       memberships: DataFrame) -> DataFrame:
     """One row per card holder: history features and the member label."""
     joined = join_dates(memberships)
-    history = (orders.where(F.col("customer_id").isNotNull())
-               .join(joined, on="customer_id", how="left")
+    history = (salted_join(orders.where(F.col("customer_id").isNotNull()), joined,
+                           ["customer_id"], "left")
                .where(F.col("join_date").isNull()
                       | (F.col("order_date") < F.col("join_date")))
                .join(menu_side(menu), on="product_id", how="left"))

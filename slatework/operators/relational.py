@@ -96,7 +96,7 @@ def earliest_on_or_after(events: DataFrame, anchors: DataFrame, key: str,
     ``min`` over a struct, which aggregates partially before the shuffle.
     Returns the event columns of the chosen row.
     """
-    joined = (events.join(anchors.select(key, anchor_t), on=key, how="inner")
+    joined = (salted_join(events, anchors.select(key, anchor_t), [key], "inner")
               .where(F.col(t) >= F.col(anchor_t)))
     other = [c for c in events.columns if c not in (key,)]
     best = F.min(F.struct(F.col(t).alias("_t"),
@@ -113,7 +113,7 @@ def latest_day_before(events: DataFrame, anchors: DataFrame, key: str,
     The last day is a partial aggregate; events are then joined on
     (key, day), so a hot key is spread over its days.
     """
-    joined = (events.join(anchors.select(key, anchor_t), on=key, how="inner")
+    joined = (salted_join(events, anchors.select(key, anchor_t), [key], "inner")
               .where(F.col(t) < F.col(anchor_t)))
     last = joined.groupBy(key).agg(F.max(t).alias(t))
     return events.join(last, on=[key, t], how="inner").select(*events.columns)
@@ -226,3 +226,25 @@ def best_rows_with_ties(df: DataFrame, keys: list[str],
           & F.col("_best_key").eqNullSafe(F.col("_k_best")))
     return (keyed.join(best, on=on, how="inner")
             .select(*df.columns))
+
+
+SALT_BUCKETS = 8
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Equi-join a large side to a side with one row per key, spreading every
+    key of the large side over ``buckets`` tasks.
+
+    A stable hash of each large-side row picks its salt; the small side is
+    replicated once per salt value.  A key holding a third of the large side
+    is then split ``buckets`` ways instead of landing in one task, at the
+    cost of shuffling the small side ``buckets`` times.  Only for inner and
+    left joins with the large side on the left.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted_big.join(salted_small, on=[*on, "_salt"], how=how).drop("_salt")

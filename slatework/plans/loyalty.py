@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from slatework.functions.columns import date_literal, month_start, utc_date
 from slatework.operators.relational import (
     bounded_broadcast, count_if, earliest_on_or_after, group_count_ranked,
-    latest_day_before, rank_flagged, rows_at_extreme, top_k)
+    latest_day_before, rank_flagged, rows_at_extreme, salted_join, top_k)
 from slatework.sources import catalog
 from slatework.sources.tables import (DINER_ORDER_SCHEMA, MEMBERSHIP_SCHEMA,
                                       MENU_SCHEMA, Tables)
@@ -53,6 +53,16 @@ def join_dates(memberships: DataFrame) -> DataFrame:
             .groupBy("customer_id").agg(F.min("join_date").alias("join_date")))
 
 
+def with_join_date(orders: DataFrame, memberships: DataFrame,
+                   how: str = "left") -> DataFrame:
+    """Orders with their customer's join date (NULL for non-members).
+
+    The walk-in account can hold a large share of all orders, so the join is
+    salted: each customer's orders are spread over several tasks.
+    """
+    return salted_join(orders, join_dates(memberships), ["customer_id"], how)
+
+
 def points_expr(rate: int = POINTS_RATE, bonus_rate: int = BONUS_RATE,
                 bonus_product: str = BONUS_PRODUCT):
     price = F.col("price").cast("long")
@@ -123,8 +133,7 @@ def last_before_joining(orders: DataFrame, menu: DataFrame,
 def spend_before_joining(orders: DataFrame, menu: DataFrame,
                          memberships: DataFrame) -> DataFrame:
     """Items and spend of each member strictly before joining."""
-    before = (matched_orders(orders, menu)
-              .join(join_dates(memberships), on="customer_id", how="inner")
+    before = (with_join_date(matched_orders(orders, menu), memberships, "inner")
               .where(F.col("order_date") < F.col("join_date")))
     return before.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_items"),
@@ -149,8 +158,7 @@ def promo_points(orders: DataFrame, menu: DataFrame, memberships: DataFrame,
     gives eight days).  The two bonuses do not stack; non-members score too.
     """
     recent = orders.where(F.col("order_date") <= date_literal(cutoff))
-    scored = (matched_orders(recent, menu)
-              .join(join_dates(memberships), on="customer_id", how="left"))
+    scored = with_join_date(matched_orders(recent, menu), memberships)
     price = F.col("price").cast("long")
     in_first_week = ((F.col("order_date") >= F.col("join_date"))
                      & (F.col("order_date")
@@ -164,8 +172,7 @@ def promo_points(orders: DataFrame, menu: DataFrame, memberships: DataFrame,
 def member_ledger(orders: DataFrame, menu: DataFrame, memberships: DataFrame,
                   sort: bool = True) -> DataFrame:
     """Every matched purchase with price and a Y/N member-at-the-time flag."""
-    ledger = (matched_orders(orders, menu)
-              .join(join_dates(memberships), on="customer_id", how="left")
+    ledger = (with_join_date(matched_orders(orders, menu), memberships)
               .select("customer_id", "order_date", "product_name", "price",
                       F.when(F.col("order_date") >= F.col("join_date"), "Y")
                       .otherwise("N").alias("member")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slatework.functions.columns import (date_only, owner_address_parts, recode,
                                          split_first)
 from slatework.operators.graph import connected_components
-from slatework.operators.relational import count_if, number_duplicates
+from slatework.operators.relational import count_if, number_duplicates, salted_join
 from slatework.sources import catalog
 from slatework.sources.tables import Tables
 
@@ -61,13 +61,14 @@ def fill_from_peers(df: DataFrame, key: str = "parcel_id",
 
     Present values never change and a NULL key neither gives nor receives.
     Only the rows that lack a value are joined; the others pass straight
-    through without a shuffle.
+    through without a shuffle.  The join is salted, so a placeholder parcel
+    shared by many sales is spread over several tasks.
     """
     donors = (df.where(F.col(key).isNotNull() & F.col(col).isNotNull())
               .groupBy(key).agg(F.min(col).alias("_donor")))
     present = df.where(F.col(col).isNotNull() | F.col(key).isNull())
-    missing = (df.where(F.col(col).isNull() & F.col(key).isNotNull())
-               .join(donors, on=key, how="left")
+    missing = (salted_join(df.where(F.col(col).isNull() & F.col(key).isNotNull()),
+                           donors, [key], "left")
                .withColumn(col, F.col("_donor"))
                .select(*df.columns))
     return present.unionByName(missing)
