@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatework.operators.relational import salted_join
 from slatework.session import ensure_checkpoint_dir
 
 
@@ -42,14 +43,16 @@ def connected_components(members: DataFrame, node: str, via: str,
         via_min = (links.join(labels, on="n").groupBy("v")
                    .agg(F.min("label").alias("vlabel")))
         # ... pulled back to every node that has the value.
-        pulled = (links.join(via_min, on="v").groupBy("n")
+        pulled = (salted_join(links, via_min, ["v"], "inner").groupBy("n")
                   .agg(F.min("vlabel").alias("pulled")))
         step = (labels.join(pulled, on="n", how="left")
                 .select("n", "label",
                         F.least("label", F.coalesce("pulled", "label")).alias("new")))
         # Pointer jumping: adopt the label of the node named by the new label.
-        jump = step.select(F.col("n").alias("_j"), F.col("new").alias("_jl"))
-        jumped = (step.join(jump, F.col("new") == F.col("_j"), how="left")
+        jump = step.select(F.col("n").alias("new"), F.col("new").alias("_jl"))
+        # Every node of a large component carries the same label, so the
+        # lookup of the label's own label is salted.
+        jumped = (salted_join(step, jump, ["new"], "left")
                   .select("n", "label",
                           F.least("new", F.coalesce("_jl", "new")).alias("new")))
         jumped = jumped.persist()

@@ -46,11 +46,12 @@ def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique
     takers = (df.where(F.col(col).isNull() & F.col(key).isNotNull())
               .select(id_col, key, col))
     donors = (df.where(F.col(key).isNotNull())
-              .select(F.col(id_col).alias("donor_unique_id"),
-                      F.col(key).alias("_donor_key"),
+              .select(F.col(id_col).alias("donor_unique_id"), key,
                       F.col(col).alias("donor_address")))
-    pairs = takers.join(donors, (F.col(key) == F.col("_donor_key"))
-                        & (F.col(id_col) != F.col("donor_unique_id")), "inner")
+    # Salting splits a busy parcel's takers over several tasks, each pairing
+    # its share with all of the parcel's donors.
+    pairs = (salted_join(takers, donors, [key], "inner")
+             .where(F.col(id_col) != F.col("donor_unique_id")))
     return pairs.select(id_col, key, col, "donor_unique_id", "donor_address",
                         F.col("donor_address").alias("filled_address"))
 
