@@ -45,9 +45,11 @@ def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique
     """
     takers = (df.where(F.col(col).isNull() & F.col(key).isNotNull())
               .select(id_col, key, col))
+    # Only parcels with an address-less sale can donate to anyone.
     donors = (df.where(F.col(key).isNotNull())
               .select(F.col(id_col).alias("donor_unique_id"), key,
-                      F.col(col).alias("donor_address")))
+                      F.col(col).alias("donor_address"))
+              .join(takers.select(key).distinct(), on=key, how="left_semi"))
     # Salting splits a busy parcel's takers over several tasks, each pairing
     # its share with all of the parcel's donors.
     pairs = (salted_join(takers, donors, [key], "inner")
