@@ -255,8 +255,8 @@ _COUNT_SQL = ("CASE WHEN trim({c}) = '' THEN CAST(0 AS BIGINT) "
 VACCINATION_VIEW_SQL = f"""
 WITH joined AS (
   SELECT r.continent, r.location, r.date, r.population, v.new_vaccinations
-  FROM case_reports r
-  JOIN vaccinations v ON r.location = v.location AND r.date = v.date
+  FROM {{reports}} r
+  JOIN {{vaccinations}} v ON r.location = v.location AND r.date = v.date
   WHERE r.continent IS NOT NULL),
 daily AS (
   SELECT location, date, SUM({_COUNT_SQL.format(c='new_vaccinations')}) AS day_doses
@@ -277,13 +277,15 @@ def publish_vaccination_view(spark: SparkSession, data_dir: str,
                              name: str = VACCINATION_VIEW) -> DataFrame:
     """Publish the cumulative-dose view for dashboards.
 
-    The source tables are registered as Parquet tables that are listed on
-    every read and the view is stored as SQL text, so each read sees the
-    current files.  Publishing again replaces the view.
+    The view is stored as SQL text that names the Parquet sources by path,
+    so every read analyses it again and lists the current files: new or
+    replaced files show up without republishing.  Publishing again replaces
+    the view.
     """
-    catalog.register_parquet(spark, "case_reports", table_path(data_dir, "case_reports"))
-    catalog.register_parquet(spark, "vaccinations", table_path(data_dir, "vaccinations"))
-    return catalog.publish_view(spark, name, VACCINATION_VIEW_SQL)
+    sql = VACCINATION_VIEW_SQL.format(
+        reports=catalog.parquet_source(table_path(data_dir, "case_reports")),
+        vaccinations=catalog.parquet_source(table_path(data_dir, "vaccinations")))
+    return catalog.publish_view(spark, name, sql)
 
 
 # ------------------------------------------------------- reference SQL

@@ -77,6 +77,11 @@ def register_parquet(spark: SparkSession, name: str, path: str) -> None:
               f"USING parquet OPTIONS (path '{path}')")
 
 
+def parquet_source(path: str) -> str:
+    """SQL name of a Parquet folder or file read directly by path."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Create or replace a temporary view defined by SQL text.
 

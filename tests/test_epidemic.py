@@ -74,6 +74,21 @@ def test_view_is_replaced_on_republish(spark, data_root):
     assert first > 0
 
 
+def test_view_reads_the_current_files(spark, data_root, scratch_dir):
+    import os
+    import shutil
+    for name in ("case_reports", "vaccinations"):
+        os.makedirs(f"{scratch_dir}/{name}.parquet")
+        shutil.copy(f"{data_root}/odd/{name}.parquet",
+                    f"{scratch_dir}/{name}.parquet/part-0.parquet")
+    E.publish_vaccination_view(spark, scratch_dir)
+    before = spark.table(E.VACCINATION_VIEW).count()
+    # A second delivery of the same vaccination rows doubles every match.
+    shutil.copy(f"{data_root}/odd/vaccinations.parquet",
+                f"{scratch_dir}/vaccinations.parquet/part-1.parquet")
+    assert spark.table(E.VACCINATION_VIEW).count() == 2 * before
+
+
 def test_approx_locations_within_bound(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     exact = dict(duck(data_dir).sql(
