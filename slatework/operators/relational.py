@@ -42,11 +42,6 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate frames by position, keeping duplicates (no shuffle)."""
-    return reduce(DataFrame.union, frames)
-
-
 def rows_at_extreme(df: DataFrame, keys: list[str], col: str,
                     which: str = "min") -> DataFrame:
     """Rows whose ``col`` equals the minimum (or maximum) of their group.
@@ -75,13 +70,6 @@ def first_row_per_group(df: DataFrame, keys: list[str],
     return (df.withColumn("_rn", rn).where(F.col("_rn") == 1).drop("_rn"))
 
 
-def top_rows_with_ties(df: DataFrame, keys: list[str],
-                       order: list[Column]) -> DataFrame:
-    """Every row ranked first in its group (rank = 1, ties kept)."""
-    rk = F.rank().over(W.partitionBy(*_cols(keys)).orderBy(*order))
-    return df.withColumn("_rk", rk).where(F.col("_rk") == 1).drop("_rk")
-
-
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a top-k, not a full sort."""
     return df.orderBy(*order).limit(k)
@@ -178,12 +166,6 @@ def group_count_ranked(df: DataFrame, keys: list[str], item: str,
     return first_row_per_group(counts, keys, order)
 
 
-def keep_first_of_duplicates(df: DataFrame, keys: list[str],
-                             order: list[Column]) -> DataFrame:
-    """Rows equal on ``keys`` (NULL equal to NULL) collapse to their first row."""
-    return first_row_per_group(df, keys, order)
-
-
 def number_duplicates(df: DataFrame, keys: list[str], order: list[Column],
                       out: str = "row_num") -> DataFrame:
     """Number the rows of each group of equal ``keys`` 1..n by ``order``."""

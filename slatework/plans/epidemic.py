@@ -24,11 +24,6 @@ from slatework.sources.tables import Tables, table_path
 
 DEFAULT_LOCATION = "Kestoria"
 
-REPORT_COLUMNS = ["iso_code", "continent", "location", "date", "population",
-                  "total_cases", "new_cases", "total_deaths", "new_deaths",
-                  "reported_at"]
-
-
 def latest_report_per_day(reports: DataFrame) -> DataFrame:
     """One report per (location, date): the latest ``reported_at``; among equal
     times the greatest total_cases, then new_cases, then total_deaths text

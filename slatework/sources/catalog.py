@@ -70,13 +70,6 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return df.sparkSession.table(name)
 
 
-def register_parquet(spark: SparkSession, name: str, path: str) -> None:
-    """Expose a Parquet folder or file as a temporary table that is listed
-    afresh each time a query reads it."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} "
-              f"USING parquet OPTIONS (path '{path}')")
-
-
 def parquet_source(path: str) -> str:
     """SQL name of a Parquet folder or file read directly by path."""
     return "parquet.`" + path.replace("`", "``") + "`"
