@@ -213,19 +213,37 @@ def best_rows_with_ties(df: DataFrame, keys: list[str],
 SALT_BUCKETS = 8
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast size limit in bytes (-1 when disabled)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils
+               .byteStringAsBytes(text)) if not text.strip().startswith("-") else -1
+
+
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                 buckets: int = SALT_BUCKETS) -> DataFrame:
     """Equi-join a large side to a side with one row per key, spreading every
     key of the large side over ``buckets`` tasks.
 
-    A stable hash of each large-side row picks its salt; the small side is
-    replicated once per salt value.  A key holding a third of the large side
-    is then split ``buckets`` ways instead of landing in one task, at the
-    cost of shuffling the small side ``buckets`` times.  Only for inner and
-    left joins with the large side on the left.
+    When Catalyst estimates the small side within the session's broadcast
+    limit it is broadcast instead: the large side is then not shuffled at
+    all, so no key can pile up.  Otherwise a stable hash of each large-side
+    row picks its salt and the small side is replicated once per salt value:
+    a key holding a third of the large side is split ``buckets`` ways instead
+    of landing in one task, at the cost of shuffling the small side
+    ``buckets`` times.  Only for inner and left joins with the large side on
+    the left.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    limit = broadcast_limit(big.sparkSession)
+    if 0 <= estimated_bytes(small) <= limit:
+        return big.join(F.broadcast(small), on=on, how=how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
