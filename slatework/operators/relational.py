@@ -27,11 +27,16 @@ def _null_safe_on_renamed(cols, renamed) -> Column:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
+    """Broadcast ``df`` only if its size is checked to be small.
 
-    The size check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    frame is returned unhinted, and Spark plans a shuffle join for it.
+    When Catalyst's estimate (from file sizes, no job) is within the session's
+    broadcast limit the frame is broadcast at once; otherwise a bounded count
+    reads at most ``max_rows + 1`` rows and broadcasts only if there are no
+    more than ``max_rows``.  Beyond that the frame is returned unhinted and
+    Spark plans a shuffle join for it.
     """
+    if 0 <= estimated_bytes(df) <= broadcast_limit(df.sparkSession):
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
