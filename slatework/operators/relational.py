@@ -171,13 +171,6 @@ def group_count_ranked(df: DataFrame, keys: list[str], item: str,
     return first_row_per_group(counts, keys, order)
 
 
-def number_duplicates(df: DataFrame, keys: list[str], order: list[Column],
-                      out: str = "row_num") -> DataFrame:
-    """Number the rows of each group of equal ``keys`` 1..n by ``order``."""
-    return df.withColumn(
-        out, F.row_number().over(W.partitionBy(*_cols(keys)).orderBy(*order)))
-
-
 def split_quarantine(df: DataFrame, reason: Column):
     """(good, bad) split of ``df``; bad rows carry a non-NULL ``reason``."""
     tagged = df.withColumn("reason", reason)
@@ -253,3 +246,42 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     salted_small = small.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     return salted_big.join(salted_small, on=[*on, "_salt"], how=how).drop("_salt")
+
+
+def number_rows(df: DataFrame, keys: list[str], order_col: str, out: str = "row_num",
+                hot_rows: int = 1_000_000, pieces: int = 64) -> DataFrame:
+    """``row_number()`` of ``order_col`` within each group of equal ``keys``
+    (NULL keys equal), without sorting a huge group in one task.
+
+    Group sizes come from a partial aggregate.  Groups above ``hot_rows``
+    rows (at most total / ``hot_rows`` of them, so their list is broadcast)
+    are cut into ``pieces`` ranges of ``order_col`` at approximate quantiles.
+    Rows are numbered within their (group, range) and shifted by the number
+    of rows in the group's earlier ranges, which is exact whatever the
+    quantiles are.  Small groups form a single range.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_rows).drop("_n")
+    fractions = [i / pieces for i in range(1, pieces)]
+    renamed = [F.col(k).alias(f"_k_{k}") for k in keys]
+    splits = (df.join(F.broadcast(hot.select(*renamed)), _null_safe_on_renamed(keys, keys))
+              .groupBy(*keys)
+              .agg(F.percentile_approx(order_col, fractions, 10_000).alias("_splits")))
+    with_splits = df.join(F.broadcast(splits.select(*renamed, "_splits")),
+                          _null_safe_on_renamed(keys, keys), "left")
+    piece = F.coalesce(F.size(F.filter("_splits", lambda s: s < F.col(order_col))),
+                       F.lit(0))
+    pieced = (with_splits.withColumn("_piece", piece)
+              .drop(*[f"_k_{k}" for k in keys], "_splits"))
+    local = F.row_number().over(
+        W.partitionBy(*[F.col(k) for k in keys], F.col("_piece")).orderBy(order_col))
+    counts = pieced.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_c"))
+    before = (W.partitionBy(*keys).orderBy("_piece")
+              .rowsBetween(W.unboundedPreceding, -1))
+    offsets = counts.select(*renamed, F.col("_piece").alias("_k_piece"),
+                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    numbered = pieced.withColumn("_local", local)
+    on = _null_safe_on_renamed(keys + ["_piece"], keys + ["piece"])
+    return (numbered.join(offsets, on, "inner")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+            .select(*df.columns, out))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slatework.functions.columns import (date_only, owner_address_parts, recode,
                                          split_first)
 from slatework.operators.graph import connected_components
-from slatework.operators.relational import count_if, number_duplicates, salted_join
+from slatework.operators.relational import count_if, number_rows, salted_join
 from slatework.sources import catalog
 from slatework.sources.tables import Tables
 
@@ -110,8 +110,12 @@ def recode_vacant(df: DataFrame, col: str = "sold_as_vacant",
 
 def flag_duplicates(df: DataFrame, keys: list[str] | None = None,
                     id_col: str = "unique_id") -> DataFrame:
-    """Number the records of each repeated sale 1..n by id."""
-    return number_duplicates(df, keys or DUPLICATE_KEYS, [F.col(id_col).asc()])
+    """Number the records of each repeated sale 1..n by id.
+
+    A sale recorded a great many times is numbered in id ranges, so no single
+    task sorts the whole group of copies.
+    """
+    return number_rows(df, keys or DUPLICATE_KEYS, id_col, "row_num")
 
 
 def deduplicate(df: DataFrame, keys: list[str] | None = None,
