@@ -53,15 +53,15 @@ def rows_at_extreme(df: DataFrame, keys: list[str], col: str,
 
     Ties and repeated rows are all kept.  Rows with a NULL key or value never
     qualify.  The extreme is a partial aggregate, so a hot key is reduced
-    map-side; the join back is on (keys, col), which spreads a hot key over
-    its distinct values.
+    map-side; the join back is on (keys, col) and salted, so even a key whose
+    rows share one value is spread over several tasks.
     """
     agg = F.min(col) if which == "min" else F.max(col)
     base = df.where(F.col(col).isNotNull())
     for k in keys:
         base = base.where(F.col(k).isNotNull())
     extreme = base.groupBy(*keys).agg(agg.alias(col))
-    return base.join(extreme, on=[*keys, col], how="inner").select(*df.columns)
+    return salted_join(base, extreme, [*keys, col], "inner").select(*df.columns)
 
 
 def first_row_per_group(df: DataFrame, keys: list[str],
@@ -109,7 +109,7 @@ def latest_day_before(events: DataFrame, anchors: DataFrame, key: str,
     joined = (salted_join(events, anchors.select(key, anchor_t), [key], "inner")
               .where(F.col(t) < F.col(anchor_t)))
     last = joined.groupBy(key).agg(F.max(t).alias(t))
-    return events.join(last, on=[key, t], how="inner").select(*events.columns)
+    return salted_join(events, last, [key, t], "inner").select(*events.columns)
 
 
 def running_total(df: DataFrame, keys: list[str], order_col: str,

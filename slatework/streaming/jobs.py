@@ -217,6 +217,13 @@ def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
 
 
 PARCEL_BUCKET = "parcel_bucket"
+BUCKET_WRITERS = 8
+
+
+def _spread(col: str):
+    """A stable sub-key that spreads one bucket's rows over a few writers, so
+    a bucket holding a busy parcel is not written by a single task."""
+    return F.pmod(F.xxhash64(col), F.lit(BUCKET_WRITERS))
 
 
 def parcel_bucket(buckets: int):
@@ -236,7 +243,7 @@ def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
     (partitioned by batch and bucket, so a replay overwrites itself), then
     the buckets it touches are cleaned again from all their raw rows and
     written over the cleaned table's matching bucket partitions.  Each bucket
-    is written by one task, so ``buckets`` should grow with the table (about
+    is written by a few tasks; ``buckets`` should grow with the table (about
     one bucket per few hundred megabytes of sales).
     """
     ensure_checkpoint_dir(spark)
@@ -244,14 +251,14 @@ def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         raw_batch = (batch.withColumn(PARCEL_BUCKET, parcel_bucket(buckets))
                      .withColumn(BATCH_COLUMN, F.lit(batch_id)))
-        (raw_batch.repartition(PARCEL_BUCKET)
+        (raw_batch.repartition(PARCEL_BUCKET, _spread("unique_id"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN, PARCEL_BUCKET).parquet(raw_dir))
         touched = raw_batch.select(PARCEL_BUCKET).distinct()
         raw = (spark.read.parquet(raw_dir)
                .join(F.broadcast(touched), on=PARCEL_BUCKET, how="left_semi"))
         cleaned = (property_plan.clean(raw.select(*schema.fieldNames(), PARCEL_BUCKET))
-                   .checkpoint().repartition(PARCEL_BUCKET))
+                   .checkpoint().repartition(PARCEL_BUCKET, _spread("unique_id")))
         _overwrite_partitions(cleaned, cleaned_dir, PARCEL_BUCKET)
 
     stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
