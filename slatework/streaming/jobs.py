@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slatework.operators.relational import bounded_broadcast
+from slatework.operators.relational import bounded_broadcast, estimated_bytes
 from slatework.plans import property as property_plan
 from slatework.plans.epidemic import latest_report_per_day
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
@@ -298,9 +298,12 @@ def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "property-incremental-clean")
+    # About one parcel bucket per 128 MB of stored sales, at least four.
+    size = estimated_bytes(Tables(spark, data_dir).property_sales())
+    buckets = max(4, -(-size // (128 << 20)))
     return incremental_clean(spark, data_dir, "property_sales.parquet",
                              PROPERTY_SALE_SCHEMA, f"{base}/raw", f"{base}/cleaned",
-                             f"{base}/checkpoint")
+                             f"{base}/checkpoint", buckets=buckets)
 
 
 # ------------------------------------------------------- reference SQL
