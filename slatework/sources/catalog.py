@@ -27,6 +27,17 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
         spark.catalog.setCurrentDatabase(name)
 
 
+def _check_replaceable(spark: SparkSession, name: str) -> None:
+    """Refuse to replace a managed table: dropping it would delete files this
+    library did not write.  Tables written here are external (they live in
+    their own fresh folder), so replacing one only moves the catalog entry."""
+    if spark.catalog.tableExists(name):
+        table_type = spark.catalog.getTable(name).tableType
+        if table_type not in ("EXTERNAL", "TEMPORARY", "VIEW"):
+            raise ValueError(f"{name} is a {table_type.lower()} table; "
+                             "choose another name or drop it yourself")
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  replace: bool = True) -> DataFrame:
     """Create an empty typed Parquet table (replacing an earlier one).
@@ -35,6 +46,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     table of the same name never leak into it.
     """
     if replace:
+        _check_replaceable(spark, name)
         spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     location = fresh_table_location(spark, name)
@@ -62,6 +74,7 @@ def store_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     Each version is written to a fresh warehouse folder and the catalog entry
     is replaced, so reruns never trip over folders left by earlier sessions.
     """
+    _check_replaceable(df.sparkSession, name)
     writer = (df.write.mode("overwrite").format("parquet")
               .option("path", fresh_table_location(df.sparkSession, name)))
     if partition_by:

@@ -61,3 +61,13 @@ def test_approx_distinct_ids_within_bound(spark, data_root):
     approx = A.run_distinct_ids_approx(spark, data_dir).collect()[0]
     assert abs(approx[0] - exact[0]) <= 0.05 * exact[0]
     assert abs(approx[1] - exact[1]) <= 0.05 * exact[1]
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark):
+    from slatework.sources import catalog
+    spark.sql("DROP TABLE IF EXISTS user_owned_table")
+    spark.range(3).write.saveAsTable("user_owned_table")
+    with pytest.raises(ValueError):
+        catalog.store_table(spark.range(5), "user_owned_table")
+    assert spark.table("user_owned_table").count() == 3
+    spark.sql("DROP TABLE user_owned_table")

@@ -18,6 +18,7 @@ def no_auto_broadcast(spark):
 
 
 def _orders(spark):
+    """Made-up till rows: one busy account, a NULL customer, a repeated row."""
     rows = [("h", dt.date(2021, 1, d % 5 + 1), d) for d in range(200)]
     rows += [("a", dt.date(2021, 1, 1), 1), (None, dt.date(2021, 1, 2), 2),
              ("b", dt.date(2021, 1, 3), 3), ("b", dt.date(2021, 1, 3), 3)]

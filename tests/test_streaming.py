@@ -99,6 +99,7 @@ def test_older_batch_never_replaces_newer_row(spark, scratch_dir, landing):
         pa.string(), pa.string(), pa.string(), pa.date32(), pa.float64(), pa.float64(),
         pa.float64(), pa.string(), pa.string(), pa.timestamp("us", tz="UTC")])])
 
+    # Two made-up reports of one location and day, received at different times.
     def row(cases, hour):
         return {"iso_code": "X", "continent": "C", "location": "L",
                 "date": dt.date(2021, 1, 1), "population": 1.0, "total_cases": cases,
