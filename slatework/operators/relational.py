@@ -258,10 +258,15 @@ def number_rows(df: DataFrame, keys: list[str], order_col: str, out: str = "row_
     are cut into ``pieces`` ranges of ``order_col`` at approximate quantiles.
     Rows are numbered within their (group, range) and shifted by the number
     of rows in the group's earlier ranges, which is exact whatever the
-    quantiles are.  Small groups form a single range.
+    quantiles are.  Small groups form a single range; when no group is large
+    (checked with one partial aggregate) a plain window is used.
     """
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_rows).drop("_n")
+    if hot.limit(1).count() == 0:
+        # No group is large: a plain window sorts each group in one task.
+        return df.withColumn(out, F.row_number().over(
+            W.partitionBy(*[F.col(k) for k in keys]).orderBy(order_col)))
     fractions = [i / pieces for i in range(1, pieces)]
     renamed = [F.col(k).alias(f"_k_{k}") for k in keys]
     splits = (df.join(F.broadcast(hot.select(*renamed)), _null_safe_on_renamed(keys, keys))
