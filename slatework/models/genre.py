@@ -36,7 +36,9 @@ def genre_documents(apps: DataFrame, descriptions: DataFrame) -> DataFrame:
 def genre_classifier(apps: DataFrame, descriptions: DataFrame,
                      num_features: int = 1 << 18, smoothing: float = 1.0) -> DataFrame:
     """Predicted genre and confidence for every (listing, description) pair."""
-    docs = genre_documents(apps, descriptions)
+    # Tokenising long texts is the costly part; the documents are kept for
+    # the fit passes and the final scoring.
+    docs = genre_documents(apps, descriptions).persist()
     labelled = docs.where(F.col("prime_genre").isNotNull())
     train = labelled.where(~F.col("is_holdout"))
     indexer = StringIndexer(inputCol="prime_genre", outputCol="label",
