@@ -144,3 +144,29 @@ def test_points_stream_before_any_arrival_is_empty(spark, data_root, scratch_dir
                              f"{scratch_dir}/log", f"{scratch_dir}/ck")
     assert result.count() == 0
     assert result.columns == ["customer_id", "total_points"]
+
+
+def test_daily_revenue_keeps_rows_forty_five_days_late(spark, data_root, scratch_dir, landing):
+    import datetime as dt
+    import pyarrow as pa
+    schema = pa.schema([("customer_id", pa.string()), ("order_date", pa.date32()),
+                        ("product_id", pa.int32()), ("recorded_at", pa.timestamp("us", tz="UTC"))])
+    day = dt.date(2021, 3, 1)
+    later = day + dt.timedelta(days=45)
+
+    def upload(rows, path):
+        # Made-up till uploads: (customer, order day, product, upload time).
+        pq.write_table(pa.Table.from_pylist([
+            {"customer_id": c, "order_date": d, "product_id": p,
+             "recorded_at": dt.datetime(u.year, u.month, u.day, 12, tzinfo=dt.timezone.utc)}
+            for c, d, p, u in rows], schema), path)
+
+    menu = spark.createDataFrame([(1, "sushi", 10)], "product_id int, product_name string, price int")
+    args = (landing, "orders-*.parquet", DINER_ORDER_SCHEMA, menu,
+            f"{scratch_dir}/log", f"{scratch_dir}/ck")
+    upload([("c", day, 1, day), ("c", later, 1, later)], f"{landing}/orders-0.parquet")
+    S.daily_revenue(spark, *args)
+    # The same day again, uploaded 45 days late, after the newer day was seen.
+    upload([("d", day, 1, later)], f"{landing}/orders-1.parquet")
+    got = {r.order_date: (r.items, r.revenue) for r in S.daily_revenue(spark, *args).collect()}
+    assert got == {day: (2, 20), later: (1, 10)}
