@@ -16,7 +16,7 @@ The package is organised by role:
 * ``models``    – Spark ML fits and forecasts over the same tables.
 
 Every function is lazy: it takes DataFrames (or a session and a data folder)
-and returns a DataFrame; nothing is collected to the driver.
+and returns a DataFrame; nothing is collected to the Spark driver.
 """
 
 __version__ = "0.1.0"

@@ -2,7 +2,7 @@
 
 The fit uses Spark ML's normal-equation solver: one distributed pass
 aggregates the 4 x 4 Gram matrix and the right-hand side, and only that
-fixed-size summary is solved on the driver.
+fixed-size summary is solved on the Spark driver.
 """
 
 from __future__ import annotations
