@@ -15,8 +15,10 @@ The package is organised by role:
                   incremental merges.
 * ``models``    – Spark ML fits and forecasts over the same tables.
 
-Every function is lazy: it takes DataFrames (or a session and a data folder)
-and returns a DataFrame; nothing is collected to the Spark driver.
+Analyses are lazy: they take DataFrames (or a session and a data folder) and
+return a DataFrame.  Jobs that store tables, run streams or fit models run
+Spark actions, but bring nothing to the Spark driver beyond fixed-size
+summaries (counts, model coefficients).
 """
 
 __version__ = "0.1.0"
