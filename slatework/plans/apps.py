@@ -132,11 +132,20 @@ def rating_by_description(apps: DataFrame, descriptions: DataFrame,
                           lo: int = 500, hi: int = 1000) -> DataFrame:
     """Mean rating per description length band over (app, description) pairs.
 
-    The band is computed before the join, so only (id, band) is shuffled.
+    Both sides are reduced before the join: listings to (id, rating sum,
+    rated count) and descriptions to (id, band, rows), so only one row per
+    id (and band) is shuffled and repeated ids on either side cost nothing
+    extra.  Each pair's weight is the product of the two row counts, which
+    gives exactly the mean over all pairs.
     """
-    bands = descriptions.select("id", description_band(lo=lo, hi=hi).alias("desc_length"))
-    pairs = apps.select("id", "user_rating").join(bands, on="id", how="inner")
-    return (pairs.groupBy("desc_length").agg(F.avg("user_rating").alias("avg_rating"))
+    ratings = apps.groupBy("id").agg(F.sum("user_rating").alias("_sum"),
+                                     F.count("user_rating").alias("_rated"))
+    bands = (descriptions.groupBy("id", description_band(lo=lo, hi=hi).alias("desc_length"))
+             .agg(F.count(F.lit(1)).alias("_rows")))
+    pairs = ratings.join(bands, on="id", how="inner")
+    mean = F.try_divide(F.sum(F.col("_sum") * F.col("_rows")),
+                        F.sum(F.col("_rated") * F.col("_rows")).cast("double"))
+    return (pairs.groupBy("desc_length").agg(mean.alias("avg_rating"))
             .orderBy(F.col("avg_rating").desc_nulls_last(), F.col("desc_length")))
 
 
