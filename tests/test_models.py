@@ -13,14 +13,15 @@ def sf001(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_rating_regression_matches_least_squares(spark, sf001):
-    t = Tables(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rating_regression_matches_least_squares(spark, data_root, folder):
+    t = Tables(spark, f"{data_root}/{folder}")
     rows = regression.rating_training_rows(t.apps(), t.descriptions()).collect()
     x = np.array([[1.0, r.price, r.lang_num, r.desc_chars] for r in rows])
     y = np.array([r.user_rating for r in rows])
     expected, *_ = np.linalg.lstsq(x, y, rcond=None)
     got = {r.term: (r.coefficient, r.n_rows)
-           for r in regression.run_rating_regression(spark, sf001).collect()}
+           for r in regression.run_rating_regression(spark, f"{data_root}/{folder}").collect()}
     for term, value in zip(["intercept", "price", "lang_num", "desc_chars"], expected):
         assert got[term][0] == pytest.approx(value, rel=1e-6, abs=1e-9)
         assert got[term][1] == len(rows)
