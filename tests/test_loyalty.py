@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import types as T
 
 from slatework.plans import loyalty as L
 from tests.oracle import assert_same, duck
