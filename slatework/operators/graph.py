@@ -1,13 +1,12 @@
-"""Connected components of a bipartite membership relation, on DataFrames.
-
-Nodes (e.g. parcels) are linked when they share a value of some attribute
-(e.g. an owner address).  Components are found by iterative minimum-label
-propagation through the attribute values, with a pointer-jumping step that
-lets labels travel along long chains in few rounds.  Every step is a grouped
-``min`` (partially aggregated before its shuffle) or an equi-join, so a
-value shared by many nodes never gathers its rows in one task.  Lineage is
-cut every few rounds with a reliable checkpoint in the session's shared
-checkpoint folder.
+"""Connected components on DataFrames.
+
+``component_labels`` works on an edge list with the alternating-stars method:
+every half-step reconnects each node's neighbours to the smallest of them, so
+long chains collapse in a number of steps that grows with the logarithm of
+their length.  Each half-step is a grouped ``min`` (partially aggregated
+before its shuffle) and one equi-join against a written table, which adaptive
+execution can split when one node has very many neighbours.  Lineage is cut
+with reliable checkpoints in the session's shared folder.
 """
 
 from __future__ import annotations
@@ -15,54 +14,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatework.operators.relational import salted_join
 from slatework.session import ensure_checkpoint_dir
 
 
-def connected_components(members: DataFrame, node: str, via: str,
-                         max_rounds: int = 100,
-                         checkpoint_every: int = 3) -> DataFrame:
+def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
+    """(u, low): the smallest neighbour of each node, where smaller than it."""
+    return (pairs.groupBy("u").agg(F.min("v").alias("low"))
+            .where(F.col("low") < F.col("u")).checkpoint())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the node's smallest one."""
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return (both.where(F.col("v") > F.col("u"))
+            .join(_smallest_neighbour(both), "u", "left")
+            .select(F.col("v").alias("u"), F.coalesce("low", "u").alias("v")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every smaller neighbour of a node, and the node, to the smallest."""
+    joined = edges.join(_smallest_neighbour(edges), "u")
+    return (joined.select("u", F.col("low").alias("v"))
+            .union(joined.where(F.col("v") > F.col("low"))
+                   .select(F.col("v").alias("u"), F.col("low").alias("v")))
+            .distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    """A summary that is equal only for (almost surely) equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def component_labels(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the edge list ``edges`` (a, b).
+
+    ``component`` is the smallest node reachable.  Self-loops, repeated edges
+    and edges with a NULL end are ignored, so a node that only has those is
+    not returned.  The loop ends when nothing changes any more.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .distinct().checkpoint())
+    before, now = None, _state(edges)
+    while now != before and now[0]:
+        edges = _small_star(_large_star(edges).distinct().checkpoint()).checkpoint()
+        before, now = now, _state(edges)
+    return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .union(edges.select("v", "v").distinct()))
+
+
+def connected_components(members: DataFrame, node: str, via: str) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``members`` holds (node, via) rows; rows with a NULL ``via`` only
-    introduce the node.  Returns (node, component) with one row per
-    distinct non-NULL node.
+    ``members`` holds (node, via) rows; nodes that share a ``via`` value are
+    linked, and rows with a NULL ``via`` only introduce the node.  Returns
+    (node, component) with one row per distinct non-NULL node.
     """
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = members.where(F.col(node).isNotNull())
-    links = (nodes.where(F.col(via).isNotNull())
-             .select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-             .checkpoint())
-    labels = (nodes.select(F.col(node).alias("n")).distinct()
-              .withColumn("label", F.col("n")).checkpoint())
-
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        # Smallest label reachable through each shared value ...
-        via_min = (links.join(labels, on="n").groupBy("v")
-                   .agg(F.min("label").alias("vlabel")))
-        # ... pulled back to every node that has the value.
-        pulled = (salted_join(links, via_min, ["v"], "inner").groupBy("n")
-                  .agg(F.min("vlabel").alias("pulled")))
-        step = (labels.join(pulled, on="n", how="left")
-                .select("n", "label",
-                        F.least("label", F.coalesce("pulled", "label")).alias("new")))
-        # Pointer jumping: adopt the label of the node named by the new label.
-        jump = step.select(F.col("n").alias("new"), F.col("new").alias("_jl"))
-        # Every node of a large component carries the same label, so the
-        # lookup of the label's own label is salted.
-        jumped = (salted_join(step, jump, ["new"], "left")
-                  .select("n", "label",
-                          F.least("new", F.coalesce("_jl", "new")).alias("new")))
-        jumped = jumped.persist()
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("new") != F.col("label")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = jumped
-        labels = jumped.select("n", F.col("new").alias("label"))
-        if changed == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    ensure_checkpoint_dir(members.sparkSession)
+    known = members.where(F.col(node).isNotNull())
+    links = (known.where(F.col(via).isNotNull())
+             .select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint())
+    # One link to the smallest member of each shared value connects its nodes.
+    first = links.groupBy("v").agg(F.min("n").alias("first")).checkpoint()
+    labels = component_labels(links.join(first, "v"), "n", "first").checkpoint()
+    return (known.select(F.col(node).alias("node")).distinct().join(labels, "node", "left")
+            .select(F.col("node").alias(node),
+                    F.coalesce("component", "node").alias("component")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
 # skew-join splitting for hot keys such as the house account), UTC session
@@ -69,6 +69,18 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Cuts lineage like a checkpoint, but compressed and with columns that later
+    reads can prune.  The folder is new for each call and stays until the
+    owner of the checkpoint root clears it.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
     if not spark.sparkContext.getCheckpointDir():
