@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from slatework.session import ensure_checkpoint_dir
+
 BLOCK_CHARS = 65_536
 FRAME = 1_000
 # Parts that each source is dealt into, so that no task orders a whole source.
@@ -30,14 +32,16 @@ def frame_schedule(shares: DataFrame, frame: int = FRAME) -> DataFrame:
     length.  Weights are relative; sources with none (NULL, 0) get one block.
     """
     weight = F.greatest(F.coalesce(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
+    ensure_checkpoint_dir(shares.sparkSession)
     totals = shares.select("source", weight.alias("weight")).groupBy().agg(
         F.sort_array(F.collect_list(F.struct("source", "weight"))).alias("sources"),
         F.sum("weight").alias("total"))
     counted = totals.select("sources", F.transform("sources", lambda s: F.greatest(
         F.lit(1), F.round(F.coalesce(F.try_divide(s["weight"], F.col("total")), F.lit(0.0)) * frame))
         .cast("int")).alias("per_frame"))
+    # Written, so that the slots below read these values instead of their definitions.
     sized = counted.select("sources", "per_frame", F.aggregate(
-        "per_frame", F.lit(0), lambda a, b: a + b).alias("frame"))
+        "per_frame", F.lit(0), lambda a, b: a + b).alias("frame")).checkpoint()
 
     # The state is the number of blocks served by source, then the picks so far.
     def run_slot(state, slot):
@@ -79,6 +83,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     NULL and empty source names are one source; a NULL text has no characters.
     Within a source the order is random but fixed by ``seed``.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     key = F.xxhash64(F.col(id_col), F.lit(seed))
     rows = docs.select(
         F.struct(*[docs[c] for c in columns or docs.columns]).alias("row"),
