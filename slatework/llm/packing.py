@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,10 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, SPLIT.split(text)))
 
 
+# Kept between the tasks of a worker process, which meet the same words again.
+word_ids = lru_cache(maxsize=1)(WordIds)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
     """(part, before, id, n_ids, ids) for every document, in the partitions' own order.
 
@@ -67,7 +72,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, words = TaskContext.get().partitionId(), WordIds(tokenizer_path)
+        part, words = TaskContext.get().partitionId(), word_ids(tokenizer_path)
 
         def rows() -> Iterator[tuple]:
             before = 0
