@@ -57,8 +57,10 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, SPLIT.split(text)))
 
 
-# Kept between the tasks of a worker process, which meet the same words again.
-word_ids = lru_cache(maxsize=1)(WordIds)
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """Kept between the tasks of a worker process, which meet the same words again."""
+    return WordIds(path)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
