@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers written as text: an optional sign followed by ASCII digits.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -50,11 +50,6 @@ def percent(numerator, denominator) -> Column:
                         _col(denominator).cast("double")) * F.lit(100.0)
 
 
-def null_fallback(a, b) -> Column:
-    """Two-argument ISNULL: ``b`` when ``a`` is missing."""
-    return F.coalesce(_col(a), _col(b))
-
-
 def date_only(c) -> Column:
     """Calendar date of a timestamp without a time-zone shift."""
     return F.to_date(_col(c))
@@ -71,16 +66,6 @@ def date_literal(text: str) -> Column:
     return F.lit(_dt.date.fromisoformat(text))
 
 
-def string_length_trimmed(c) -> Column:
-    """Characters excluding trailing spaces."""
-    return F.length(F.rtrim(_col(c))).cast("long")
-
-
-def string_position(c, needle: str) -> Column:
-    """First 1-based position of ``needle`` in ``c``, or 0."""
-    return F.instr(_col(c), needle).cast("long")
-
-
 def split_first(c, sep: str = ","):
     """Split text at the first ``sep``.
 

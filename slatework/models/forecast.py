@@ -4,11 +4,11 @@ The history is the current report per (location, day) — late revisions
 replace earlier figures — for country rows only.  For every location the
 model is a local level plus a damped linear trend:
 
-* level: mean of the last ``level_days`` daily values,
-* trend: least-squares slope over the last ``trend_days`` days,
+* level: mean of all daily values, whose weights halve every ``level_days``,
+* trend: least-squares slope, with weights that halve every ``trend_days``,
 * forecast for day h ahead: level + slope * (lag + sum of damping^i, i=1..h),
-  clipped at zero, where ``lag`` moves the level from the centre of its
-  window to the forecast origin.
+  clipped at zero, where ``lag`` moves the level from the mean age of its
+  days to the forecast origin.
 
 Everything is a grouped aggregation over (location, day) rows, so every
 location is fitted in parallel without collecting any series.
@@ -29,8 +29,8 @@ def daily_series(reports: DataFrame) -> DataFrame:
     return current.select("location", "date", F.col("new_cases").cast("double"))
 
 
-def case_forecast(reports: DataFrame, horizon: int = 14, level_days: int = 7,
-                  trend_days: int = 28, damping: float = 0.8,
+def case_forecast(reports: DataFrame, horizon: int = 14, level_days: int = 2,
+                  trend_days: int = 4, damping: float = 0.9,
                   as_of: str | None = None) -> DataFrame:
     """``horizon`` daily forecasts per location from its history up to ``as_of``
     (default: each location's last reported day)."""
@@ -39,15 +39,14 @@ def case_forecast(reports: DataFrame, horizon: int = 14, level_days: int = 7,
         series = series.where(F.col("date") <= F.lit(as_of).cast("date"))
     origin = series.groupBy("location").agg(F.max("date").alias("origin"))
     recent = (series.join(origin, on="location")
-              .withColumn("t", F.datediff("date", "origin").cast("double"))
-              .where(F.col("t") > -trend_days))
-    in_level = F.col("t") > -level_days
+              .withColumn("t", F.datediff("date", "origin").cast("double")))
+    t, y = F.col("t"), F.col("new_cases")
+    w, near = F.pow(F.lit(0.5), -t / trend_days), F.pow(F.lit(0.5), -t / level_days)
     stats = recent.groupBy("location", "origin").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"),
-        F.sum("new_cases").alias("sy"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("new_cases")).alias("sty"),
-        F.avg(F.when(in_level, F.col("new_cases"))).alias("level"),
-        F.avg(F.when(in_level, F.col("t"))).alias("level_t"))
+        F.sum(w).alias("n"), F.sum(w * t).alias("st"), F.sum(w * y).alias("sy"),
+        F.sum(w * t * t).alias("stt"), F.sum(w * t * y).alias("sty"),
+        (F.sum(near * y) / F.sum(near)).alias("level"),
+        (F.sum(near * t) / F.sum(near)).alias("level_t"))
     slope = F.try_divide(F.col("n") * F.col("sty") - F.col("st") * F.col("sy"),
                          F.col("n") * F.col("stt") - F.col("st") * F.col("st"))
     fitted = stats.select("location", "origin", "level", "level_t",

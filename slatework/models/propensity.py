@@ -1,15 +1,19 @@
 """Score non-member card holders by their likelihood of joining the programme.
 
-Features describe a customer's purchase history: for members only the
-orders before their join date (what they looked like before joining), for
-non-members all their orders.  A logistic regression separates members from
-non-members; its probability is the propensity.  Customers are split into
-training and hold-out sets by a hash of their id, and the hold-out area
-under the ROC curve is reported with every score.
+Who joins is learned as of an earlier day: customers who were not members then
+are described by their orders in the ``WINDOW_DAYS`` before it, and the label is
+whether they joined in the ``HORIZON_DAYS`` after it.  Today's non-members are
+scored on the same features as of the last order day.  The model never sees
+anything from after the day it looks back from, so it can't tell members by the
+point at which their history stops.  Customers are split into training and
+hold-out sets by a hash of their id, and the hold-out area under the ROC curve
+is reported with every score.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,58 +23,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatework.models.split import holdout_flag
-from slatework.operators.relational import salted_join
 from slatework.plans.loyalty import BONUS_PRODUCT, join_dates, menu_side
 from slatework.sources.tables import Tables
 
+WINDOW_DAYS, HORIZON_DAYS = 180, 90
 PROPENSITY_FEATURES = ["orders", "days_visited", "distinct_items", "spend",
                        "avg_price", "active_days", "bonus_share"]
 
 
-def customer_features(orders: DataFrame, menu: DataFrame,
-                      memberships: DataFrame) -> DataFrame:
-    """One row per card holder: history features and the member label."""
-    joined = join_dates(memberships)
-    history = (salted_join(orders.where(F.col("customer_id").isNotNull()), joined,
-                           ["customer_id"], "left")
-               .where(F.col("join_date").isNull()
-                      | (F.col("order_date") < F.col("join_date")))
-               .join(menu_side(menu), on="product_id", how="left"))
-    features = history.groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("double").alias("orders"),
-        F.count_distinct("order_date").cast("double").alias("days_visited"),
-        F.count_distinct("product_id").cast("double").alias("distinct_items"),
-        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("spend"),
-        F.coalesce(F.avg("price"), F.lit(0.0)).alias("avg_price"),
-        F.datediff(F.max("order_date"), F.min("order_date")).cast("double")
-        .alias("active_days"),
-        F.avg(F.when(F.col("product_name") == BONUS_PRODUCT, 1.0).otherwise(0.0))
+def customer_features(orders: DataFrame, menu: DataFrame, memberships: DataFrame,
+                      as_of: dt.date) -> DataFrame:
+    """One row per card holder who had not joined by ``as_of``.
+
+    Orders are described over the window up to and including ``as_of`` (all 0
+    without any); ``label`` is 1 if the customer joined within the horizon.
+    """
+    holders = (orders.where(F.col("customer_id").isNotNull())
+               .groupBy("customer_id").agg(F.min("order_date").alias("_first")))
+    start = as_of - dt.timedelta(days=WINDOW_DAYS)
+    recent = (orders.where((F.col("order_date") > F.lit(start)) & (F.col("order_date") <= F.lit(as_of)))
+              .join(menu_side(menu), on="product_id", how="left"))
+    number = lambda value: F.coalesce(value, F.lit(0)).cast("double")
+    features = recent.groupBy("customer_id").agg(
+        number(F.count(F.lit(1))).alias("orders"),
+        number(F.count_distinct("order_date")).alias("days_visited"),
+        number(F.count_distinct("product_id")).alias("distinct_items"),
+        number(F.sum("price")).alias("spend"),
+        number(F.avg("price")).alias("avg_price"),
+        number(F.datediff(F.max("order_date"), F.min("order_date"))).alias("active_days"),
+        number(F.avg(F.when(F.col("product_name") == BONUS_PRODUCT, 1.0).otherwise(0.0)))
         .alias("bonus_share"))
-    labels = joined.select("customer_id", F.lit(1.0).alias("label"))
-    return (features.join(labels, on="customer_id", how="left")
-            .withColumn("label", F.coalesce("label", F.lit(0.0)))
-            .withColumn("is_holdout", holdout_flag("customer_id")))
+    end = as_of + dt.timedelta(days=HORIZON_DAYS)
+    return (holders.join(join_dates(memberships), "customer_id", "left")
+            .where(F.col("join_date").isNull() | (F.col("join_date") > F.lit(as_of)))
+            .join(features, "customer_id", "left").fillna(0.0, PROPENSITY_FEATURES)
+            .withColumn("label", F.coalesce(F.col("join_date") <= F.lit(end), F.lit(False)).cast("double"))
+            .withColumn("is_holdout", holdout_flag("customer_id"))
+            .select("customer_id", *PROPENSITY_FEATURES, "label", "is_holdout",
+                    F.col("join_date").isNotNull().alias("joins_later"),
+                    (F.col("_first") <= F.lit(as_of)).alias("known")))
 
 
 def member_propensity(orders: DataFrame, menu: DataFrame,
                       memberships: DataFrame) -> DataFrame:
     """Propensity to join for every non-member card holder."""
-    data = customer_features(orders, menu, memberships).cache()
-    train = data.where(~F.col("is_holdout"))
+    today = orders.agg(F.max("order_date")).first()[0] or dt.date(1970, 1, 1)
+    past = customer_features(orders, menu, memberships,
+                             today - dt.timedelta(days=HORIZON_DAYS)).where("known").cache()
+    now = customer_features(orders, menu, memberships, today).where(~F.col("joins_later"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label",
                            regParam=0.01, maxIter=100)])
-    model = pipeline.fit(train)
-    scored = model.transform(data)
+    model = pipeline.fit(past.where(~F.col("is_holdout")))
     auc = BinaryClassificationEvaluator(
         labelCol="label", rawPredictionCol="rawPrediction",
-        metricName="areaUnderROC").evaluate(scored.where(F.col("is_holdout")))
-    return (scored.where(F.col("label") == 0.0)
-            .select("customer_id",
-                    vector_to_array("probability")[1].alias("propensity"),
-                    *PROPENSITY_FEATURES,
-                    F.lit(auc).alias("holdout_auc")))
+        metricName="areaUnderROC").evaluate(model.transform(past.where(F.col("is_holdout"))))
+    past.unpersist()
+    return model.transform(now).select(
+        "customer_id", vector_to_array("probability")[1].alias("propensity"),
+        *PROPENSITY_FEATURES, F.lit(auc).alias("holdout_auc"))
 
 
 def run_member_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

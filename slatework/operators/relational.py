@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from slatework.session import ensure_checkpoint_dir
+
 
 def _cols(names):
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -53,15 +55,14 @@ def rows_at_extreme(df: DataFrame, keys: list[str], col: str,
 
     Ties and repeated rows are all kept.  Rows with a NULL key or value never
     qualify.  The extreme is a partial aggregate, so a hot key is reduced
-    map-side; the join back is on (keys, col) and salted, so even a key whose
-    rows share one value is spread over several tasks.
+    map-side; the join back is on the keys and ``col``.
     """
     agg = F.min(col) if which == "min" else F.max(col)
     base = df.where(F.col(col).isNotNull())
     for k in keys:
         base = base.where(F.col(k).isNotNull())
     extreme = base.groupBy(*keys).agg(agg.alias(col))
-    return salted_join(base, extreme, [*keys, col], "inner").select(*df.columns)
+    return base.join(extreme, [*keys, col]).select(*df.columns)
 
 
 def first_row_per_group(df: DataFrame, keys: list[str],
@@ -85,31 +86,29 @@ def earliest_on_or_after(events: DataFrame, anchors: DataFrame, key: str,
                          tie_breakers: list[Column]) -> DataFrame:
     """For each anchored key, the single earliest event with t >= anchor_t.
 
-    Ties on ``t`` are settled by ``tie_breakers``.  The choice is a grouped
-    ``min`` over a struct, which aggregates partially before the shuffle.
-    Returns the event columns of the chosen row.
+    Ties on ``t`` are settled by ``tie_breakers``.  Events are reduced to the
+    first of each (key, t) before they meet the anchors, so a busy key brings
+    one row per value of ``t``.  Returns the event columns of the chosen row.
     """
-    joined = (salted_join(events, anchors.select(key, anchor_t), [key], "inner")
-              .where(F.col(t) >= F.col(anchor_t)))
-    other = [c for c in events.columns if c not in (key,)]
-    best = F.min(F.struct(F.col(t).alias("_t"),
-                          *[tb.alias(f"_tb{i}") for i, tb in enumerate(tie_breakers)],
-                          *[F.col(c).alias(c) for c in other]))
-    return (joined.groupBy(key).agg(best.alias("_best"))
-            .select(key, *[F.col(f"_best.{c}").alias(c) for c in other]))
+    other = [c for c in events.columns if c not in (key, t)]
+    first = F.min(F.struct(*[tb.alias(f"_tb{i}") for i, tb in enumerate(tie_breakers)],
+                           *[F.col(c).alias(c) for c in other])).alias("_row")
+    reached = (events.groupBy(key, t).agg(first).join(anchors.select(key, anchor_t), key)
+               .where(F.col(t) >= F.col(anchor_t)))
+    return (reached.groupBy(key).agg(F.min(F.struct(t, "_row")).alias("_best"))
+            .select(key, f"_best.{t}", *[F.col(f"_best._row.{c}").alias(c) for c in other]))
 
 
 def latest_day_before(events: DataFrame, anchors: DataFrame, key: str,
                       t: str, anchor_t: str) -> DataFrame:
     """All events on the last ``t`` strictly before each key's anchor.
 
-    The last day is a partial aggregate; events are then joined on
-    (key, day), so a hot key is spread over its days.
+    Only distinct (key, t) pairs meet the anchors; events are then joined on
+    both, so a busy key is spread over its days.
     """
-    joined = (salted_join(events, anchors.select(key, anchor_t), [key], "inner")
-              .where(F.col(t) < F.col(anchor_t)))
-    last = joined.groupBy(key).agg(F.max(t).alias(t))
-    return salted_join(events, last, [key, t], "inner").select(*events.columns)
+    last = (events.select(key, t).distinct().join(anchors.select(key, anchor_t), key)
+            .where(F.col(t) < F.col(anchor_t)).groupBy(key).agg(F.max(t).alias(t)))
+    return events.join(last, [key, t]).select(*events.columns)
 
 
 def running_total(df: DataFrame, keys: list[str], order_col: str,
@@ -208,9 +207,6 @@ def best_rows_with_ties(df: DataFrame, keys: list[str],
             .select(*df.columns))
 
 
-SALT_BUCKETS = 8
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df`` (from file sizes; no job is run)."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -223,70 +219,33 @@ def broadcast_limit(spark) -> int:
                .byteStringAsBytes(text)) if not text.strip().startswith("-") else -1
 
 
-def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Equi-join a large side to a side with one row per key, spreading every
-    key of the large side over ``buckets`` tasks.
+def join_to_written(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join a large side to a side with one row per key that is written first.
 
-    When Catalyst estimates the small side within the session's broadcast
-    limit it is broadcast instead: the large side is then not shuffled at
-    all, so no key can pile up.  Otherwise a stable hash of each large-side
-    row picks its salt and the small side is replicated once per salt value:
-    a key holding a third of the large side is split ``buckets`` ways instead
-    of landing in one task, at the cost of shuffling the small side
-    ``buckets`` times.  Only for inner and left joins with the large side on
-    the left.
+    An aggregate joined directly fixes how the large side is dealt out, and a
+    key with a great share of its rows stays in one task.  Against a written
+    table adaptive execution sees the sizes and splits such a key.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    limit = broadcast_limit(big.sparkSession)
-    if 0 <= estimated_bytes(small) <= limit:
-        return big.join(F.broadcast(small), on=on, how=how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
-    salted_small = small.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted_big.join(salted_small, on=[*on, "_salt"], how=how).drop("_salt")
+    ensure_checkpoint_dir(big.sparkSession)
+    return big.join(small.checkpoint(), on, how)
 
 
 def number_rows(df: DataFrame, keys: list[str], order_col: str, out: str = "row_num",
-                hot_rows: int = 1_000_000, pieces: int = 64) -> DataFrame:
-    """``row_number()`` of ``order_col`` within each group of equal ``keys``
-    (NULL keys equal), without sorting a huge group in one task.
-
-    Group sizes come from a partial aggregate.  Groups above ``hot_rows``
-    rows (at most total / ``hot_rows`` of them, so their list is broadcast)
-    are cut into ``pieces`` ranges of ``order_col`` at approximate quantiles.
-    Rows are numbered within their (group, range) and shifted by the number
-    of rows in the group's earlier ranges, which is exact whatever the
-    quantiles are.  Small groups form a single range; when no group is large
-    (checked with one partial aggregate) a plain window is used.
+                width: int = 1_000_000) -> DataFrame:
+    """``row_number()`` of the whole number ``order_col`` within equal ``keys``
+    (NULL keys equal).
+
+    Each group is numbered in ranges of ``width`` values of ``order_col`` and
+    shifted by the rows in its earlier ranges, so a group of any size is spread
+    over tasks that sort at most ``width`` distinct values.
     """
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_rows).drop("_n")
-    if hot.limit(1).count() == 0:
-        # No group is large: a plain window sorts each group in one task.
-        return df.withColumn(out, F.row_number().over(
-            W.partitionBy(*[F.col(k) for k in keys]).orderBy(order_col)))
-    fractions = [i / pieces for i in range(1, pieces)]
-    renamed = [F.col(k).alias(f"_k_{k}") for k in keys]
-    splits = (df.join(F.broadcast(hot.select(*renamed)), _null_safe_on_renamed(keys, keys))
-              .groupBy(*keys)
-              .agg(F.percentile_approx(order_col, fractions, 10_000).alias("_splits")))
-    with_splits = df.join(F.broadcast(splits.select(*renamed, "_splits")),
-                          _null_safe_on_renamed(keys, keys), "left")
-    piece = F.coalesce(F.size(F.filter("_splits", lambda s: s < F.col(order_col))),
-                       F.lit(0))
-    pieced = (with_splits.withColumn("_piece", piece)
-              .drop(*[f"_k_{k}" for k in keys], "_splits"))
-    local = F.row_number().over(
-        W.partitionBy(*[F.col(k) for k in keys], F.col("_piece")).orderBy(order_col))
-    counts = pieced.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_c"))
-    before = (W.partitionBy(*keys).orderBy("_piece")
-              .rowsBetween(W.unboundedPreceding, -1))
-    offsets = counts.select(*renamed, F.col("_piece").alias("_k_piece"),
-                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    numbered = pieced.withColumn("_local", local)
-    on = _null_safe_on_renamed(keys + ["_piece"], keys + ["piece"])
-    return (numbered.join(offsets, on, "inner")
+    pieced = df.withColumn("_piece", F.floor(F.col(order_col) / width))
+    counts = pieced.groupBy(*keys, "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    before = W.partitionBy(*keys).orderBy("_piece").rowsBetween(W.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(k).alias(f"_k_{k}") for k in [*keys, "_piece"]],
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(W.partitionBy(*keys, "_piece").orderBy(order_col))
+    return (pieced.withColumn("_local", local)
+            .join(offsets, _null_safe_on_renamed([*keys, "_piece"], [*keys, "_piece"]))
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
             .select(*df.columns, out))

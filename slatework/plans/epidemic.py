@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from slatework.functions.columns import parse_count, percent, week_start
+from slatework.functions.columns import is_readable_count, parse_count, percent, week_start
 from slatework.operators.relational import running_total, split_quarantine, top_k
 from slatework.sources import catalog
 from slatework.sources.tables import Tables, table_path
@@ -220,9 +220,7 @@ def distinct_locations_approx(reports: DataFrame, rsd: float = 0.02) -> DataFram
 def report_fault(reports: DataFrame):
     """Reason a report is unreadable ('total_deaths', 'new_deaths' or 'both')."""
     def bad(c):
-        t = F.trim(F.col(c))
-        return (F.col(c).isNotNull() & (t != "")
-                & ~t.rlike(r"^[+-]?[0-9]+$"))
+        return ~is_readable_count(c)
     td, nd = bad("total_deaths"), bad("new_deaths")
     return (F.when(td & nd, "both").when(td, "total_deaths").when(nd, "new_deaths"))
 
@@ -245,7 +243,7 @@ def validate_reports(reports: DataFrame, quarantine_table: str = QUARANTINE_TABL
 VACCINATION_VIEW = "percent_population_vaccinated"
 
 _COUNT_SQL = ("CASE WHEN trim({c}) = '' THEN CAST(0 AS BIGINT) "
-              "WHEN trim({c}) RLIKE '^[+-]?[0-9]+$' THEN TRY_CAST(trim({c}) AS BIGINT) END")
+              "WHEN trim({c}) RLIKE r'^[+-]?[0-9]+\\z' THEN TRY_CAST(trim({c}) AS BIGINT) END")
 
 VACCINATION_VIEW_SQL = f"""
 WITH joined AS (

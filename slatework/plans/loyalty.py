@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from slatework.functions.columns import date_literal, month_start, utc_date
 from slatework.operators.relational import (
     bounded_broadcast, count_if, earliest_on_or_after, group_count_ranked,
-    latest_day_before, rank_flagged, rows_at_extreme, salted_join, top_k)
+    latest_day_before, rank_flagged, rows_at_extreme, top_k)
 from slatework.sources import catalog
 from slatework.sources.tables import (DINER_ORDER_SCHEMA, MEMBERSHIP_SCHEMA,
                                       MENU_SCHEMA, Tables)
@@ -53,14 +53,16 @@ def join_dates(memberships: DataFrame) -> DataFrame:
             .groupBy("customer_id").agg(F.min("join_date").alias("join_date")))
 
 
-def with_join_date(orders: DataFrame, memberships: DataFrame,
-                   how: str = "left") -> DataFrame:
+def with_join_date(orders: DataFrame, memberships: DataFrame) -> DataFrame:
     """Orders with their customer's join date (NULL for non-members).
 
-    The walk-in account can hold a large share of all orders, so the join is
-    salted: each customer's orders are spread over several tasks.
+    The walk-in account can hold a large share of all orders.  Its distinct
+    order days get the join date first and orders are matched on customer and
+    day, so its orders are spread over those days.
     """
-    return salted_join(orders, join_dates(memberships), ["customer_id"], how)
+    days = (orders.select("customer_id", "order_date").distinct()
+            .join(join_dates(memberships), "customer_id"))
+    return orders.join(days, ["customer_id", "order_date"], "left")
 
 
 def points_expr(rate: int = POINTS_RATE, bonus_rate: int = BONUS_RATE,
@@ -133,11 +135,12 @@ def last_before_joining(orders: DataFrame, menu: DataFrame,
 def spend_before_joining(orders: DataFrame, menu: DataFrame,
                          memberships: DataFrame) -> DataFrame:
     """Items and spend of each member strictly before joining."""
-    before = (with_join_date(matched_orders(orders, menu), memberships, "inner")
+    daily = matched_orders(orders, menu).groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("items"), F.sum(F.col("price").cast("long")).alias("spent"))
+    before = (daily.join(join_dates(memberships), "customer_id")
               .where(F.col("order_date") < F.col("join_date")))
     return before.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.sum(F.col("price").cast("long")).alias("total_spent"))
+        F.sum("items").alias("total_items"), F.sum("spent").alias("total_spent"))
 
 
 def points(orders: DataFrame, menu: DataFrame,
@@ -158,15 +161,14 @@ def promo_points(orders: DataFrame, menu: DataFrame, memberships: DataFrame,
     gives eight days).  The two bonuses do not stack; non-members score too.
     """
     recent = orders.where(F.col("order_date") <= date_literal(cutoff))
-    scored = with_join_date(matched_orders(recent, menu), memberships)
-    price = F.col("price").cast("long")
-    in_first_week = ((F.col("order_date") >= F.col("join_date"))
-                     & (F.col("order_date")
-                        <= F.date_add(F.col("join_date"), last_bonus_day)))
-    pts = (F.when(in_first_week, price * bonus_rate)
-           .when(F.col("product_name") == bonus_product, price * bonus_rate)
-           .otherwise(price * rate))
-    return scored.groupBy("customer_id").agg(F.sum(pts).alias("total_points"))
+    daily = matched_orders(recent, menu).groupBy("customer_id", "order_date").agg(
+        F.sum(points_expr(rate, bonus_rate, bonus_product)).alias("normal"),
+        F.sum(F.col("price").cast("long") * bonus_rate).alias("bonus"))
+    in_first_week = F.col("order_date").between(
+        F.col("join_date"), F.date_add(F.col("join_date"), last_bonus_day))
+    earned = F.when(in_first_week, F.col("bonus")).otherwise(F.col("normal"))
+    return (daily.join(join_dates(memberships), "customer_id", "left")
+            .groupBy("customer_id").agg(F.sum(earned).alias("total_points")))
 
 
 def member_ledger(orders: DataFrame, menu: DataFrame, memberships: DataFrame,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from slatework.functions.columns import (date_only, owner_address_parts, recode,
                                          split_first)
 from slatework.operators.graph import connected_components
-from slatework.operators.relational import count_if, number_rows, salted_join
+from slatework.operators.relational import count_if, join_to_written, number_rows
 from slatework.sources import catalog
 from slatework.sources.tables import Tables
 
@@ -50,9 +50,7 @@ def fill_candidates(df: DataFrame, key: str = "parcel_id", id_col: str = "unique
               .select(F.col(id_col).alias("donor_unique_id"), key,
                       F.col(col).alias("donor_address"))
               .join(takers.select(key).distinct(), on=key, how="left_semi"))
-    # Salting splits a busy parcel's takers over several tasks, each pairing
-    # its share with all of the parcel's donors.
-    pairs = (salted_join(takers, donors, [key], "inner")
+    pairs = (takers.join(donors, key)
              .where(F.col(id_col) != F.col("donor_unique_id")))
     return pairs.select(id_col, key, col, "donor_unique_id", "donor_address",
                         F.col("donor_address").alias("filled_address"))
@@ -64,13 +62,12 @@ def fill_from_peers(df: DataFrame, key: str = "parcel_id",
 
     Present values never change and a NULL key neither gives nor receives.
     Only the rows that lack a value are joined; the others pass straight
-    through without a shuffle.  The join is salted, so a placeholder parcel
-    shared by many sales is spread over several tasks.
+    through without a shuffle.
     """
     donors = (df.where(F.col(key).isNotNull() & F.col(col).isNotNull())
               .groupBy(key).agg(F.min(col).alias("_donor")))
     present = df.where(F.col(col).isNotNull() | F.col(key).isNull())
-    missing = (salted_join(df.where(F.col(col).isNull() & F.col(key).isNotNull()),
+    missing = (join_to_written(df.where(F.col(col).isNull() & F.col(key).isNotNull()),
                            donors, [key], "left")
                .withColumn(col, F.col("_donor"))
                .select(*df.columns))
@@ -111,9 +108,6 @@ def recode_vacant(df: DataFrame, col: str = "sold_as_vacant",
 def flag_duplicates(df: DataFrame, keys: list[str] | None = None,
                     id_col: str = "unique_id") -> DataFrame:
     """Number the records of each repeated sale 1..n by id.
-
-    A sale recorded a great many times is numbered in id ranges, so no single
-    task sorts the whole group of copies.
     """
     return number_rows(df, keys or DUPLICATE_KEYS, id_col, "row_num")
 
@@ -212,7 +206,7 @@ def owner_parcel_groups(df: DataFrame) -> DataFrame:
     labels = connected_components(df.select("parcel_id", "owner_address"),
                                   "parcel_id", "owner_address")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, on="component")
+    return (join_to_written(labels, sizes, ["component"])
             .select("parcel_id", F.col("component").alias("group_id"), "group_size"))
 
 

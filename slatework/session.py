@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder below the checkpoint root that a job keeps for one source.
+
+    It is the same in every run, so the job goes on where it stopped and its
+    table can be found.
+    """
+    root = checkpoint_root(spark).rstrip("/")
+    return f"{root}/{purpose}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 

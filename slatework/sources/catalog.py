@@ -89,10 +89,10 @@ def parquet_source(path: str) -> str:
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Create or replace a temporary view defined by SQL text.
+    """Create or replace a view in the catalog, which other sessions can read.
 
     The text is analysed again on every read, so the view follows the
     current contents of the tables it names.
     """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} AS {sql}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {sql}")
     return spark.table(name)

@@ -27,7 +27,7 @@ from slatework.operators.relational import bounded_broadcast, estimated_bytes
 from slatework.plans import property as property_plan
 from slatework.plans.epidemic import latest_report_per_day
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
-from slatework.session import ensure_checkpoint_dir, run_folder
+from slatework.session import ensure_checkpoint_dir, job_folder
 from slatework.sources.tables import (CASE_REPORT_SCHEMA, DINER_ORDER_SCHEMA,
                                       PROPERTY_SALE_SCHEMA, Tables)
 
@@ -36,12 +36,14 @@ BATCH_COLUMN = "batch_id"
 
 def file_stream(spark: SparkSession, source_dir: str, glob: str,
                 schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``source_dir`` restricted to ``glob``."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", glob))
+    """A Parquet file stream over what ``glob`` matches in ``source_dir``.
+
+    A match may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 def _run_until_done(writer) -> None:
@@ -129,26 +131,19 @@ def points_totals(spark: SparkSession, source_dir: str, glob: str,
 def daily_revenue(spark: SparkSession, source_dir: str, glob: str,
                   order_schema: T.StructType, menu: DataFrame,
                   changelog_dir: str, checkpoint_dir: str,
-                  allowed_lateness_days: int = 45,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Items and revenue per order date, revised as late uploads arrive.
 
-    The event time is the order date.  The watermark trails the newest order
-    date by the allowed lateness plus one day (dates have no time of day),
-    so a day's state is kept for as long as uploads for it may still come
-    and is then released.  Returns (order_date, items, revenue).
+    The state is one row per order date, which is little enough to keep for
+    good, so an upload counts however late it is.  Returns (order_date, items, revenue).
     """
     orders = file_stream(spark, source_dir, glob, order_schema, max_files_per_trigger)
-    event_time = F.col("order_date").cast("timestamp")
-    priced = (orders.withColumn("_event_time", event_time)
-              .withWatermark("_event_time", f"{allowed_lateness_days + 1} days")
-              .join(bounded_broadcast(menu.select("product_id", "price"),
-                                      MENU_BROADCAST_MAX_ROWS),
-                    on="product_id", how="inner"))
-    daily = priced.groupBy("_event_time").agg(
+    priced = orders.join(bounded_broadcast(menu.select("product_id", "price"),
+                                           MENU_BROADCAST_MAX_ROWS),
+                         on="product_id", how="inner")
+    daily = priced.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum(F.col("price").cast("long")).alias("revenue"))
-    daily = daily.select(F.to_date("_event_time").alias("order_date"), "items", "revenue")
     _run_until_done(daily.writeStream.outputMode("update")
                     .option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(_changelog_writer(changelog_dir)))
@@ -183,12 +178,10 @@ def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current table of one report per location and day.
 
-    The table is partitioned by report month: it holds one row per location
-    and day, so a month partition is bounded by locations x 31, while late
-    and revised reports (weeks, not years, after their date) touch only a
-    few recent months.  Each micro-batch reads just the months it touches
-    (partition pruning through a semi-join on the partition column),
-    recomputes the winners over the stored and new rows, checkpoints them
+    The table is partitioned by report month, and late and revised reports
+    (weeks, not years, after their date) touch only a few recent months.  Each
+    micro-batch lists those months, reads no others (the list is a filter on
+    the partition column), recomputes the winners over the stored and new rows, checkpoints them
     and writes them back over those month partitions.  A batch carrying
     older reports never displaces newer ones, and replaying a batch after a
     restart gives the same table.
@@ -200,14 +193,14 @@ def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         incoming = latest_report_per_day(batch)
         if _table_exists(spark, table_dir):
-            months = incoming.select(F.trunc("date", "month").alias(REPORT_MONTH)).distinct()
+            months = [row[0] for row in
+                      batch.select(F.trunc("date", "month")).distinct().collect()]
             stored = (spark.read.schema(stored_schema).parquet(table_dir)
-                      .join(F.broadcast(months), on=REPORT_MONTH, how="left_semi")
-                      .select(*columns))
+                      .where(F.col(REPORT_MONTH).isin(months)).select(*columns))
             incoming = latest_report_per_day(stored.unionByName(incoming))
         merged = (incoming.select(*columns)
                   .withColumn(REPORT_MONTH, F.trunc("date", "month"))
-                  .checkpoint().repartition(REPORT_MONTH))
+                  .checkpoint().hint("rebalance", REPORT_MONTH))
         _overwrite_partitions(merged, table_dir, REPORT_MONTH)
 
     stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
@@ -217,13 +210,6 @@ def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
 
 
 PARCEL_BUCKET = "parcel_bucket"
-BUCKET_WRITERS = 8
-
-
-def _spread(col: str):
-    """A stable sub-key that spreads one bucket's rows over a few writers, so
-    a bucket holding a busy parcel is not written by a single task."""
-    return F.pmod(F.xxhash64(col), F.lit(BUCKET_WRITERS))
 
 
 def parcel_bucket(buckets: int):
@@ -242,23 +228,21 @@ def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
     table is kept in parcel buckets.  Each batch is appended to a raw store
     (partitioned by batch and bucket, so a replay overwrites itself), then
     the buckets it touches are cleaned again from all their raw rows and
-    written over the cleaned table's matching bucket partitions.  Each bucket
-    is written by a few tasks; ``buckets`` should grow with the table (about
-    one bucket per few hundred megabytes of sales).
+    written over the cleaned table's matching bucket partitions.  ``buckets``
+    must stay the same for the life of the tables.
     """
     ensure_checkpoint_dir(spark)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         raw_batch = (batch.withColumn(PARCEL_BUCKET, parcel_bucket(buckets))
                      .withColumn(BATCH_COLUMN, F.lit(batch_id)))
-        (raw_batch.repartition(PARCEL_BUCKET, _spread("unique_id"))
+        (raw_batch.hint("rebalance", PARCEL_BUCKET)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN, PARCEL_BUCKET).parquet(raw_dir))
-        touched = raw_batch.select(PARCEL_BUCKET).distinct()
-        raw = (spark.read.parquet(raw_dir)
-               .join(F.broadcast(touched), on=PARCEL_BUCKET, how="left_semi"))
+        touched = [row[0] for row in raw_batch.select(PARCEL_BUCKET).distinct().collect()]
+        raw = spark.read.parquet(raw_dir).where(F.col(PARCEL_BUCKET).isin(touched))
         cleaned = (property_plan.clean(raw.select(*schema.fieldNames(), PARCEL_BUCKET))
-                   .checkpoint().repartition(PARCEL_BUCKET, _spread("unique_id")))
+                   .checkpoint().hint("rebalance", PARCEL_BUCKET))
         _overwrite_partitions(cleaned, cleaned_dir, PARCEL_BUCKET)
 
     stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
@@ -268,40 +252,56 @@ def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
 
 
 # ------------------------------------------- jobs over a table folder
+#
+# Each job keeps its tables and progress in one folder per source, so running
+# it again takes up only what has arrived since.
 
 def run_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the till uploads into an orders table partitioned by order date."""
-    base = run_folder(spark, "diner-orders-ingest")
-    return ingest(spark, data_dir, "diner_orders.parquet", DINER_ORDER_SCHEMA,
+    base = job_folder(spark, "diner-orders-ingest", data_dir)
+    return ingest(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
                   f"{base}/table", f"{base}/checkpoint", ["order_date"])
 
 
 def run_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_folder(spark, "loyalty-points-stream")
-    return points_totals(spark, data_dir, "diner_orders.parquet", DINER_ORDER_SCHEMA,
+    """Keep every customer's loyalty points current."""
+    base = job_folder(spark, "loyalty-points-stream", data_dir)
+    return points_totals(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
                          Tables(spark, data_dir).menu(), f"{base}/changelog",
                          f"{base}/checkpoint")
 
 
 def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_folder(spark, "daily-revenue-stream")
-    return daily_revenue(spark, data_dir, "diner_orders.parquet", DINER_ORDER_SCHEMA,
+    """Keep items and revenue by order date current."""
+    base = job_folder(spark, "daily-revenue-stream", data_dir)
+    return daily_revenue(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
                          Tables(spark, data_dir).menu(), f"{base}/changelog",
                          f"{base}/checkpoint")
 
 
 def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_folder(spark, "case-reports-upsert")
-    return upsert_reports(spark, data_dir, "case_reports.parquet", CASE_REPORT_SCHEMA,
+    """Keep the latest report by location and day current."""
+    base = job_folder(spark, "case-reports-upsert", data_dir)
+    return upsert_reports(spark, data_dir, "case_reports.parquet*", CASE_REPORT_SCHEMA,
                           f"{base}/table", f"{base}/checkpoint")
 
 
+def _bucket_count(spark: SparkSession, path: str, sales: DataFrame) -> int:
+    """The number of parcel buckets, chosen when the table is created and kept.
+
+    About one bucket per 128 MB of sales at that time, at least four.
+    """
+    if not _table_exists(spark, path):
+        count = max(4, -(-estimated_bytes(sales) // (128 << 20)))
+        spark.range(count, count + 1).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()[0]
+
+
 def run_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = run_folder(spark, "property-incremental-clean")
-    # About one parcel bucket per 128 MB of stored sales, at least four.
-    size = estimated_bytes(Tables(spark, data_dir).property_sales())
-    buckets = max(4, -(-size // (128 << 20)))
-    return incremental_clean(spark, data_dir, "property_sales.parquet",
+    """Keep the cleaned property table current."""
+    base = job_folder(spark, "property-incremental-clean", data_dir)
+    buckets = _bucket_count(spark, f"{base}/buckets", Tables(spark, data_dir).property_sales())
+    return incremental_clean(spark, data_dir, "property_sales.parquet*",
                              PROPERTY_SALE_SCHEMA, f"{base}/raw", f"{base}/cleaned",
                              f"{base}/checkpoint", buckets=buckets)
 

@@ -30,3 +30,9 @@ def test_stored_result_is_replaced(spark):
     assert first.count() == 4
     second = catalog.store_table(spark.range(9), "catalog_test_result")
     assert second.count() == 9
+
+
+def test_published_view_is_read_from_another_session(spark, data_root):
+    from slatework.plans import epidemic
+    rows = epidemic.publish_vaccination_view(spark, f"{data_root}/sf0.001").count()
+    assert spark.newSession().table(epidemic.VACCINATION_VIEW).count() == rows > 0

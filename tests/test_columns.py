@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from slatework.functions import columns as C
 
 
-def test_string_helpers(spark):
-    df = spark.createDataFrame([("ab  ", "x"), (None, None), ("a,b", "y")], "s string, t string")
-    got = df.select(C.string_length_trimmed("s").alias("n"), C.string_position("s", ",").alias("p"),
-                    C.null_fallback("s", "t").alias("f")).collect()
-    assert [(r.n, r.p, r.f) for r in got] == [(2, 0, "ab  "), (None, None, None), (3, 2, "a,b")]
+def test_counts_held_as_text(spark):
+    texts = [" 12 ", "-3", "", "  ", "12\n", "1.5", "n/a", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(C.parse_count("s").alias("n"), C.is_readable_count("s").alias("ok")).collect()
+    assert [r.n for r in got] == [12, -3, 0, 0, None, None, None, None]
+    assert [r.ok for r in got] == [True] * 4 + [False] * 3 + [True]
 
 
 def test_dates(spark):

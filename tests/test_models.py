@@ -69,7 +69,25 @@ def test_propensity_scores_only_non_members(spark, sf001):
     row = scores.agg(F.min("propensity"), F.max("propensity"),
                      F.first("holdout_auc")).collect()[0]
     assert 0.0 <= row[0] <= row[1] <= 1.0
-    assert row[2] > 0.5
+
+
+@pytest.mark.parametrize("planted", [False, True])
+def test_propensity_finds_a_signal_only_where_there_is_one(spark, planted):
+    # Made up: 2,000 customers over a year.  With the signal, those who joined in
+    # the last months are the ones who came often; without it, any.
+    rng = np.random.default_rng(5)
+    end, orders, members = dt.date(2021, 12, 31), [], []
+    for i in range(2000):
+        visits = int(rng.integers(2, 30))
+        orders += [(f"c{i}", end - dt.timedelta(days=int(d)), 1) for d in rng.integers(0, 300, visits)]
+        if (visits > 18 and rng.random() < 0.8) if planted else rng.random() < 0.3:
+            members.append((f"c{i}", end - dt.timedelta(days=int(rng.integers(0, 80)))))
+    scores = propensity.member_propensity(
+        spark.createDataFrame(orders, "customer_id string, order_date date, product_id int"),
+        spark.createDataFrame([(1, "tea", 3)], "product_id int, product_name string, price int"),
+        spark.createDataFrame(members, "customer_id string, join_date date"))
+    auc = scores.first().holdout_auc
+    assert auc > 0.8 if planted else 0.4 < auc < 0.6
 
 
 def test_price_model_is_not_worse_than_mean(spark, sf001):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatework.operators import relational as R
+from slatework.operators.graph import connected_components
 from tests.oracle import rows_of
 
 
@@ -26,13 +27,22 @@ def _orders(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join(spark, no_auto_broadcast, how):
+def test_join_to_written_equals_plain_join(spark, no_auto_broadcast, how):
     orders = _orders(spark)
     members = spark.createDataFrame([("h", dt.date(2021, 1, 2)), ("b", None)],
                                     "customer_id string, join_date date")
-    salted = R.salted_join(orders, members, ["customer_id"], how, buckets=4)
+    joined = R.join_to_written(orders, members, ["customer_id"], how)
     plain = orders.join(members, ["customer_id"], how)
-    assert sorted(rows_of(salted), key=repr) == sorted(rows_of(plain), key=repr)
+    assert sorted(rows_of(joined), key=repr) == sorted(rows_of(plain), key=repr)
+
+
+def test_long_chains_and_busy_values_are_fully_grouped(spark):
+    # Nodes 0 to 299 are linked one to the next; 1000 to 1199 share one value.
+    chain = [(i, f"link {i + j}") for i in range(300) for j in (0, 1)]
+    busy = [(i, "shared") for i in range(1000, 1200)]
+    members = spark.createDataFrame([*chain, *busy, (5000, None)], "node long, via string")
+    got = dict(map(tuple, connected_components(members, "node", "via").collect()))
+    assert got == {**{i: 0 for i in range(300)}, **{i: 1000 for i in range(1000, 1200)}, 5000: 5000}
 
 
 def test_bounded_broadcast_falls_back_beyond_the_bound(spark, no_auto_broadcast):

@@ -56,26 +56,3 @@ def test_filters_reach_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(location), EqualTo(location,Kestoria)]" in plan
     plan = _plan(loyalty.run_promo_points(spark, f"{data_root}/sf0.01"))
     assert "LessThanOrEqual(order_date,2021-01-31)" in plan
-
-
-def test_hot_account_is_spread_over_tasks(spark, data_root):
-    from pyspark.sql import functions as F
-    from slatework.operators.relational import salted_join
-    orders = loyalty.Tables(spark, f"{data_root}/sf0.01").orders()
-    members = loyalty.join_dates(loyalty.Tables(spark, f"{data_root}/sf0.01").memberships())
-    hot = (orders.groupBy("customer_id").count().orderBy(F.col("count").desc())
-           .first().customer_id)
-    # Force a shuffle join with all shuffle partitions kept, as on large data.
-    saved = {k: spark.conf.get(k) for k in (
-        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = salted_join(orders, members, ["customer_id"], "left", buckets=8)
-        tasks = (joined.where(F.col("customer_id") == hot)
-                 .select(F.spark_partition_id().alias("task")).distinct().count())
-        assert tasks > 1
-        assert joined.count() == orders.count()
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)

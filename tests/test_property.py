@@ -158,7 +158,7 @@ def test_numbering_splits_large_groups_exactly(spark):
             + [(i, f"q{i}", None) for i in range(100, 120)])
     df = spark.createDataFrame(rows, "unique_id long, parcel_id string, property_address string")
     got = {r.unique_id: r.row_num for r in number_rows(
-        df, ["parcel_id", "property_address"], "unique_id", hot_rows=10, pieces=8).collect()}
+        df, ["parcel_id", "property_address"], "unique_id", width=64).collect()}
     assert all(got[1000 + i] == i + 1 for i in range(500))
     assert (got[3], got[5], got[7]) == (1, 2, 3)
     assert all(got[i] == 1 for i in range(100, 120))
@@ -168,6 +168,5 @@ def test_numbering_in_ranges_matches_reference_on_real_copies(spark, data_root):
     from slatework.operators.relational import number_rows
     data_dir = f"{data_root}/odd"
     sales = P.Tables(spark, data_dir).property_sales()
-    # Every group of two or more copies takes the range-splitting path.
-    numbered = number_rows(sales, P.DUPLICATE_KEYS, "unique_id", hot_rows=1, pieces=4)
+    numbered = number_rows(sales, P.DUPLICATE_KEYS, "unique_id", width=7)
     assert_same(numbered, duck(data_dir), P.FLAG_DUPLICATES_SQL)

@@ -138,6 +138,20 @@ def test_jobs_over_table_folder(spark, data_root, run, sql):
     assert_same(run(spark, data_dir), duck(data_dir), sql)
 
 
+def test_job_reads_a_table_of_part_files_and_goes_on_with_new_ones(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/odd"
+    table = os.path.join(scratch_dir, "diner_orders.parquet")
+    os.makedirs(table)
+    os.symlink(f"{data_dir}/menu_items.parquet", f"{scratch_dir}/menu_items.parquet")
+    files = _land(f"{data_dir}/diner_orders.parquet", table, "recorded_at", 3, "part")
+    _arrive(files[:2])
+    first = S.run_orders_ingest(spark, scratch_dir).count()
+    assert first == sum(chunk.num_rows for _, chunk in files[:2])
+    _arrive(files[2:])
+    assert_same(S.run_orders_ingest(spark, scratch_dir), duck(data_dir), "SELECT * FROM diner_orders")
+    assert_same(S.run_points_stream(spark, scratch_dir), duck(data_dir), L.POINTS_SQL)
+
+
 def test_points_stream_before_any_arrival_is_empty(spark, data_root, scratch_dir, landing):
     menu = Tables(spark, f"{data_root}/odd").menu()
     result = S.points_totals(spark, landing, "orders-*.parquet", DINER_ORDER_SCHEMA, menu,
@@ -146,13 +160,13 @@ def test_points_stream_before_any_arrival_is_empty(spark, data_root, scratch_dir
     assert result.columns == ["customer_id", "total_points"]
 
 
-def test_daily_revenue_keeps_rows_forty_five_days_late(spark, data_root, scratch_dir, landing):
+def test_daily_revenue_keeps_rows_however_late(spark, data_root, scratch_dir, landing):
     import datetime as dt
     import pyarrow as pa
     schema = pa.schema([("customer_id", pa.string()), ("order_date", pa.date32()),
                         ("product_id", pa.int32()), ("recorded_at", pa.timestamp("us", tz="UTC"))])
     day = dt.date(2021, 3, 1)
-    later = day + dt.timedelta(days=45)
+    later = day + dt.timedelta(days=400)
 
     def upload(rows, path):
         # Made-up till uploads: (customer, order day, product, upload time).
@@ -166,7 +180,7 @@ def test_daily_revenue_keeps_rows_forty_five_days_late(spark, data_root, scratch
             f"{scratch_dir}/log", f"{scratch_dir}/ck")
     upload([("c", day, 1, day), ("c", later, 1, later)], f"{landing}/orders-0.parquet")
     S.daily_revenue(spark, *args)
-    # The same day again, uploaded 45 days late, after the newer day was seen.
+    # The same day again, uploaded 400 days late, after the newer day was seen.
     upload([("d", day, 1, later)], f"{landing}/orders-1.parquet")
     got = {r.order_date: (r.items, r.revenue) for r in S.daily_revenue(spark, *args).collect()}
     assert got == {day: (2, 20), later: (1, 10)}
