@@ -66,8 +66,9 @@ class Forest:
 def grow(x: np.ndarray, y: np.ndarray) -> Forest:
     """Fit a forest to rows of statistics and their 0/1 labels."""
     n_features, inner = x.shape[1], 2 ** DEPTH - 1
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x.T]
-    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], 1)  # x <= cut: bin <= its number
+    levels = [np.unique(np.quantile(column, np.linspace(0, 1, BINS))) for column in x.T]
+    cuts = [(level[1:] + level[:-1]) / 2 for level in levels]  # midway between neighbouring levels
+    bins = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T)], 1)
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     bias = float(np.log(share / (1 - share)))
     features = np.zeros((TREES, inner), np.int64)
@@ -98,7 +99,7 @@ def grow(x: np.ndarray, y: np.ndarray) -> Forest:
 
 def fit(labelled: DataFrame, label: str = "quality") -> Forest:
     """Grow a forest on (text, label) rows, of which there must be a bounded number."""
-    ddl = f"label int, x array<double>"
+    ddl = "label int, x array<double>"
     write = batch_writer(ddl)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
