@@ -248,6 +248,24 @@ SELECT prime_genre, COUNT(*) AS app_count FROM apps
 GROUP BY prime_genre ORDER BY app_count DESC, prime_genre NULLS FIRST
 """
 
+CATALOG_MASTER_SQL = """
+WITH best AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY rating_count_tot DESC NULLS LAST,
+    user_rating DESC NULLS LAST, price DESC NULLS LAST, lang_num DESC NULLS LAST,
+    prime_genre DESC NULLS LAST, track_name DESC NULLS LAST) AS k, COUNT(*) OVER (PARTITION BY id) AS listings
+  FROM apps),
+texts AS (
+  SELECT id, app_desc FROM app_descriptions_1 UNION ALL SELECT id, app_desc FROM app_descriptions_2
+  UNION ALL SELECT id, app_desc FROM app_descriptions_3 UNION ALL SELECT id, app_desc FROM app_descriptions_4),
+longest AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY app_desc IS NULL, length(app_desc) DESC, app_desc) AS k,
+         COUNT(*) OVER (PARTITION BY id) AS descriptions
+  FROM texts)
+SELECT b.id, track_name, price, user_rating, rating_count_tot, prime_genre, lang_num, app_desc, listings,
+       COALESCE(descriptions, 0) AS descriptions
+FROM best b LEFT JOIN longest d ON b.id = d.id AND d.k = 1 WHERE b.k = 1
+"""
+
 RATING_SUMMARY_SQL = """
 SELECT MIN(user_rating) AS min_rating, MAX(user_rating) AS max_rating,
        AVG(user_rating) AS avg_rating FROM apps
@@ -365,6 +383,33 @@ def run_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_profile(Tables(spark, data_dir).apps())
 
 
+MASTER_TABLE = "app_catalog_master"
+UNLISTED_TABLE = "app_descriptions_unlisted"
+LISTING_ORDER = ["rating_count_tot", "user_rating", "price", "lang_num", "prime_genre", "track_name"]
+
+
+def catalog_master(apps: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """One row per app: its most rated listing and its longest description."""
+    listed = apps.groupBy("id").agg(F.max(F.struct(*LISTING_ORDER)).alias("best"),
+                                    F.count(F.lit(1)).alias("listings"))
+    text = F.when(F.col("app_desc").isNotNull(),
+                  F.struct((-F.length("app_desc")).alias("shortness"), "app_desc"))
+    described = descriptions.groupBy("id").agg(F.min(text).alias("longest"),
+                                               F.count(F.lit(1)).alias("descriptions"))
+    return listed.join(described, "id", "left").select(
+        "id", "best.track_name", "best.price", "best.user_rating", "best.rating_count_tot",
+        "best.prime_genre", "best.lang_num", "longest.app_desc", "listings",
+        F.coalesce("descriptions", F.lit(0)).alias("descriptions"))
+
+
+def run_catalog_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the master table, and apart from it the descriptions of unlisted apps."""
+    t = Tables(spark, data_dir)
+    unlisted = t.descriptions().join(t.apps().select("id").distinct(), "id", "left_anti")
+    catalog.store_table(unlisted.select(*t.descriptions().columns), UNLISTED_TABLE)
+    return catalog.store_table(catalog_master(t.apps(), t.descriptions()), MASTER_TABLE)
+
+
 def run_build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_catalog(spark, data_dir)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from slatework.functions.columns import is_readable_count, parse_count, percent, week_start
+from slatework.functions.columns import is_readable_count, parse_count, percent, utc_date, week_start
 from slatework.operators.relational import running_total, split_quarantine, top_k
 from slatework.sources import catalog
 from slatework.sources.tables import Tables, table_path
@@ -217,6 +217,19 @@ def distinct_locations_approx(reports: DataFrame, rsd: float = 0.02) -> DataFram
             .agg(F.approx_count_distinct("location", rsd).alias("approx_locations")))
 
 
+def reporting_delay(reports: DataFrame) -> DataFrame:
+    """Reports and revisions by location and days from their date to their receipt.
+
+    A revision is a row received after the first one of its location and date.
+    """
+    received = reports.groupBy("location", "date", "reported_at").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min("reported_at").over(W.partitionBy("location", "date"))
+    delay = F.datediff(utc_date("reported_at"), F.col("date")).cast("int")
+    return (received.withColumn("later", F.when(F.col("reported_at") > first, F.col("n")).otherwise(0))
+            .groupBy("location", delay.alias("delay_days"))
+            .agg(F.sum("n").alias("reports"), F.sum("later").alias("revisions")))
+
+
 def report_fault(reports: DataFrame):
     """Reason a report is unreadable ('total_deaths', 'new_deaths' or 'both')."""
     def bad(c):
@@ -289,6 +302,16 @@ def _count_sql(c: str) -> str:
             f"THEN TRY_CAST(trim({c}) AS BIGINT) END")
 
 
+REPORTING_DELAY_SQL = """
+WITH r AS (
+  SELECT location, date_diff('day', date, CAST(reported_at AS DATE)) AS delay,
+         reported_at > MIN(reported_at) OVER (PARTITION BY location, date) AS later
+  FROM case_reports)
+SELECT location, CAST(delay AS INTEGER) AS delay_days, COUNT(*) AS reports,
+       CAST(SUM(CASE WHEN later THEN 1 ELSE 0 END) AS BIGINT) AS revisions
+FROM r GROUP BY location, delay
+"""
+
 ALL_REPORTS_SQL = "SELECT * FROM case_reports ORDER BY location, date"
 
 COUNTRY_REPORTS_SQL = """
@@ -532,5 +555,9 @@ def run_distinct_locations_approx(spark: SparkSession, data_dir: str) -> DataFra
     return distinct_locations_approx(Tables(spark, data_dir).case_reports())
 
 
+def run_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting_delay(Tables(spark, data_dir).case_reports())
+
+
 def run_validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_reports(Tables(spark, data_dir).case_reports())

@@ -213,6 +213,21 @@ def monthly_revenue(orders: DataFrame, menu: DataFrame) -> DataFrame:
                  F.sum(F.col("price").cast("long")).alias("revenue")))
 
 
+def basket_pairs(orders: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of items bought by one customer on one day, with the baskets that have both.
+
+    A basket has each item once, so it has no more items than the menu, and its
+    pairs are made from that short list.
+    """
+    items = (matched_orders(orders, menu).where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id", "order_date")
+             .agg(F.array_sort(F.collect_set("product_name")).alias("items")))
+    return (items.select("items", F.posexplode("items").alias("at", "item_a"))
+            .select("item_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("item_b"))
+            .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("baskets"))
+            .orderBy(F.desc("baskets"), "item_a", "item_b"))
+
+
 def late_uploads(orders: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per order day: rows, rows uploaded more than a day late, worst delay."""
     delay = F.datediff(utc_date("recorded_at"), F.col("order_date"))
@@ -462,6 +477,16 @@ FROM diner_orders o JOIN menu_items m ON o.product_id = m.product_id
 GROUP BY 1, 2
 """
 
+BASKET_PAIRS_SQL = """
+WITH basket AS (
+  SELECT DISTINCT customer_id, order_date, product_name
+  FROM diner_orders JOIN menu_items USING (product_id) WHERE customer_id IS NOT NULL)
+SELECT a.product_name AS item_a, b.product_name AS item_b, COUNT(*) AS baskets
+FROM basket a JOIN basket b ON a.customer_id = b.customer_id AND a.order_date = b.order_date
+ AND a.product_name < b.product_name
+GROUP BY ALL ORDER BY baskets DESC, item_a, item_b
+"""
+
 LATE_UPLOADS_SQL = """
 WITH d AS (
   SELECT order_date,
@@ -583,6 +608,11 @@ def run_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_revenue(t.orders(), t.menu())
 
 
+def run_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return basket_pairs(t.orders(), t.menu())
+
+
 def run_late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_uploads(_t(spark, data_dir).orders())
 

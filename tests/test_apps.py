@@ -15,6 +15,7 @@ CASES = [
     (A.run_best_per_genre, A.BEST_PER_GENRE_SQL),
     (A.run_genre_profile, A.GENRE_PROFILE_SQL),
     (A.run_price_band_ratings, A.PRICE_BAND_RATINGS_SQL),
+    (A.run_catalog_master, A.CATALOG_MASTER_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ from slatework.plans import epidemic as E
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (E.run_reporting_delay, E.REPORTING_DELAY_SQL),
     (E.run_all_reports, E.ALL_REPORTS_SQL),
     (E.run_country_reports, E.COUNTRY_REPORTS_SQL),
     (E.run_core_series, E.CORE_SERIES_SQL),

@@ -21,6 +21,7 @@ CASES = [
     (L.run_customer_summary, L.CUSTOMER_SUMMARY_SQL),
     (L.run_monthly_revenue, L.MONTHLY_REVENUE_SQL),
     (L.run_late_uploads, L.LATE_UPLOADS_SQL),
+    (L.run_basket_pairs, L.BASKET_PAIRS_SQL),
     (L.run_member_retention, L.MEMBER_RETENTION_SQL),
 ]
 
@@ -71,6 +72,8 @@ def test_sample_answers(sample):
         ("Ines", "gyoza"), ("Ines", "udon"), ("Olaf", "sushi"), ("Petra", "sushi")]
     # Gyoza and sushi were both bought five times; the name decides.
     assert [tuple(r) for r in L.best_seller(orders, menu).collect()] == [("gyoza", 5)]
+    assert [tuple(r) for r in L.basket_pairs(orders, menu).collect()] == [
+        ("gyoza", "udon", 1), ("sushi", "udon", 1)]
     assert _dict(L.favorite_item(orders, menu)) == {
         "Ines": ("gyoza", 3), "Olaf": ("sushi", 2), "Petra": ("sushi", 2)}
     assert _dict(L.first_after_joining(orders, menu, members)) == {
