@@ -20,8 +20,9 @@ from slatework.session import ensure_checkpoint_dir
 
 BLOCK_CHARS = 65_536
 FRAME = 1_000
-# Parts that each source is dealt into, so that no task orders a whole source.
-PARTS = 256
+# Parts that each source is dealt into, so that no task orders a whole source: a
+# source of 30 TB has about 120 MB in each.  Their sizes are small rows.
+PARTS = 1 << 18
 
 
 def frame_schedule(shares: DataFrame, frame: int = FRAME) -> DataFrame:
