@@ -230,6 +230,59 @@ def reporting_delay(reports: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("reports"), F.sum("later").alias("revisions")))
 
 
+def without_trailing_spaces(reports: DataFrame) -> DataFrame:
+    """Reports with one spelling per location."""
+    return reports.withColumn("location", F.rtrim("location"))
+
+
+def latest_doses_per_day(vaccinations: DataFrame) -> DataFrame:
+    """(location, date, reported_at, new_vaccinations) of the latest report per
+    location and date; among equal times the one with the most doses."""
+    latest = F.max(F.struct("reported_at", parse_count("new_vaccinations").alias("new_vaccinations")))
+    return (vaccinations.groupBy("location", "date").agg(latest.alias("latest"))
+            .select("location", "date", "latest.*"))
+
+
+def country_days(reports: DataFrame, doses: DataFrame) -> DataFrame:
+    """One row per country and day with cases, deaths, doses and percentages.
+
+    ``reports`` and ``doses`` hold one row per location and date, so the window
+    of a location has one row per day.
+    """
+    to_date = W.partitionBy("location").orderBy("date")
+    return (countries(reports).join(doses.select("location", "date", "new_vaccinations"),
+                                    ["location", "date"], "left")
+            .withColumns({"total_deaths": parse_count("total_deaths"), "new_deaths": parse_count("new_deaths"),
+                          "rolling_people_vaccinated": F.sum("new_vaccinations").over(to_date)})
+            .select("continent", "location", "date", "population", "total_cases", "new_cases",
+                    "total_deaths", "new_deaths",
+                    percent("total_deaths", "total_cases").alias("death_percentage"),
+                    percent("total_cases", "population").alias("cases_percentage"),
+                    "new_vaccinations", "rolling_people_vaccinated",
+                    percent("rolling_people_vaccinated", "population").alias("rolling_percentage")))
+
+
+def fatality_by_coverage(reports: DataFrame, vaccinations: DataFrame, width: int = 10) -> DataFrame:
+    """Death percentage of country-days by the share of people vaccinated by then.
+
+    Bands are ``width`` percent wide; the band is NULL where the population is
+    not known.  Coverage never falls: it is the highest count reported so far.
+    """
+    days = (countries(latest_report_per_day(without_trailing_spaces(reports)))
+            .select("location", "date", F.struct("population", "new_cases", parse_count("new_deaths")
+                                                 .alias("new_deaths")).alias("day")))
+    people = (without_trailing_spaces(vaccinations).groupBy("location", "date")
+              .agg(F.max("people_vaccinated").alias("people")))
+    so_far = F.max("people").over(W.partitionBy("location").orderBy("date"))
+    coverage = percent(F.coalesce("people", F.lit(0.0)), "day.population")
+    band = F.when(F.col("day.population") > 0, F.floor(coverage / width) * width).cast("int")
+    return (days.join(people, ["location", "date"], "full").withColumn("people", so_far)
+            .where("day is not null").groupBy(band.alias("coverage_band"))
+            .agg(F.count(F.lit(1)).alias("country_days"), F.sum("day.new_cases").alias("new_cases"),
+                 F.sum("day.new_deaths").alias("new_deaths"))
+            .withColumn("death_percentage", percent("new_deaths", "new_cases")))
+
+
 def report_fault(reports: DataFrame):
     """Reason a report is unreadable ('total_deaths', 'new_deaths' or 'both')."""
     def bad(c):
@@ -302,6 +355,50 @@ def _count_sql(c: str) -> str:
             f"THEN TRY_CAST(trim({c}) AS BIGINT) END")
 
 
+_COUNTRY_DAYS_CTE = f"""
+r AS (
+  SELECT * REPLACE (rtrim(location) AS location) FROM case_reports
+  QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY rtrim(location), date
+    ORDER BY reported_at DESC NULLS LAST, total_cases DESC NULLS LAST, new_cases DESC NULLS LAST,
+             total_deaths DESC NULLS LAST, iso_code DESC NULLS LAST, continent DESC NULLS LAST,
+             population DESC NULLS LAST, new_deaths DESC NULLS LAST) = 1),
+v AS (
+  SELECT rtrim(location) AS location, date, {_count_sql('new_vaccinations')} AS doses FROM vaccinations
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY rtrim(location), date
+                             ORDER BY reported_at DESC NULLS LAST, doses DESC NULLS LAST) = 1),
+country_days AS (
+  SELECT r.continent, r.location, r.date, r.population, r.total_cases, r.new_cases,
+         {_count_sql('r.total_deaths')} AS total_deaths, {_count_sql('r.new_deaths')} AS new_deaths,
+         v.doses AS new_vaccinations,
+         CAST(SUM(v.doses) OVER (PARTITION BY r.location ORDER BY r.date) AS BIGINT)
+           AS rolling_people_vaccinated
+  FROM r LEFT JOIN v ON r.location = v.location AND r.date = v.date
+  WHERE r.continent IS NOT NULL)"""
+
+COUNTRY_DAYS_SQL = f"""
+WITH {_COUNTRY_DAYS_CTE}
+SELECT continent, location, date, population, total_cases, new_cases, total_deaths, new_deaths,
+       total_deaths / NULLIF(total_cases, 0) * 100 AS death_percentage,
+       total_cases / NULLIF(population, 0) * 100 AS cases_percentage,
+       new_vaccinations, rolling_people_vaccinated,
+       rolling_people_vaccinated / NULLIF(population, 0) * 100 AS rolling_percentage
+FROM country_days
+"""
+
+FATALITY_BY_COVERAGE_SQL = f"""
+WITH {_COUNTRY_DAYS_CTE},
+covered AS (
+  SELECT c.*, COALESCE((SELECT MAX(p.people_vaccinated) FROM vaccinations p
+                        WHERE rtrim(p.location) = c.location AND p.date <= c.date), 0) AS people
+  FROM country_days c)
+SELECT CASE WHEN population > 0 THEN CAST(FLOOR(people / population * 100 / 10) * 10 AS INTEGER) END
+         AS coverage_band,
+       COUNT(*) AS country_days, SUM(new_cases) AS new_cases, CAST(SUM(new_deaths) AS BIGINT) AS new_deaths,
+       SUM(new_deaths) / NULLIF(SUM(new_cases), 0) * 100 AS death_percentage
+FROM covered GROUP BY 1
+"""
+
 REPORTING_DELAY_SQL = """
 WITH r AS (
   SELECT location, date_diff('day', date, CAST(reported_at AS DATE)) AS delay,
@@ -561,3 +658,8 @@ def run_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_reports(Tables(spark, data_dir).case_reports())
+
+
+def run_fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return fatality_by_coverage(t.case_reports(), t.vaccinations())

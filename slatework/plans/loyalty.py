@@ -262,8 +262,9 @@ def member_retention(orders: DataFrame, memberships: DataFrame,
     """Per sign-up month: members, and how many ordered in each of the next
     ``months`` calendar months after the month they joined.
 
-    Orders are first reduced to distinct (customer, month) pairs, so a busy
-    account contributes one row per month.
+    A month after the last order's is not known yet and NULL.  Orders are first
+    reduced to distinct (customer, month) pairs, so a busy account contributes
+    one row per month.
     """
     joined = join_dates(memberships).withColumn("signup_month", month_start("join_date"))
     active = (orders.where(F.col("customer_id").isNotNull())
@@ -276,12 +277,47 @@ def member_retention(orders: DataFrame, memberships: DataFrame,
         count_if(F.col("months_after") == k).cast("long").alias(f"retained_month_{k}")
         for k in range(1, months + 1)])
     members = joined.groupBy("signup_month").agg(F.count(F.lit(1)).alias("members"))
+    last_day = orders.agg(F.max("order_date")).scalar()
     return (members.join(retained, on="signup_month", how="left")
             .select("signup_month", "members",
-                    *[F.coalesce(f"retained_month_{k}", F.lit(0)).alias(f"retained_month_{k}")
+                    *[F.when(F.add_months("signup_month", k) <= last_day,
+                             F.coalesce(f"retained_month_{k}", F.lit(0))).alias(f"retained_month_{k}")
                       for k in range(1, months + 1)]))
 
 
+def joining_effect(orders: DataFrame, menu: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Members' purchases by week around their join date.
+
+    Week 0 begins on the join date.  A member counts in the weeks that lie
+    wholly between the first and the last order date of the log, also without
+    an order.  Returns (week, members, active_members, items, total_spent).
+
+    Members are counted by join date before they are spread over weeks, and
+    orders are reduced to one row per customer and day before they meet the
+    join dates.
+    """
+    joined = join_dates(memberships).where(F.col("customer_id").isNotNull())
+    first_day, last_day = (orders.agg(f("order_date")).scalar() for f in (F.min, F.max))
+    first_week = F.ceil(F.datediff(first_day, "join_date") / 7).cast("int")
+    last_week = (F.floor((F.datediff(last_day, "join_date") + 1) / 7) - 1).cast("int")
+    observed = (joined.groupBy("join_date").agg(F.count(F.lit(1)).alias("members"))
+                .select("join_date", "members", first_week.alias("first"), last_week.alias("last"))
+                .where(F.col("first") <= F.col("last")))
+    members = (observed.select("members", F.explode(F.sequence("first", "last")).alias("week"))
+               .groupBy("week").agg(F.sum("members").alias("members")))
+    days = (orders.join(menu_side(menu), "product_id", "left").groupBy("customer_id", "order_date")
+            .agg(F.count("product_name").alias("items"), F.sum("price").alias("spent")))
+    weekly = (days.join(joined, "customer_id")
+              .withColumn("week", F.floor(F.datediff("order_date", "join_date") / 7).cast("int"))
+              .where(F.col("week").between(first_week, last_week))
+              .groupBy("week", "customer_id").agg(F.sum("items").alias("items"), F.sum("spent").alias("spent"))
+              .groupBy("week").agg(F.count(F.lit(1)).alias("active_members"), F.sum("items").alias("items"),
+                                   F.sum("spent").alias("total_spent")))
+    return members.join(weekly, "week", "left").select(
+        "week", "members", F.coalesce("active_members", F.lit(0)).alias("active_members"),
+        F.coalesce("items", F.lit(0)).alias("items"), "total_spent")
+
+
 # ------------------------------------------------------- stored tables
 
 ORDERS_QUARANTINE_TABLE = "diner_orders_quarantine"
@@ -498,6 +534,24 @@ SELECT order_date, COUNT(*) AS total_rows,
 FROM d GROUP BY order_date
 """
 
+JOINING_EFFECT_SQL = """
+WITH j AS (SELECT customer_id, MIN(join_date) AS join_date FROM memberships
+           WHERE join_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY customer_id),
+span AS (SELECT MIN(order_date) AS first_day, MAX(order_date) AS last_day FROM diner_orders),
+weeks AS (SELECT j.customer_id, j.join_date, CAST(w.week AS INTEGER) AS week
+          FROM j, span, range(-2000, 2000) w(week)
+          WHERE j.join_date + CAST(7 * w.week AS INTEGER) >= first_day
+            AND j.join_date + CAST(7 * w.week + 6 AS INTEGER) <= last_day),
+bought AS (SELECT weeks.week, weeks.customer_id, o.order_date, m.product_id AS item, m.price
+           FROM weeks LEFT JOIN diner_orders o ON o.customer_id = weeks.customer_id
+             AND o.order_date BETWEEN weeks.join_date + 7 * weeks.week AND weeks.join_date + 7 * weeks.week + 6
+           LEFT JOIN menu_items m ON m.product_id = o.product_id)
+SELECT week, COUNT(DISTINCT customer_id) AS members,
+       COUNT(DISTINCT CASE WHEN order_date IS NOT NULL THEN customer_id END) AS active_members,
+       COUNT(item) AS items, CAST(SUM(price) AS BIGINT) AS total_spent
+FROM bought GROUP BY week
+"""
+
 MEMBER_RETENTION_SQL = f"""
 WITH {_JOIN_DATES_CTE},
 m AS (SELECT customer_id, CAST(date_trunc('month', join_date) AS DATE) AS signup_month FROM j),
@@ -508,8 +562,12 @@ o AS (SELECT m.signup_month,
                + month(a.order_month) - month(m.signup_month) AS months_after
       FROM a JOIN m ON a.customer_id = m.customer_id)
 SELECT m.signup_month, COUNT(*) AS members,
-       COALESCE(MAX(r.r1), 0) AS retained_month_1, COALESCE(MAX(r.r2), 0) AS retained_month_2,
-       COALESCE(MAX(r.r3), 0) AS retained_month_3
+       CASE WHEN m.signup_month + INTERVAL 1 MONTH <= (SELECT MAX(order_date) FROM diner_orders)
+            THEN COALESCE(MAX(r.r1), 0) END AS retained_month_1,
+       CASE WHEN m.signup_month + INTERVAL 2 MONTH <= (SELECT MAX(order_date) FROM diner_orders)
+            THEN COALESCE(MAX(r.r2), 0) END AS retained_month_2,
+       CASE WHEN m.signup_month + INTERVAL 3 MONTH <= (SELECT MAX(order_date) FROM diner_orders)
+            THEN COALESCE(MAX(r.r3), 0) END AS retained_month_3
 FROM m LEFT JOIN (
   SELECT signup_month, COUNT(CASE WHEN months_after = 1 THEN 1 END) AS r1,
          COUNT(CASE WHEN months_after = 2 THEN 1 END) AS r2,
@@ -634,3 +692,8 @@ def run_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return member_retention(t.orders(), t.memberships())
+
+
+def run_joining_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return joining_effect(t.orders(), t.menu(), t.memberships())

@@ -52,13 +52,15 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
     Lineage cuts, streaming checkpoints and intermediate tables live below it,
     so that every executor can reach them and they survive executor loss.
-    When the setting is absent, a folder inside the warehouse is used.
+    A local session without the setting uses a folder inside its warehouse; on a
+    cluster that folder might not be shared, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and required:
-        # The warehouse is the other shared location every cluster names.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root

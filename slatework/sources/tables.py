@@ -55,6 +55,17 @@ CASE_REPORT_SCHEMA = T.StructType([
     T.StructField("reported_at", T.TimestampType()),
 ])
 
+VACCINATION_SCHEMA = T.StructType([
+    T.StructField("iso_code", T.StringType()),
+    T.StructField("continent", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("total_vaccinations", T.StringType()),
+    T.StructField("people_vaccinated", T.DoubleType()),
+    T.StructField("new_vaccinations", T.StringType()),
+    T.StructField("reported_at", T.TimestampType()),
+])
+
 PROPERTY_SALE_SCHEMA = T.StructType([
     T.StructField("unique_id", T.LongType()),
     T.StructField("parcel_id", T.StringType()),
@@ -127,7 +138,7 @@ class Tables:
         return self._read("case_reports", CASE_REPORT_SCHEMA)
 
     def vaccinations(self) -> DataFrame:
-        return self._read("vaccinations")
+        return self._read("vaccinations", VACCINATION_SCHEMA)
 
     def orders(self) -> DataFrame:
         return self._read("diner_orders", DINER_ORDER_SCHEMA)

@@ -19,17 +19,22 @@ is done (``availableNow``), which is also how a scheduled job would run it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slatework.functions.columns import parse_count
 from slatework.operators.relational import bounded_broadcast, estimated_bytes
 from slatework.plans import property as property_plan
-from slatework.plans.epidemic import latest_report_per_day
+from slatework.plans.epidemic import (country_days, latest_doses_per_day, latest_report_per_day,
+                                      without_trailing_spaces)
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
 from slatework.session import ensure_checkpoint_dir, job_folder
+from slatework.sources import catalog
 from slatework.sources.tables import (CASE_REPORT_SCHEMA, DINER_ORDER_SCHEMA,
-                                      PROPERTY_SALE_SCHEMA, Tables)
+                                      PROPERTY_SALE_SCHEMA, VACCINATION_SCHEMA, Tables)
 
 BATCH_COLUMN = "batch_id"
 
@@ -173,42 +178,74 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 REPORT_MONTH = "report_month"
 
 
-def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
-                   schema: T.StructType, table_dir: str, checkpoint_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a current table of one report per location and day.
-
-    The table is partitioned by report month, and late and revised reports
-    (weeks, not years, after their date) touch only a few recent months.  Each
-    micro-batch lists those months, reads no others (the list is a filter on
-    the partition column), recomputes the winners over the stored and new rows, checkpoints them
-    and writes them back over those month partitions.  A batch carrying
-    older reports never displaces newer ones, and replaying a batch after a
-    restart gives the same table.
+def upsert_latest(stream: DataFrame, latest: Callable[[DataFrame], DataFrame], table_dir: str,
+                  checkpoint_dir: str) -> DataFrame:
+    """Keep a current table of one row per location and day.
+
+    ``latest`` picks these rows from any number of reports and keeps their
+    columns.  The table is partitioned by report month, and late and revised
+    reports (weeks, not years, after their date) touch only a few recent months.
+    Each micro-batch lists those months, reads no others (the list is a filter on
+    the partition column), picks the winners of the stored and new rows,
+    checkpoints them and writes them back over those month partitions.  A batch
+    carrying older reports never displaces newer ones, and replaying a batch
+    after a restart gives the same table.
     """
-    columns = schema.fieldNames()
+    spark, columns = stream.sparkSession, stream.columns
     ensure_checkpoint_dir(spark)
-    stored_schema = T.StructType(schema.fields + [T.StructField(REPORT_MONTH, T.DateType())])
+    stored_schema = T.StructType(stream.schema.fields + [T.StructField(REPORT_MONTH, T.DateType())])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_report_per_day(batch)
+        incoming = latest(batch)
         if _table_exists(spark, table_dir):
             months = [row[0] for row in
                       batch.select(F.trunc("date", "month")).distinct().collect()]
             stored = (spark.read.schema(stored_schema).parquet(table_dir)
                       .where(F.col(REPORT_MONTH).isin(months)).select(*columns))
-            incoming = latest_report_per_day(stored.unionByName(incoming))
+            incoming = latest(stored.unionByName(incoming))
         merged = (incoming.select(*columns)
                   .withColumn(REPORT_MONTH, F.trunc("date", "month"))
                   .checkpoint().hint("rebalance", REPORT_MONTH))
         _overwrite_partitions(merged, table_dir, REPORT_MONTH)
 
-    stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
     _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir)
                     .foreachBatch(merge))
     return spark.read.schema(stored_schema).parquet(table_dir).select(*columns)
 
 
+def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
+                   schema: T.StructType, table_dir: str, checkpoint_dir: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the latest case report per location and day."""
+    stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
+    return upsert_latest(stream, latest_report_per_day, table_dir, checkpoint_dir)
+
+
+DASHBOARD_TABLE = "country_days"
+DASHBOARD_VIEW = "country_days_dashboard"
+
+
+def refresh_dashboard(spark: SparkSession, source_dir: str, base_dir: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Take up new case and vaccination reports and publish the country-day table.
+
+    Only new files are read; the current reports and doses are kept below
+    ``base_dir``.  The result is stored as a table, and the view that dashboards
+    read is pointed at it once it is complete.
+    """
+    def arriving(name: str, schema: T.StructType) -> DataFrame:
+        return without_trailing_spaces(file_stream(spark, source_dir, f"{name}.parquet*", schema,
+                                                   max_files_per_trigger))
+    reports = upsert_latest(arriving("case_reports", CASE_REPORT_SCHEMA), latest_report_per_day,
+                            f"{base_dir}/reports", f"{base_dir}/reports-checkpoint")
+    vaccinations = arriving("vaccinations", VACCINATION_SCHEMA).select(
+        "location", "date", "reported_at", parse_count("new_vaccinations").alias("new_vaccinations"))
+    doses = upsert_latest(vaccinations, latest_doses_per_day,
+                          f"{base_dir}/doses", f"{base_dir}/doses-checkpoint")
+    catalog.store_table(country_days(reports, doses), DASHBOARD_TABLE)
+    return catalog.publish_view(spark, DASHBOARD_VIEW, f"SELECT * FROM {catalog.quote(DASHBOARD_TABLE)}")
+
+
 PARCEL_BUCKET = "parcel_bucket"
 
 
@@ -286,6 +323,11 @@ def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                           f"{base}/table", f"{base}/checkpoint")
 
 
+def run_refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the country-day table for dashboards current."""
+    return refresh_dashboard(spark, data_dir, job_folder(spark, "epidemic-dashboard", data_dir))
+
+
 def _bucket_count(spark: SparkSession, path: str, sales: DataFrame) -> int:
     """The number of parcel buckets, chosen when the table is created and kept.
 

@@ -29,6 +29,7 @@ CASES = [
     (E.run_unmatched_vaccinations, E.UNMATCHED_VACCINATIONS_SQL),
     (E.run_country_summary, E.COUNTRY_SUMMARY_SQL),
     (E.run_validate_reports, E.REPORT_FAULTS_SQL),
+    (E.run_fatality_by_coverage, E.FATALITY_BY_COVERAGE_SQL),
 ]
 
 

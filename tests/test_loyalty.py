@@ -23,6 +23,7 @@ CASES = [
     (L.run_late_uploads, L.LATE_UPLOADS_SQL),
     (L.run_basket_pairs, L.BASKET_PAIRS_SQL),
     (L.run_member_retention, L.MEMBER_RETENTION_SQL),
+    (L.run_joining_effect, L.JOINING_EFFECT_SQL),
 ]
 
 
@@ -167,3 +168,16 @@ def test_bonus_needs_exact_name_and_bonuses_do_not_stack(spark):
     # In the first week everything earns the bonus once; after it only exact
     # 'sushi' does; the non-member scores too; February is past the cutoff.
     assert _dict(L.promo_points(orders, menu, members)) == {"m": 200 + 200 + 100, "x": 200}
+
+
+def test_joining_effect_counts_whole_weeks_only(sample):
+    got = sorted(map(tuple, L.joining_effect(*sample).collect()), key=lambda row: row[0])
+    assert got == [(-3, 1, 0, 0, None), (-2, 1, 0, 0, None), (-1, 2, 2, 5, 49), (0, 2, 2, 2, 20),
+                   (1, 2, 1, 2, 18), (2, 2, 0, 0, None), (3, 2, 0, 0, None), (4, 1, 0, 0, None),
+                   (5, 1, 0, 0, None)]
+
+
+def test_retention_is_unknown_after_the_last_order(sample):
+    orders, _, members = sample
+    got = sorted(map(tuple, L.member_retention(orders, members).collect()))
+    assert got == [(dt.date(2020, 12, 1), 1, 0, 0, None), (dt.date(2021, 1, 1), 1, 0, None, None)]

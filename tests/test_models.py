@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slatework.models import forecast, genre, price, propensity, regression
+from slatework.models import forecast, genre, price, price_index, propensity, regression
 from slatework.sources.tables import Tables
 
 
@@ -95,3 +95,27 @@ def test_price_model_is_not_worse_than_mean(spark, sf001):
     row = scored.select("holdout_rmse", "baseline_rmse").first()
     assert row.holdout_rmse <= 1.1 * row.baseline_rmse
     assert scored.where(F.col("predicted_price").isNull()).count() == 0
+
+
+def test_price_index_equals_least_squares_over_all_sales(spark):
+    # Sales made up for the test: (parcel, month, price).  Parcel d links two late
+    # quarters only to each other; e is sold within one quarter.
+    sales = [("a", 1, 100.0), ("a", 5, 130.0), ("a", 6, 110.0), ("b", 2, 300.0), ("b", 8, 250.0),
+             ("c", 4, 80.0), ("c", 9, 95.0), ("c", 9, 95.0), ("d", 10, 50.0), ("d", 13, 60.0),
+             ("e", 1, 70.0), ("e", 3, 90.0), ("a", 7, 0.0), (None, 1, 5.0), (None, 5, 6.0)]
+    rows = [(p, dt.date(2020 + (m - 1) // 12, (m - 1) % 12 + 1, 9), price) for p, m, price in sales]
+    got = sorted(map(tuple, price_index.price_index(spark.createDataFrame(
+        rows, "parcel_id string, sale_date date, sale_price double")).collect()))
+    counted = [(p, (m - 1) // 3, price) for p, m, price in sales if p and p in "abc" and price]
+    x = np.array([[p == q for q in "abc"] + [quarter == q for q in (1, 2)] for p, quarter, _ in counted], float)
+    effects, *_ = np.linalg.lstsq(x, np.log([price for *_, price in counted]), rcond=None)
+    assert [row[:2] for row in got] == [(dt.date(2020, 1, 1), 2), (dt.date(2020, 4, 1), 3),
+                                        (dt.date(2020, 7, 1), 3), (dt.date(2020, 10, 1), 1),
+                                        (dt.date(2021, 1, 1), 1)]
+    assert [row[2] for row in got[:3]] == pytest.approx([100.0, *(100 * np.exp(effects[3:]))])
+    assert [row[2] for row in got[3:]] == [None, None]
+
+
+def test_price_index_without_repeat_sales_is_empty(spark):
+    none = spark.createDataFrame([], "parcel_id string, sale_date date, sale_price double")
+    assert price_index.price_index(none).collect() == []

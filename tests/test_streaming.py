@@ -6,6 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from slatework.plans import epidemic as E
 from slatework.plans import loyalty as L
 from slatework.plans import property as P
 from slatework.sources.tables import (CASE_REPORT_SCHEMA, DINER_ORDER_SCHEMA,
@@ -92,6 +93,21 @@ def test_upsert_keeps_latest_report_across_restart(spark, data_root, scratch_dir
     assert_same(result, duck(data_dir), S.LATEST_REPORTS_SQL)
 
 
+def test_dashboard_goes_on_with_new_reports_and_is_read_by_other_sessions(
+        spark, data_root, scratch_dir, landing):
+    data_dir = f"{data_root}/odd"
+    files = [_land(f"{data_dir}/{name}.parquet", landing, "reported_at", 4, f"{name}.parquet")
+             for name in ("case_reports", "vaccinations")]
+    for reports in files:
+        _arrive(reports[:2])
+    S.refresh_dashboard(spark, landing, f"{scratch_dir}/dashboard", max_files_per_trigger=1)
+    for reports in files:
+        _arrive(reports[2:])
+    S.refresh_dashboard(spark, landing, f"{scratch_dir}/dashboard")
+    assert_same(spark.newSession().table(f"{spark.catalog.currentDatabase()}.{S.DASHBOARD_VIEW}"),
+                duck(data_dir), E.COUNTRY_DAYS_SQL)
+
+
 def test_older_batch_never_replaces_newer_row(spark, scratch_dir, landing):
     import datetime as dt
     import pyarrow as pa
