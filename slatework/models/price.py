@@ -1,7 +1,8 @@
 """Predict a property sale's price from its parcel, use, values, size and date.
 
 Training uses the de-duplicated sales with a positive price (zero-price
-transfers are not market sales), held out by a hash of the sale id.  Missing
+transfers are not market sales), held out by a hash of the sale id.  What a
+parcel fetched before is a feature of its later sales.  Missing
 numeric details (about half the rows lack owner and building data) are
 imputed with medians and flagged, land use is one-hot encoded, and the
 better of a ridge regression and a gradient-boosted tree ensemble on a
@@ -17,6 +18,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from slatework.models.split import holdout_flag
@@ -27,11 +29,30 @@ NUMERIC = ["acreage", "land_value", "building_value", "total_value", "year_built
            "bedrooms", "full_bath", "half_bath"]
 
 
+def with_earlier_price(sales: DataFrame) -> DataFrame:
+    """Add ``earlier_price``, the mean price of the parcel's sales on earlier days.
+
+    It is NULL for a parcel's first day and without a parcel.  Sales are summed by
+    parcel and day first, so a parcel with very many sales has one row per day.
+    """
+    day = F.to_date("sale_ts")
+    priced = F.when(F.col("sale_price") > 0, F.col("sale_price"))
+    days = (sales.where(F.col("parcel_id").isNotNull()).groupBy("parcel_id", day.alias("sale_day"))
+            .agg(F.sum(priced).alias("total"), F.count(priced).alias("n")))
+    earlier = W.partitionBy("parcel_id").orderBy("sale_day").rowsBetween(W.unboundedPreceding, -1)
+    history = days.select("parcel_id", "sale_day", F.try_divide(
+        F.sum("total").over(earlier), F.sum("n").over(earlier)).alias("earlier_price"))
+    return (sales.withColumn("sale_day", day).join(history, ["parcel_id", "sale_day"], "left")
+            .select(*sales.columns, "earlier_price"))
+
+
 def price_features(sales: DataFrame) -> DataFrame:
-    base = deduplicate(sales)
+    base = with_earlier_price(deduplicate(sales))
     cols = {c: F.col(c).cast("double") for c in NUMERIC}
     flags = {f"{c}_missing": F.col(c).isNull().cast("double") for c in NUMERIC}
     return (base.withColumns(cols).withColumns(flags)
+            .withColumn("earlier_price_missing", F.col("earlier_price").isNull().cast("double"))
+            .withColumn("earlier_price", F.coalesce("earlier_price", F.lit(0.0)))
             .withColumn("sale_year", F.year("sale_ts").cast("double"))
             .withColumn("sale_month", F.month("sale_ts").cast("double"))
             .withColumn("land_use_key", F.coalesce("land_use", F.lit("(none)")))
@@ -70,7 +91,8 @@ def price_model(sales: DataFrame, max_iter: int = 20, max_depth: int = 3) -> Dat
         OneHotEncoder(inputCols=["land_use_index"], outputCols=["land_use_vec"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + [f"{c}_missing" for c in NUMERIC]
-                        + ["sale_year", "sale_month", "land_use_vec"],
+                        + ["earlier_price", "earlier_price_missing", "sale_year", "sale_month",
+                           "land_use_vec"],
                         outputCol="features")]
     rmse = RegressionEvaluator(labelCol="sale_price", predictionCol="prediction",
                                metricName="rmse")
@@ -86,6 +108,7 @@ def price_model(sales: DataFrame, max_iter: int = 20, max_depth: int = 3) -> Dat
         if best is None or error < best[2]:
             best = (name, model, error)
     name, model, _ = best
+    data.unpersist()
     scored = model.transform(prepared)
     test = scored.where(F.col("is_holdout") & market)
     holdout_rmse = rmse.evaluate(test)

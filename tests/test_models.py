@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatework.models import forecast, genre, price, price_index, propensity, regression
-from slatework.sources.tables import Tables
+from slatework.sources.tables import PROPERTY_SALE_SCHEMA, Tables
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +97,23 @@ def test_price_model_is_not_worse_than_mean(spark, sf001):
     assert scored.where(F.col("predicted_price").isNull()).count() == 0
 
 
+def test_price_model_learns_from_earlier_sales_of_a_parcel(spark):
+    # Made up: 400 parcels, each sold five times at about its own price.
+    rng = np.random.default_rng(3)
+    known = {"land_use": "HOUSE", "acreage": 0.2, "land_value": 1, "building_value": 1, "total_value": 2,
+             "year_built": 1990, "bedrooms": 3, "full_bath": 1, "half_bath": 0}
+    rows = []
+    for parcel in range(400):
+        level = float(rng.uniform(1e5, 9e5))
+        rows += [{**known, "unique_id": 5 * parcel + i, "parcel_id": f"p{parcel}", "legal_reference": str(i),
+                  "sale_ts": dt.datetime(2013 + i, 5, 1), "sale_price": level * float(rng.uniform(0.95, 1.05))}
+                 for i in range(5)]
+    sales = spark.createDataFrame([tuple(row.get(f.name) for f in PROPERTY_SALE_SCHEMA) for row in rows],
+                                  PROPERTY_SALE_SCHEMA)
+    errors = price.price_model(sales).first()
+    assert errors.holdout_rmse < 0.7 * errors.baseline_rmse
+
+
 def test_price_index_equals_least_squares_over_all_sales(spark):
     # Sales made up for the test: (parcel, month, price).  Parcel d links two late
     # quarters only to each other; e is sold within one quarter.
