@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' pieces in training sequences, in the order they are stored."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, tokenizer)
+    return packing.pack(docs, tokenizer, stretch=packing.stored_order())
 
 
 STAGES = [

@@ -229,7 +229,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents whose id names their group: one of each group of near copies."""
+    """The documents whose id names their group: one of each group of near copies.
+
+    Rows that repeat an id stay or go together, and stay if one of them names a
+    group, so no group loses all its rows.  Rows with a NULL id stay.
+    """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where(F.col("component_id") != F.col(id_col)).select(id_col)
+    dropped = (groups.groupBy(id_col).agg(F.bool_and(F.col("component_id") != F.col(id_col)).alias("copy"))
+               .where("copy").select(id_col))
     return docs.join(dropped, id_col, "left_anti").select(*docs.columns)

@@ -1,7 +1,7 @@
 """Packing tokenized documents into sequences of one length: concatenate and cut.
 
 First pass: every partition tokenizes its documents and counts ids.  A prefix
-sum over the partitions' totals, one row each, then gives every document its
+sum over the partitions' totals, a few small rows each, then gives every document its
 place in the one long row of all ids.  Second pass: that row is cut every
 ``length`` ids, and a document that crosses a cut gives a piece on each side.
 Only the last sequence can be short.
@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,13 +63,15 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -> DataFrame:
-    """(part, before, id, n_ids, ids) for every document, in the partitions' own order.
+def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
+             stretch: Column) -> DataFrame:
+    """(part, run, stretch, before, id, n_ids, ids) for every document.
 
-    ``before`` counts the partition's ids ahead of the document's.
+    A run is a row of documents in one partition with the same ``stretch``;
+    ``before`` counts the run's ids ahead of the document's.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    ddl = f"part int, before long, id {id_type}, n_ids long, ids binary"
+    ddl = f"part int, run int, stretch string, before long, id {id_type}, n_ids long, ids binary"
     write = batch_writer(ddl)
     end = np.array([END_ID], "<u4").tobytes()
 
@@ -77,33 +79,48 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str) -
         part, words = TaskContext.get().partitionId(), word_ids(tokenizer_path)
 
         def rows() -> Iterator[tuple]:
-            before = 0
+            number, current, before = -1, None, 0
             for batch in batches:
-                for doc, text in zip(batch.column(0), batch.column(1)):
+                for doc, text, stretch_of in zip(*batch.columns):
+                    if number < 0 or stretch_of.as_py() != current:
+                        number, current, before = number + 1, stretch_of.as_py(), 0
                     ids = words.encode(text.as_py() or "") + end
-                    yield part, before, doc.as_py(), len(ids) // 4, ids
+                    yield part, number, current, before, doc.as_py(), len(ids) // 4, ids
                     before += len(ids) // 4
         return in_chunks(rows(), write, 500)
-    return docs.select(id_col, text_col).mapInArrow(run, ddl)
+    return docs.select(id_col, text_col, stretch.alias("stretch")).mapInArrow(run, ddl)
+
+
+def stored_order() -> Column:
+    """The ``stretch`` for documents read straight from a folder of files.
+
+    Spark reads large files first; this brings back the order in which the files,
+    and the blocks of each, were written.
+    """
+    name = F.input_file_name()
+    number = F.lpad(F.regexp_extract(name, r"part-(\d+)[^/]*$", 1), 12, "0")
+    return F.concat_ws(" ", number, name, F.lpad(F.input_file_block_start().cast("string"), 20, "0"))
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-         length: int = 2048) -> DataFrame:
+         length: int = 2048, stretch: Column | None = None) -> DataFrame:
     """The pieces of all documents in sequences of ``length`` ids.
 
     Per piece: the id column, ``start`` (ids of the document before it),
     ``length``, ``ids`` (binary, little-endian 32-bit), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence.  A document's ids end with
     ``END_ID``, which is all that a NULL or empty text has.  Documents follow
-    one another as the input's partitions hold them; repeated rows are packed
-    each time they occur.
+    one another by ``stretch``, a string that neighbours in a partition have in
+    common (such as ``stored_order()``), and else as the input's partitions hold
+    them; repeated rows are packed each time they occur.
     """
-    tokens = written(tokenize(docs, tokenizer_path, id_col, text_col), "tokens")
-    earlier = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    # One row per partition of the input.
-    starts = (tokens.groupBy("part").agg(F.sum("n_ids").alias("n"))
-              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start")))
-    at = F.col("part_start") + F.col("before")
+    stretch = F.lit("") if stretch is None else stretch
+    tokens = written(tokenize(docs, tokenizer_path, id_col, text_col, stretch), "tokens")
+    earlier = W.orderBy("stretch", "part", "run").rowsBetween(W.unboundedPreceding, -1)
+    # One row per partition of the input, or per file block read there.
+    starts = (tokens.groupBy("stretch", "part", "run").agg(F.sum("n_ids").alias("n"))
+              .select("part", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("run_start")))
+    at = F.col("run_start") + F.col("before")
 
     def piece(sequence):
         first = F.greatest(sequence * length - F.col("at"), F.lit(0))
@@ -114,7 +131,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
             sequence.alias("sequence_id"), (F.col("at") + first - sequence * length).alias("offset"))
     pieces = F.transform(F.sequence(F.floor(F.col("at") / length),
                                     F.floor((F.col("at") + F.col("n_ids") - 1) / length)), piece)
-    return (tokens.join(F.broadcast(starts), "part").withColumn("at", at)
+    return (tokens.join(F.broadcast(starts), ["part", "run"]).withColumn("at", at)
             .select("id", "n_ids", F.explode(pieces).alias("p"))
             .select(F.col("id").alias(id_col), "p.start", "p.length", "p.ids",
                     F.col("n_ids").alias("doc_tokens"), "p.sequence_id", "p.offset"))

@@ -9,13 +9,16 @@ rather than single words: "you idiot", "not an idiot", "she called him an idiot"
 A text's score weighs how often each kind of clause occurs.
 
 Function words and a few common insults are given.  Further insults, as words or
-word beginnings, and the weights of the clause kinds are learned from labels.
+word beginnings, and the weights of the clause kinds are learned from labels.  Some
+beginnings turn up in any long text by chance and insult only where they are
+frequent: these slurs are a kind of their own, weighed by their rate.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
 from slatework.session import ensure_checkpoint_dir
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, END, OTHER = "itn!r.-"
+INSULT, THREAT, SLUR, TARGET, NEGATION, REPORT, END, OTHER = "itsn!r.-"
 # Words of each kind in English, German, French and Spanish.
 GIVEN_WORDS = {
     INSULT: "idiot moron stupid loser scum trash pathetic worthless disgusting "
@@ -37,15 +40,21 @@ GIVEN_WORDS = {
     NEGATION: "not no never isn't aren't nicht kein keine nie pas jamais nunca jamás",
     REPORT: "said says called wrote sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
-# Kinds of clause: a bare or targeted (capital) insult or threat, which can be
+# Kinds of clause: a bare or targeted (capital) insult, threat or slur, which can be
 # negated (~) and reported (").  The weight is what is assumed without evidence.
-KINDS = {kind + mark: weight * factor for kind, weight in (("i", 2.0), ("I", 3.0), ("t", 0.5), ("T", 2.0))
+KINDS = {kind + mark: weight * factor
+         for kind, weight in (("i", 2.0), ("I", 3.0), ("t", 0.5), ("T", 2.0), ("s", 1.0), ("S", 1.5))
          for mark, factor in (("", 1.0), ("~", 0.5), ('"', 0.5), ('~"', 0.25))}
 REACH = 4  # words for which a target or negation counts; reported speech lasts three times that
 STEMS = (4, 5, 6)  # letters of the word beginnings that can be learned as insults
+SLUR_WORDS = 150  # a slur is frequent if it comes at least once in so many words
 MAX_LABELLED = 20_000
 MIN_EVIDENCE = 14.0  # log-likelihood gain; about one chance find in a million candidates
 CACHED_WORDS = 500_000
+# Odd numbers, each of which puts the hashes of a text's word triples in another
+# order.  Texts with 80 % of their triples in common share the smallest hash in
+# one of these orders almost surely.
+FAMILY_MULTIPLIERS = (1, 0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1)
 EDGES = re.compile(r"^\W+|\W+$")
 
 Transducer = dict[tuple[int, str], tuple[int, str]]
@@ -79,8 +88,8 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
 
 def clause_grammar() -> Transducer:
     """The composed transducer for targets, negation and reported speech."""
-    symbols = {INSULT, THREAT, TARGET, NEGATION, REPORT, END, OTHER}
-    grammar = after(TARGET, {INSULT: "I", THREAT: "T"}, symbols, REACH)
+    symbols = {INSULT, THREAT, SLUR, TARGET, NEGATION, REPORT, END, OTHER}
+    grammar = after(TARGET, {INSULT: "I", THREAT: "T", SLUR: "S"}, symbols, REACH)
     for trigger, mark, reach in ((NEGATION, "~", REACH), (REPORT, '"', 3 * REACH)):
         made = {out for _, out in grammar.values()}
         grammar = compose(grammar, after(trigger, {s: s + mark for s in made if s in KINDS}, made, reach))
@@ -90,16 +99,15 @@ def clause_grammar() -> Transducer:
 class Symbols(dict):
     """The symbols of each white-space-separated word, found when first used."""
 
-    def __init__(self, insults: frozenset[str]):
+    def __init__(self, insults: frozenset[str], slurs: frozenset[str] = frozenset()):
         super().__init__()
         self.given = {word: s for s, words in GIVEN_WORDS.items() for word in words.split()}
-        self.insults = insults
+        self.learned = {INSULT: insults, SLUR: slurs}
 
     def __missing__(self, word: str) -> str:
         bare = EDGES.sub("", word)
-        symbol = self.given.get(bare, OTHER)
-        if symbol == OTHER and not self.insults.isdisjoint(features(bare)):
-            symbol = INSULT
+        symbol = self.given.get(bare) or next(
+            (s for s, known in self.learned.items() if not known.isdisjoint(features(bare))), OTHER)
         self[word] = symbol = symbol + (END if word[-1] in ".!?;:" else "")
         return symbol
 
@@ -117,52 +125,71 @@ def features(word: str) -> list[str]:
 @dataclass(frozen=True)
 class Model:
     insults: frozenset[str]
+    slurs: frozenset[str]
     weights: tuple[float, ...]  # by kind of clause, in the order of KINDS
     bias: float
 
 
 def clause_counts(symbols: str, grammar: Transducer) -> np.ndarray:
-    """How often each kind of clause occurs in a symbol string."""
+    """How often each kind of clause occurs in a symbol string.
+
+    Slurs are counted per ``SLUR_WORDS`` words.
+    """
     counts = dict.fromkeys(KINDS, 0)
-    if INSULT in symbols or THREAT in symbols:
+    if INSULT in symbols or THREAT in symbols or SLUR in symbols:
         state = 0
         for symbol in symbols:
             state, out = grammar[state, symbol]
             if out in counts:
                 counts[out] += 1
-    return np.fromiter(counts.values(), float, len(counts))
+        stretches = (len(symbols) - symbols.count(END)) / SLUR_WORDS
+        return np.array([n / stretches if kind[0] in "sS" else n for kind, n in counts.items()])
+    return np.zeros(len(counts))
 
 
 def _candidates(ddl: str):
-    """(text, toxic) -> each text's features, with a hash that its near copies share."""
+    """(text, toxic) -> each text's features, with hashes of which near copies share some."""
     write = batch_writer(ddl)
 
     def found(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, toxic in rows:
             words = [EDGES.sub("", w) for w in (text or "").lower().split()]
-            family = min((zlib.crc32(" ".join(words[i:i + 3]).encode("utf-8", "surrogatepass"))
-                          for i in range(max(1, len(words) - 2))))
-            yield family, toxic, list({f for w in set(words) for f in features(w)})
+            hashes = np.array([zlib.crc32(" ".join(words[i:i + 3]).encode("utf-8", "surrogatepass"))
+                               for i in range(max(1, len(words) - 2))], np.uint32)
+            families = [int((hashes * np.uint32(m)).min()) for m in FAMILY_MULTIPLIERS]
+            count = Counter(f for w in words for f in features(w))
+            yield families, toxic, list(count), [f for f, n in count.items() if n * SLUR_WORDS >= len(words)]
     return lambda batches: in_chunks(found(rows_of(batches)), write, 500)
 
 
-def learn_insults(labelled: DataFrame) -> frozenset[str]:
-    """Words and beginnings that occur (almost) only in toxic texts.
+def learn_insults(labelled: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
+    """Insults, which (almost) only toxic texts have, and slurs, which (almost)
+    only toxic texts have often; both are words and beginnings.
 
     ``labelled`` has (text, toxic).  Of near copies one text counts, so that a
     much-copied text isn't taken for evidence about all its words.
     """
-    ddl = "family long, toxic int, features array<string>"
-    texts = labelled.mapInArrow(_candidates(ddl), ddl).dropDuplicates(["family"]).checkpoint()
+    ddl = "families array<long>, toxic int, features array<string>, frequent array<string>"
+    texts = labelled.mapInArrow(_candidates(ddl), ddl)
+    for i in range(len(FAMILY_MULTIPLIERS)):
+        texts = texts.withColumn("family", F.get("families", F.lit(i))).dropDuplicates(["family"])
+    texts = texts.checkpoint()
     n, n_toxic = texts.agg(F.count("toxic"), F.sum("toxic")).first()
     if not n_toxic or n_toxic == n:
-        return frozenset()
+        return frozenset(), frozenset()
     p, q = F.col("p"), F.col("n") - F.col("p")
     term = lambda count, share: F.when(count > 0, count * F.log(count / (F.col("n") * share))).otherwise(0.0)
-    counts = (texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-              .agg(F.sum("toxic").alias("p"), F.count("toxic").alias("n")))
-    sure = counts.where((term(p, n_toxic / n) + term(q, 1 - n_toxic / n) > MIN_EVIDENCE) & (p > 9 * q))
-    return frozenset(row.feature for row in sure.select("feature").collect())
+
+    def sure(column: str) -> set[str]:
+        counts = (texts.select("toxic", F.explode(column).alias("feature")).groupBy("feature")
+                  .agg(F.sum("toxic").alias("p"), F.count("toxic").alias("n")))
+        found = counts.where((term(p, n_toxic / n) + term(q, 1 - n_toxic / n) > MIN_EVIDENCE) & (p > 9 * q))
+        return {row.feature for row in found.select("feature").collect()}
+    insults = sure("features")
+    slurs = sure("frequent") - insults
+    # A rare form of a slur is no surer sign than the slur itself.
+    forms = tuple(s[:-1] for s in slurs if s.endswith("*"))
+    return frozenset(i for i in insults if not i.startswith(forms)), frozenset(slurs)
 
 
 def fit(labelled: DataFrame, rounds: int = 300, ridge: float = 0.02) -> Model:
@@ -172,19 +199,19 @@ def fit(labelled: DataFrame, rounds: int = 300, ridge: float = 0.02) -> Model:
     of a logistic regression on the clause counts that is drawn towards
     ``KINDS``; without labels of both kinds those are used as they are.
     """
-    insults = learn_insults(labelled)
+    insults, slurs = learn_insults(labelled)
     grammar, kinds = clause_grammar(), len(KINDS)
     ddl = "toxic int, counts array<double>"
     write = batch_writer(ddl)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = Symbols(insults)
+        symbols = Symbols(insults, slurs)
         return in_chunks(((toxic, clause_counts(symbols.read(text or ""), grammar).tolist())
                           for text, toxic in rows_of(batches)), write)
     rows = labelled.mapInArrow(count, ddl).groupBy("toxic", "counts").count().collect()
     prior = np.array([*KINDS.values(), -2.0])
     if len({row.toxic for row in rows}) < 2:
-        return Model(insults, tuple(prior[:kinds]), float(prior[-1]))
+        return Model(insults, slurs, tuple(prior[:kinds]), float(prior[-1]))
     x = np.array([[*np.log1p(row.counts), 1.0] for row in rows])
     y, size = np.array([row.toxic for row in rows]), np.array([row["count"] for row in rows], float)
     w = prior.copy()
@@ -195,7 +222,7 @@ def fit(labelled: DataFrame, rounds: int = 300, ridge: float = 0.02) -> Model:
         w -= step
         if np.abs(step).max() < 1e-6:
             break
-    return Model(insults, tuple(w[:kinds]), float(w[-1]))
+    return Model(insults, slurs, tuple(w[:kinds]), float(w[-1]))
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -208,7 +235,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     weights = np.array(model.weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = Symbols(model.insults)
+        symbols = Symbols(model.insults, model.slurs)
         for batch in batches:
             counts = [clause_counts(symbols.read(t.as_py() or ""), grammar) for t in batch.column(1)]
             logits = np.log1p(np.array(counts).reshape(-1, len(weights))) @ weights + model.bias

@@ -226,6 +226,19 @@ def test_models_learn_planted_signals(spark):
     assert scores[0] > 0.7 > 0.3 > scores[1] and all(0 <= s <= 1 for s in scores)
 
 
+def test_slurs_count_only_where_they_are_frequent(spark):
+    # Made up: "gromp..." comes once in many long texts and often in toxic ones.
+    ends = "abcdefghij"
+    texts = [prose(i, 400) + f" gromp{ends[i % 10]}x" if i % 5 else
+             prose(i, 60) + "".join(f" gromp{ends[(i + j) % 10]}{ends[j]}" for j in range(4)) for i in range(400)]
+    rows = spark.createDataFrame([(t, int(i % 5 == 0)) for i, t in enumerate(texts)], "text string, toxic int")
+    model = toxicity.fit(rows)
+    assert "gromp*" in model.slurs - model.insults
+    fresh = frame(spark, [prose(900, 60) + " grompzz grompyy grompxx grompww", prose(901, 900) + " grompzz"])
+    scores = [r.score for r in toxicity.score(fresh, model).orderBy("doc_id").collect()]
+    assert scores[0] > 0.7 and scores[1] < 0.3
+
+
 @pytest.mark.parametrize("run,label", [(queries.toxicity_scores, "toxic"), (queries.quality_scores, "quality")])
 def test_held_out_accuracy(spark, data_root, run, label):
     data_dir = f"{data_root}/sf0.1"
