@@ -23,6 +23,7 @@ FRAME = 1_000
 # Parts that each source is dealt into, so that no task orders a whole source: a
 # source of 30 TB has about 120 MB in each.  Their sizes are small rows.
 PARTS = 1 << 18
+SPAN = 1 << 9
 
 
 def frame_schedule(shares: DataFrame, frame: int = FRAME) -> DataFrame:
@@ -67,6 +68,23 @@ def frame_schedule(shares: DataFrame, frame: int = FRAME) -> DataFrame:
             .agg(F.sort_array(F.collect_list("slot")).alias("slots")))
 
 
+def part_offsets(parts: DataFrame) -> DataFrame:
+    """(source, part, offset): characters of the source in the parts before each.
+
+    ``parts`` has (source, part, chars).  Sums run over spans of ``SPAN`` parts and
+    inside each span, so no task orders all parts of a source.
+    """
+    spans = parts.withColumn("span", F.floor(F.col("part") / SPAN))
+
+    def before(rows: DataFrame, keys: list[str], order: str, out: str) -> DataFrame:
+        earlier = W.partitionBy(*keys).orderBy(order).rowsBetween(W.unboundedPreceding, -1)
+        return rows.withColumn(out, F.coalesce(F.sum("chars").over(earlier), F.lit(0)))
+    totals = before(spans.groupBy("source", "span").agg(F.sum("chars").alias("chars")),
+                    ["source"], "span", "span_offset").drop("chars")
+    return (before(spans, ["source", "span"], "part", "inside").join(totals, ["source", "span"])
+            .select("source", "part", (F.col("span_offset") + F.col("inside")).alias("offset")))
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
         weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS,
         seed: int = 42, columns: list[str] | None = None) -> DataFrame:
@@ -92,9 +110,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
         F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("n_chars"), key.alias("key"),
         F.pmod(key, F.lit(PARTS)).alias("part"))
     parts = rows.groupBy("source", "part").agg(F.sum("n_chars").alias("chars")).checkpoint()
-    earlier = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
-    offsets = parts.select("source", "part", F.coalesce(F.sum("chars").over(earlier), F.lit(0))
-                           .alias("offset"))
+    offsets = part_offsets(parts)
     sizes = parts.groupBy("source").agg(F.sqrt(F.sum("chars")).alias("weight"))
     if weights is not None:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])

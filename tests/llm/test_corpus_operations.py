@@ -145,6 +145,16 @@ def test_no_source_is_a_block_away_from_its_share(spark):
         assert np.abs(served - (np.arange(length) + 1) * r.per_frame / length).max() < 1
 
 
+def test_part_offsets_are_running_sums(spark):
+    rows = [(source, part, 1 + part % 7) for source in "ab" for part in range(0, 2_000, 3 if source == "a" else 400)]
+    expected, total = {}, Counter()
+    for source, part, chars in rows:
+        expected[source, part] = total[source]
+        total[source] += chars
+    found = mixing.part_offsets(spark.createDataFrame(rows, "source string, part long, chars long")).collect()
+    assert {(r.source, r.part): r.offset for r in found} == expected and len(found) == len(rows)
+
+
 def test_mix_places_every_document_within_its_window(spark, odd_docs):
     for weights in (None, {"src1": 3.0, "src2": 1.0}):
         placed = mixing.mix(odd_docs, weights=weights, block_chars=500).collect()
