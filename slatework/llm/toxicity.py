@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
@@ -147,18 +147,32 @@ def clause_counts(symbols: str, grammar: Transducer) -> np.ndarray:
     return np.zeros(len(counts))
 
 
-def _candidates(ddl: str):
-    """(text, toxic) -> each text's features, with hashes of which near copies share some."""
+def _bare_words(text: str | None) -> list[str]:
+    return [EDGES.sub("", w) for w in (text or "").lower().split()]
+
+
+def _families(ddl: str):
+    """(row, toxic, text) -> hashes of each text, of which near copies share some."""
     write = batch_writer(ddl)
 
     def found(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for text, toxic in rows:
-            words = [EDGES.sub("", w) for w in (text or "").lower().split()]
+        for row, toxic, text in rows:
+            words = _bare_words(text)
             hashes = np.array([zlib.crc32(" ".join(words[i:i + 3]).encode("utf-8", "surrogatepass"))
                                for i in range(max(1, len(words) - 2))], np.uint32)
-            families = [int((hashes * np.uint32(m)).min()) for m in FAMILY_MULTIPLIERS]
+            yield row, toxic, [int((hashes * np.uint32(m)).min()) for m in FAMILY_MULTIPLIERS]
+    return lambda batches: in_chunks(found(rows_of(batches)), write)
+
+
+def _candidates(ddl: str):
+    """(toxic, text) -> each text's features and whether each is frequent in it."""
+    write = batch_writer(ddl)
+
+    def found(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for toxic, text in rows:
+            words = _bare_words(text)
             count = Counter(f for w in words for f in features(w))
-            yield families, toxic, list(count), [f for f, n in count.items() if n * SLUR_WORDS >= len(words)]
+            yield toxic, list(count), [n * SLUR_WORDS >= len(words) for n in count.values()]
     return lambda batches: in_chunks(found(rows_of(batches)), write, 500)
 
 
@@ -169,24 +183,36 @@ def learn_insults(labelled: DataFrame) -> tuple[frozenset[str], frozenset[str]]:
     ``labelled`` has (text, toxic).  Of near copies one text counts, so that a
     much-copied text isn't taken for evidence about all its words.
     """
-    ddl = "families array<long>, toxic int, features array<string>, frequent array<string>"
-    texts = labelled.mapInArrow(_candidates(ddl), ddl)
+    numbered = labelled.select(F.monotonically_increasing_id().alias("row"), "toxic", "text")
+    ddl = "row long, toxic int, families array<long>"
+    chosen = numbered.mapInArrow(_families(ddl), ddl)
     for i in range(len(FAMILY_MULTIPLIERS)):
-        texts = texts.withColumn("family", F.get("families", F.lit(i))).dropDuplicates(["family"])
-    texts = texts.checkpoint()
-    n, n_toxic = texts.agg(F.count("toxic"), F.sum("toxic")).first()
-    if not n_toxic or n_toxic == n:
+        chosen = chosen.withColumn("family", F.get("families", F.lit(i))).dropDuplicates(["family"])
+    chosen = chosen.select("row", "toxic").checkpoint()
+    n_texts, n_toxic = chosen.agg(F.count("toxic"), F.sum("toxic")).first()
+    if not n_toxic or n_toxic == n_texts:
         return frozenset(), frozenset()
-    p, q = F.col("p"), F.col("n") - F.col("p")
-    term = lambda count, share: F.when(count > 0, count * F.log(count / (F.col("n") * share))).otherwise(0.0)
-
-    def sure(column: str) -> set[str]:
-        counts = (texts.select("toxic", F.explode(column).alias("feature")).groupBy("feature")
-                  .agg(F.sum("toxic").alias("p"), F.count("toxic").alias("n")))
-        found = counts.where((term(p, n_toxic / n) + term(q, 1 - n_toxic / n) > MIN_EVIDENCE) & (p > 9 * q))
-        return {row.feature for row in found.select("feature").collect()}
-    insults = sure("features")
-    slurs = sure("frequent") - insults
+    ddl = "toxic int, features array<string>, frequent array<boolean>"
+    # No more rows of one number than there are labelled texts.
+    texts = numbered.join(F.broadcast(chosen.select("row")), "row").select("toxic", "text")
+    each = (texts.mapInArrow(_candidates(ddl), ddl)
+            .select("toxic", F.explode(F.arrays_zip("features", "frequent")).alias("f"))
+            .select("toxic", "f.features", "f.frequent"))
+    often = F.when(F.col("frequent"), F.col("toxic"))
+    counts = each.groupBy("features").agg(
+        F.sum("toxic").alias("p"), F.count("toxic").alias("n"),
+        F.coalesce(F.sum(often), F.lit(0)).alias("often_p"), F.count(often).alias("often_n"))
+
+    def sure(p: Column, n: Column) -> Column:
+        def term(count: Column, share: float) -> Column:
+            return F.when(count > 0, count * F.log(count / (n * share))).otherwise(0.0)
+        gain = term(p, n_toxic / n_texts) + term(n - p, 1 - n_toxic / n_texts)
+        return (gain > MIN_EVIDENCE) & (p > 9 * (n - p))
+    found = (counts.select("features", sure(F.col("p"), F.col("n")).alias("insult"),
+                           sure(F.col("often_p"), F.col("often_n")).alias("slur"))
+             .where("insult or slur").collect())
+    insults = {r.features for r in found if r.insult}
+    slurs = {r.features for r in found if not r.insult}
     # A rare form of a slur is no surer sign than the slur itself.
     forms = tuple(s[:-1] for s in slurs if s.endswith("*"))
     return frozenset(i for i in insults if not i.startswith(forms)), frozenset(slurs)
