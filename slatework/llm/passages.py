@@ -162,9 +162,47 @@ def align(a: list[bytes], b: list[bytes], runs: list[tuple[int, int, int]]) -> n
     return to
 
 
+def widest_alike(equal: np.ndarray, min_match: float) -> tuple[int, int]:
+    """The longest stretch [start, end) that starts and ends with an equal word
+    and has at least ``min_match`` of them; (0, 0) if no word is equal."""
+    starts = np.flatnonzero(equal)
+    if not len(starts):
+        return 0, 0
+    surplus = np.concatenate(([0], np.cumsum(equal))) - min_match * np.arange(len(equal) + 1)
+    ends = starts + 1
+    # Best surplus at or after each end: falling, so the last end that suffices is found by bisection.
+    later = np.maximum.accumulate(surplus[ends][::-1])
+    last = len(ends) - 1 - np.searchsorted(later, surplus[starts] - 1e-9)
+    widest = np.argmax(ends[last] - starts)
+    return int(starts[widest]), int(ends[last[widest]])
+
+
 def alike_stretches(equal: np.ndarray, min_words: int, min_match: float) -> list[tuple[int, int]]:
-    """Stretches [start, end) of at least ``min_words`` words that score best when
-    an unequal word costs as much as makes ``min_match`` equal words break even."""
+    """Stretches [start, end) of at least ``min_words`` words with ``min_match`` of them equal.
+
+    First those that score best when an unequal word costs as much as makes
+    ``min_match`` equal words break even, which leaves out loose equal words
+    around a passage.  Where that leaves less than ``min_words``, the widest
+    stretch that still has ``min_match`` equal words counts.
+    """
+    found, at = [], 0
+    for lo, hi in [*_best_scoring(equal, min_words, min_match), (len(equal), len(equal))]:
+        open_parts = [(at, lo)]
+        while open_parts:
+            left, right = open_parts.pop()
+            if np.count_nonzero(equal[left:right]) < min_match * min_words - 1e-9:
+                continue
+            start, end = widest_alike(equal[left:right], min_match)
+            if end - start >= min_words:
+                found.append((left + start, left + end))
+                open_parts += [(left, left + start), (left + end, right)]
+        if hi > lo:
+            found.append((lo, hi))
+        at = hi
+    return sorted(found)
+
+
+def _best_scoring(equal: np.ndarray, min_words: int, min_match: float) -> list[tuple[int, int]]:
     cost = min_match / (1 - min_match)
     edges = np.flatnonzero(np.diff(np.concatenate(([0], equal.astype(np.int8), [0]))))
     found, start, end, total, best = [], 0, 0, 0.0, 0.0

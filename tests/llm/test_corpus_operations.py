@@ -132,6 +132,27 @@ def test_chains_follow_the_order_of_both_texts():
     assert len(passages.chains([(i, i + (3 if i > 25 else 0)) for i in (0, 6, 12, 24, 36, 42, 54)])) == 1
 
 
+def test_a_change_near_the_edge_does_not_shorten_a_passage():
+    around = [0] * 30
+    for changed in (3, 48):
+        equal = [1] * 52
+        equal[changed] = 0
+        assert passages.alike_stretches(np.array(around + equal + around), 50, 0.8) == [(30, 82)]
+    assert passages.alike_stretches(np.array(around + [1] * 49 + around), 50, 0.8) == []
+
+
+def test_stretches_are_found_wherever_a_full_search_finds_one():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        equal = (rng.random(40) < rng.choice([0.6, 0.75, 0.9])).astype(int)
+        found = passages.alike_stretches(equal, 12, 0.8)
+        assert all(hi - lo >= 12 and equal[lo:hi].mean() >= 0.8 - 1e-9 for lo, hi in found)
+        for lo in range(29):
+            for hi in range(lo + 12, 41):
+                if equal[lo] and equal[hi - 1] and equal[lo:hi].mean() >= 0.8:
+                    assert any(lo < end and start < hi for start, end in found)
+
+
 # ---------------------------------------------------------------- mixing
 
 def test_no_source_is_a_block_away_from_its_share(spark):
