@@ -1,8 +1,7 @@
 """Passages that repeat across documents, found by collinear chaining.
 
-1. *Seeds.*  Every document gives the k-word sequences whose hash is smallest in
-   some window (minimizers), so any two documents that share a run of
-   ``K + WINDOW - 1`` words share a seed.
+1. *Seeds.*  Every document gives all its sequences of ``K`` words, so any two
+   documents that share a run of ``K`` words share a seed.
 2. *Matches.*  Each seed is joined to its first occurrence in the corpus (lowest
    document id), never to all others, so a passage in very many documents gives
    one match per occurrence.
@@ -25,14 +24,15 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
-from slatework.session import ensure_checkpoint_dir, written
+from slatework.session import ensure_checkpoint_dir
 
-K = 8
-WINDOW = 16
+K = 5
+JOINED = 16  # words from one match to the next on a diagonal that still make one run
 GAP_COST = 0.25
 WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -44,7 +44,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def seeds_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, positions) of a document's minimizers, each hash once."""
+    """(hashes, positions) of a document's ``K``-word sequences, each hash once."""
     n = len(words) - K + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
@@ -54,25 +54,42 @@ def seeds_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(K):
         mixed = (mixed ^ codes[i:i + n]) * _MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
-    if n <= WINDOW:
-        at = np.array([mixed.argmin()])
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(mixed, WINDOW)
-        at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    hashes, first = np.unique(mixed[at], return_index=True)
-    return hashes.view(np.int64), at[first].astype(np.int32)
+    hashes, first = np.unique(mixed, return_index=True)
+    return hashes.view(np.int64), first.astype(np.int32)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, positions = zip(*(seeds_of(words_of(t.as_py())) for t in batch.column(1))) \
-            if batch.num_rows else ((), ())
-        counts = np.fromiter(map(len, hashes), np.int64, len(hashes))
-        rows = pa.array(np.repeat(np.arange(len(hashes)), counts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([np.empty(0, np.int64), *hashes])), batch.column(0).take(rows),
-             pa.array(np.concatenate([np.empty(0, np.int32), *positions]))],
-            names=["seed", "id", "pos"])
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            hashes, positions = zip(*(seeds_of(words_of(t.as_py())) for t in part.column(1)))
+            rows = pa.array(np.repeat(np.arange(len(hashes)), list(map(len, hashes))))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(hashes)), part.column(0).take(rows),
+                 pa.array(np.concatenate(positions))], names=["seed", "id", "pos"])
+
+
+def _match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds sorted by (seed, id, pos) -> each one outside the first document that has it,
+    with that document and the seed's first position there."""
+    first = None  # the row that began the last seed of the batch before
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if first is not None:
+            batch = pa.Table.from_batches([first, batch]).combine_chunks().to_batches()[0]
+        seed = batch.column(0).to_numpy()
+        starts = np.concatenate(([True], seed[1:] != seed[:-1]))
+        begin = np.maximum.accumulate(np.where(starts, np.arange(len(seed)), 0))
+        first = batch.slice(int(begin[-1]), 1)
+        repeated = np.flatnonzero(~starts)
+        ids, positions = batch.column(1), batch.column(2)
+        there = pa.array(begin[repeated])
+        here = pa.array(repeated)
+        found = pa.RecordBatch.from_arrays(
+            [ids.take(here), ids.take(there), positions.take(here), positions.take(there)],
+            names=["id", "source", "pos", "source_pos"])
+        yield found.filter(pc.not_equal(found.column(0), found.column(1)))
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
@@ -86,7 +103,7 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
     last: dict[int, list[int]] = {}
     for x, y in sorted(matches):
         run = last.get(x - y)
-        if run and x <= run[0] + run[2] + WINDOW:
+        if run and x <= run[0] + run[2] + JOINED:
             run[2] = x + K - run[0]
         else:
             runs.append(run := [x, y, K])
@@ -266,14 +283,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"),
                                                           F.col(text_col).alias("text"))
-    seeds = written(texts.mapInArrow(_seeds, f"seed long, id {id_type}, pos int"), "seeds")
-    first = (seeds.groupBy("seed")
-             .agg(F.min(F.struct("id", "pos")).alias("first"), F.max("id").alias("last"))
-             .where("first.id < last")
-             .select("seed", F.col("first.id").alias("source"), F.col("first.pos").alias("source_pos"))
-             .checkpoint())
-    matches = (seeds.join(first, "seed").where("id > source")
-               .select("id", "source", "pos", "source_pos"))
+    seeds = texts.mapInArrow(_seeds, f"seed long, id {id_type}, pos int")
+    matches = (seeds.repartition("seed").sortWithinPartitions("seed", "id", "pos")
+               .mapInArrow(_match_first, f"id {id_type}, source {id_type}, pos int, source_pos int"))
     chain_ddl = f"id {id_type}, source {id_type}, runs array<int>"
     chained = (matches.repartition("id", "source").sortWithinPartitions("id", "source")
                .mapInArrow(_chain_pairs(chain_ddl), chain_ddl)

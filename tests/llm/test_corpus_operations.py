@@ -123,6 +123,17 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert left == {**dict(enumerate(texts)), 1: prose(12, 100) + "\n", 2: prose(13, 90)}
 
 
+@pytest.mark.parametrize("every", [7, 8, 10])
+def test_passages_with_evenly_spread_changes_are_found(spark, every):
+    texts = []
+    for i in range(20):
+        words = prose(100 + i, 60).split()
+        edited = [f"changed{j}" if j % every == every - 1 else w for j, w in enumerate(words)]
+        texts += [prose(200 + i, 80) + " " + " ".join(words), " ".join(edited) + " " + prose(300 + i, 80)]
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(2 * i + 1, 2 * i) for i in range(20)}
+
+
 def test_chains_follow_the_order_of_both_texts():
     ahead = [(i, i + 100) for i in range(0, 50, 5)]
     crossing = [(i + 60, i) for i in range(0, 20, 5)]
