@@ -43,8 +43,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def seeds_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, positions) of a document's ``K``-word sequences, each hash once."""
+def seeds_of(words: list[bytes], step: int = 25) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, positions) of a document's ``K``-word sequences.
+
+    Where a few words repeat without end, all diagonals show the same words, so
+    there one sequence in ``step`` is enough.
+    """
     n = len(words) - K + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int32)
@@ -54,19 +58,29 @@ def seeds_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(K):
         mixed = (mixed ^ codes[i:i + n]) * _MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
-    hashes, first = np.unique(mixed, return_index=True)
-    return hashes.view(np.int64), first.astype(np.int32)
-
-
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            hashes, positions = zip(*(seeds_of(words_of(t.as_py())) for t in part.column(1)))
-            rows = pa.array(np.repeat(np.arange(len(hashes)), list(map(len, hashes))))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(hashes)), part.column(0).take(rows),
-                 pa.array(np.concatenate(positions))], names=["seed", "id", "pos"])
+    order = np.argsort(mixed, kind="stable")
+    lag = np.zeros(n, np.int64)  # words since the same sequence before
+    again = np.flatnonzero(mixed[order[1:]] == mixed[order[:-1]])
+    lag[order[again + 1]] = order[again + 1] - order[again]
+    at = np.arange(n)
+    same_lag = at - np.maximum.accumulate(np.where(np.diff(lag, prepend=-1) != 0, at, 0))
+    endless = (lag > 0) & (lag < step) & (same_lag >= step) & (same_lag % step != 0)
+    kept = np.flatnonzero(~endless)
+    return mixed[kept].view(np.int64), kept.astype(np.int32)
+
+
+def _find_seeds(step: int):
+    """(id, text) rows -> a row per seed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                hashes, positions = zip(*(seeds_of(words_of(t.as_py()), step) for t in part.column(1)))
+                rows = pa.array(np.repeat(np.arange(len(hashes)), list(map(len, hashes))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(hashes)), part.column(0).take(rows),
+                     pa.array(np.concatenate(positions))], names=["seed", "id", "pos"])
+    return run
 
 
 def _match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +297,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"),
                                                           F.col(text_col).alias("text"))
-    seeds = texts.mapInArrow(_seeds, f"seed long, id {id_type}, pos int")
+    seeds = texts.mapInArrow(_find_seeds(max(1, min_words // 2)), f"seed long, id {id_type}, pos int")
     matches = (seeds.repartition("seed").sortWithinPartitions("seed", "id", "pos")
                .mapInArrow(_match_first, f"id {id_type}, source {id_type}, pos int, source_pos int"))
     chain_ddl = f"id {id_type}, source {id_type}, runs array<int>"

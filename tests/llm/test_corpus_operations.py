@@ -134,6 +134,14 @@ def test_passages_with_evenly_spread_changes_are_found(spark, every):
     assert found == {(2 * i + 1, 2 * i) for i in range(20)}
 
 
+def test_every_copy_of_a_passage_in_a_later_document_is_cut(spark):
+    passage = prose(9, 60)
+    parts = [prose(20 + i, 70) for i in range(4)]
+    texts = [prose(10, 100) + " " + passage, f" {passage} ".join(parts), "same " * 400, "same " * 3_000]
+    left = {r.doc_id: r.text for r in passages.remove_repeated_passages(frame(spark, texts)).collect()}
+    assert left == {0: texts[0], 1: " ".join(parts), 2: texts[2], 3: ""}
+
+
 def test_chains_follow_the_order_of_both_texts():
     ahead = [(i, i + 100) for i in range(0, 50, 5)]
     crossing = [(i + 60, i) for i in range(0, 20, 5)]
