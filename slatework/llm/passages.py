@@ -290,8 +290,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``source_start``, ``source_end`` and ``n_equal``, the equal words.  The
     first occurrence of a passage isn't listed, and neither are repeats inside
     one document.  A document may be listed with several sources whose spans
-    overlap.  Rows with a NULL id or text, and texts of under ``K`` words, have
-    no passages; rows that repeat an id are read as one document's.
+    overlap.  A passage may be missed if earlier documents than its source have
+    all of its ``K``-word sequences in shorter excerpts.  Rows with a NULL id or
+    text, and texts of under ``K`` words, have no passages; rows that repeat an
+    id are read as one document's.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
