@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatework.llm import (mixing, near_dedup, packing, passages, quality_model, quality_rules,
+from slatework.llm import (collocations, mixing, near_dedup, packing, passages, quality_model, quality_rules,
                            sharding, toxicity)
 from slatework.sources.tables import read_table
 
@@ -82,3 +82,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard",
                          F.col("slot").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
