@@ -15,12 +15,14 @@ from slatework.operators.relational import estimated_bytes
 
 BLOCK_BYTES = 24 << 20  # text handled at once
 RANGE_BYTES = 16 << 20  # stored text for which there is one range
+UNKNOWN_BYTES = 1 << 50  # Spark's estimates are beyond this where it knows no size
 
 
 def range_count(docs: DataFrame) -> int:
     """As many ranges as keep one range's facts small, whatever the size of ``docs``."""
+    size = estimated_bytes(docs)
     return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-               estimated_bytes(docs) // RANGE_BYTES)
+               size // RANGE_BYTES if size < UNKNOWN_BYTES else 1)
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.Table]:
