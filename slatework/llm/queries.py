@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatework.llm import (collocations, mixing, near_dedup, packing, passages, quality_model, quality_rules,
-                           sharding, toxicity)
+from slatework.llm import (byte_repeats, collocations, mixing, near_dedup, packing, passages, quality_model,
+                           quality_rules, sharding, toxicity)
 from slatework.sources.tables import read_table
 
 
@@ -87,3 +87,11 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's 2,000 phrases whose words belong together most."""
     return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    rest = byte_repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.stop - s.start)
+    return rest.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
