@@ -6,12 +6,10 @@ and writes results so that stopping and restarting at any point neither
 loses nor repeats a row:
 
 * ingestion uses the file sink, whose commit log makes appends exactly-once;
-* running totals keep their state in the state store and write each
-  micro-batch's updated keys to a changelog partition named by the batch id,
-  so a replayed batch overwrites its own partition instead of adding to it;
-* merges rewrite only the partitions a batch touches (dynamic partition
-  overwrite) from a checkpointed merge result, and the merge is idempotent,
-  so a replayed batch yields the same table.
+* running totals keep their state in the state store, and merges read the stored
+  rows of the keys that a batch names; both then replace the rows of these keys in
+  a :class:`~slatework.sources.keyed.KeyedTable`, which takes each batch once and
+  switches to it when it is complete.
 
 Each ``run_*`` function processes everything available and returns when it
 is done (``availableNow``), which is also how a scheduled job would run it.
@@ -31,14 +29,12 @@ from slatework.plans import property as property_plan
 from slatework.plans.epidemic import (country_days, latest_doses_per_day, latest_report_per_day,
                                       without_trailing_spaces)
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
-from slatework.session import ensure_checkpoint_dir, job_folder
+from slatework.session import job_folder
 from slatework.sources import catalog
+from slatework.sources.keyed import KeyedTable
 from slatework.sources.tables import (CASE_REPORT_SCHEMA, DINER_ORDER_SCHEMA,
                                       PROPERTY_SALE_SCHEMA, VACCINATION_SCHEMA, Tables)
 
-BATCH_COLUMN = "batch_id"
-
-
 def file_stream(spark: SparkSession, source_dir: str, glob: str,
                 schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over what ``glob`` matches in ``source_dir``.
@@ -85,34 +81,17 @@ def ingest(spark: SparkSession, source_dir: str, glob: str, schema: T.StructType
 
 # ------------------------------------------------------- running totals
 
-def _changelog_writer(changelog_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(changelog_dir))
-    return write
-
-
-def latest_from_changelog(spark: SparkSession, changelog_dir: str,
-                          keys: list[str], values: list[str],
-                          schema: T.StructType) -> DataFrame:
-    """Current value of each key: its row from the newest batch that changed it.
-
-    ``schema`` is the schema of the streamed result; before any batch has
-    been committed the result is empty.
-    """
-    if not _table_exists(spark, changelog_dir):
-        return spark.createDataFrame([], T.StructType(
-            [schema[c] for c in keys + values]))
-    log = spark.read.parquet(changelog_dir)
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN))
-    return (log.groupBy(*keys).agg(newest.alias("_v"))
-            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+def _kept_current(totals: DataFrame, table_dir: str, checkpoint_dir: str, keys: list[str]) -> DataFrame:
+    """Store what a streaming aggregate says of each key; returns the current rows."""
+    table = KeyedTable(totals.sparkSession, table_dir, totals.schema, keys)
+    _run_until_done(totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+                    .foreachBatch(table.replace))
+    return table.read()
 
 
 def points_totals(spark: SparkSession, source_dir: str, glob: str,
                   order_schema: T.StructType, menu: DataFrame,
-                  changelog_dir: str, checkpoint_dir: str,
+                  table_dir: str, checkpoint_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each customer's loyalty points current as till rows stream in.
 
@@ -126,16 +105,12 @@ def points_totals(spark: SparkSession, source_dir: str, glob: str,
                           MENU_BROADCAST_MAX_ROWS),
         on="product_id", how="inner")
     totals = priced.groupBy("customer_id").agg(F.sum(points_expr()).alias("total_points"))
-    _run_until_done(totals.writeStream.outputMode("update")
-                    .option("checkpointLocation", checkpoint_dir)
-                    .foreachBatch(_changelog_writer(changelog_dir)))
-    return latest_from_changelog(spark, changelog_dir, ["customer_id"], ["total_points"],
-                                 totals.schema)
+    return _kept_current(totals, table_dir, checkpoint_dir, ["customer_id"])
 
 
 def daily_revenue(spark: SparkSession, source_dir: str, glob: str,
                   order_schema: T.StructType, menu: DataFrame,
-                  changelog_dir: str, checkpoint_dir: str,
+                  table_dir: str, checkpoint_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Items and revenue per order date, revised as late uploads arrive.
 
@@ -149,11 +124,7 @@ def daily_revenue(spark: SparkSession, source_dir: str, glob: str,
     daily = priced.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("items"),
         F.sum(F.col("price").cast("long")).alias("revenue"))
-    _run_until_done(daily.writeStream.outputMode("update")
-                    .option("checkpointLocation", checkpoint_dir)
-                    .foreachBatch(_changelog_writer(changelog_dir)))
-    return latest_from_changelog(spark, changelog_dir, ["order_date"], ["items", "revenue"],
-                                 daily.schema)
+    return _kept_current(daily, table_dir, checkpoint_dir, ["order_date"])
 
 
 # ---------------------------------------------------------------- merges
@@ -170,47 +141,21 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
-REPORT_MONTH = "report_month"
-
-
 def upsert_latest(stream: DataFrame, latest: Callable[[DataFrame], DataFrame], table_dir: str,
                   checkpoint_dir: str) -> DataFrame:
     """Keep a current table of one row per location and day.
 
     ``latest`` picks these rows from any number of reports and keeps their
-    columns.  The table is partitioned by report month, and late and revised
-    reports (weeks, not years, after their date) touch only a few recent months.
-    Each micro-batch lists those months, reads no others (the list is a filter on
-    the partition column), picks the winners of the stored and new rows,
-    checkpoints them and writes them back over those month partitions.  A batch
-    carrying older reports never displaces newer ones, and replaying a batch
-    after a restart gives the same table.
+    columns.  The table is stored by month, and late and revised reports (weeks,
+    not years, after their date) fall in a few recent months, so no others are
+    read.  A batch carrying older reports never displaces newer ones.
     """
-    spark, columns = stream.sparkSession, stream.columns
-    ensure_checkpoint_dir(spark)
-    stored_schema = T.StructType(stream.schema.fields + [T.StructField(REPORT_MONTH, T.DateType())])
+    table = KeyedTable(stream.sparkSession, table_dir, stream.schema, ["location", "date"], F.trunc("date", "month"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest(batch)
-        if _table_exists(spark, table_dir):
-            months = [row[0] for row in
-                      batch.select(F.trunc("date", "month")).distinct().collect()]
-            stored = (spark.read.schema(stored_schema).parquet(table_dir)
-                      .where(F.col(REPORT_MONTH).isin(months)).select(*columns))
-            incoming = latest(stored.unionByName(incoming))
-        merged = (incoming.select(*columns)
-                  .withColumn(REPORT_MONTH, F.trunc("date", "month"))
-                  .checkpoint().hint("rebalance", REPORT_MONTH))
-        _overwrite_partitions(merged, table_dir, REPORT_MONTH)
-
-    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir)
-                    .foreachBatch(merge))
-    return spark.read.schema(stored_schema).parquet(table_dir).select(*columns)
+        table.replace(latest(table.rows_of(batch).unionByName(batch)), batch_id)
+    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    return table.read()
 
 
 def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
@@ -246,46 +191,31 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, base_dir: str,
     return catalog.publish_view(spark, DASHBOARD_VIEW, f"SELECT * FROM {catalog.quote(DASHBOARD_TABLE)}")
 
 
-PARCEL_BUCKET = "parcel_bucket"
-
-
-def parcel_bucket(buckets: int):
-    """Stable bucket of a parcel id; all sales of a parcel (and all sales
-    without one) share a bucket, and cleaning never looks across buckets."""
-    return F.pmod(F.xxhash64("parcel_id"), F.lit(buckets)).cast("int")
-
-
 def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
                       schema: T.StructType, raw_dir: str, cleaned_dir: str,
                       checkpoint_dir: str, buckets: int = 64,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the cleaned property table equal to cleaning all rows so far.
 
-    Filling and de-duplication only compare sales of the same parcel, so the
-    table is kept in parcel buckets.  Each batch is appended to a raw store
-    (partitioned by batch and bucket, so a replay overwrites itself), then
-    the buckets it touches are cleaned again from all their raw rows and
-    written over the cleaned table's matching bucket partitions.  ``buckets``
-    must stay the same for the life of the tables.
+    Filling and de-duplication only compare sales of the same parcel, so a batch
+    cleans the parcels it names again, from all their sales, and leaves the others
+    as they are.  Sales without a parcel are never filled; of these only the copies
+    of new ones are looked at.  ``buckets`` must stay the same for the life of the
+    tables.
     """
-    ensure_checkpoint_dir(spark)
+    copies = "copies_of"  # what sales without a parcel have in common with their copies
+    keys, spread = ["parcel_id", copies], F.pmod(F.xxhash64("parcel_id", copies), F.lit(buckets)).cast("int")
+    stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger).withColumn(
+        copies, F.when(F.col("parcel_id").isNull(), F.xxhash64(*property_plan.DUPLICATE_KEYS)))
+    cleaned_schema = property_plan.clean(spark.createDataFrame([], stream.schema)).schema
+    raw = KeyedTable(spark, raw_dir, stream.schema, keys, spread)
+    cleaned = KeyedTable(spark, cleaned_dir, cleaned_schema, keys, spread)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        raw_batch = (batch.withColumn(PARCEL_BUCKET, parcel_bucket(buckets))
-                     .withColumn(BATCH_COLUMN, F.lit(batch_id)))
-        (raw_batch.hint("rebalance", PARCEL_BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN, PARCEL_BUCKET).parquet(raw_dir))
-        touched = [row[0] for row in raw_batch.select(PARCEL_BUCKET).distinct().collect()]
-        raw = spark.read.parquet(raw_dir).where(F.col(PARCEL_BUCKET).isin(touched))
-        cleaned = (property_plan.clean(raw.select(*schema.fieldNames(), PARCEL_BUCKET))
-                   .checkpoint().hint("rebalance", PARCEL_BUCKET))
-        _overwrite_partitions(cleaned, cleaned_dir, PARCEL_BUCKET)
-
-    stream = file_stream(spark, source_dir, glob, schema, max_files_per_trigger)
-    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir)
-                    .foreachBatch(merge))
-    return spark.read.parquet(cleaned_dir).drop(PARCEL_BUCKET)
+        raw.replace(raw.rows_of(batch).unionByName(batch), batch_id)
+        cleaned.replace(property_plan.clean(raw.rows_of(batch)), batch_id)
+    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    return cleaned.read().drop(copies)
 
 
 # ------------------------------------------- jobs over a table folder
@@ -302,30 +232,30 @@ def run_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's loyalty points current."""
-    base = job_folder(spark, "loyalty-points-stream", data_dir)
+    base = job_folder(spark, "loyalty-points-totals", data_dir)
     return points_totals(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
-                         Tables(spark, data_dir).menu(), f"{base}/changelog",
+                         Tables(spark, data_dir).menu(), f"{base}/totals",
                          f"{base}/checkpoint")
 
 
 def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep items and revenue by order date current."""
-    base = job_folder(spark, "daily-revenue-stream", data_dir)
+    base = job_folder(spark, "daily-revenue-totals", data_dir)
     return daily_revenue(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
-                         Tables(spark, data_dir).menu(), f"{base}/changelog",
+                         Tables(spark, data_dir).menu(), f"{base}/totals",
                          f"{base}/checkpoint")
 
 
 def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest report by location and day current."""
-    base = job_folder(spark, "case-reports-upsert", data_dir)
+    base = job_folder(spark, "case-reports-current", data_dir)
     return upsert_reports(spark, data_dir, "case_reports.parquet*", CASE_REPORT_SCHEMA,
                           f"{base}/table", f"{base}/checkpoint")
 
 
 def run_refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the country-day table for dashboards current."""
-    return refresh_dashboard(spark, data_dir, job_folder(spark, "epidemic-dashboard", data_dir))
+    return refresh_dashboard(spark, data_dir, job_folder(spark, "epidemic-country-days", data_dir))
 
 
 def _bucket_count(spark: SparkSession, path: str, sales: DataFrame) -> int:
@@ -341,7 +271,7 @@ def _bucket_count(spark: SparkSession, path: str, sales: DataFrame) -> int:
 
 def run_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cleaned property table current."""
-    base = job_folder(spark, "property-incremental-clean", data_dir)
+    base = job_folder(spark, "property-sales-current", data_dir)
     buckets = _bucket_count(spark, f"{base}/buckets", Tables(spark, data_dir).property_sales())
     return incremental_clean(spark, data_dir, "property_sales.parquet*",
                              PROPERTY_SALE_SCHEMA, f"{base}/raw", f"{base}/cleaned",

@@ -6,6 +6,7 @@ they use.
 """
 
 import inspect
+import re
 
 import pytest
 
@@ -32,16 +33,13 @@ def test_plan_is_distributed_and_vectorised(spark, data_root, module, name, run)
     plan = _plan(run(spark, f"{data_root}/sf0.01"))
     for word in FORBIDDEN:
         assert word not in plan, word
-    # A window or sort without keys would gather every row into one task;
-    # the only single-partition steps allowed are final global aggregates,
-    # top-k and limits over already reduced data.
-    for line in plan.splitlines():
+    # A window or sort without keys would gather every row into one task; only
+    # global aggregates, top-k and limits may, of what each task has left.
+    lines = plan.splitlines()
+    for line, below in zip(lines, lines[1:]):
         if "Exchange SinglePartition" in line:
-            assert name in {"run_distinct_ids", "run_distinct_ids_approx",
-                            "run_missing_values", "run_rating_summary",
-                            "run_global_totals", "run_best_seller",
-                            "run_lowest_genres", "run_top_deaths",
-                            "run_top_infection"}, line
+            assert re.search(r"Aggregate\(keys=\[\], functions=\[partial_|LocalLimit", below) or name in {
+                "run_distinct_ids", "run_best_seller", "run_lowest_genres", "run_top_deaths", "run_top_infection"}, below
 
 
 def test_scans_prune_columns(spark, data_root):
