@@ -29,6 +29,7 @@ from slatework.plans import property as property_plan
 from slatework.plans.epidemic import (country_days, latest_doses_per_day, latest_report_per_day,
                                       without_trailing_spaces)
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
+from slatework.plans.report_history import report_versions
 from slatework.session import job_folder
 from slatework.sources import catalog
 from slatework.sources.keyed import KeyedTable
@@ -166,6 +167,23 @@ def upsert_reports(spark: SparkSession, source_dir: str, glob: str,
     return upsert_latest(stream, latest_report_per_day, table_dir, checkpoint_dir)
 
 
+def keep_report_versions(spark: SparkSession, source_dir: str, glob: str, table_dir: str, checkpoint_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep every version of each location's daily report, with the time in which it was current.
+
+    A batch rewrites the versions of the locations and dates that it names; a report
+    received earlier but delivered later takes its place among them.
+    """
+    stream = file_stream(spark, source_dir, glob, CASE_REPORT_SCHEMA, max_files_per_trigger)
+    schema = report_versions(spark.createDataFrame([], CASE_REPORT_SCHEMA)).schema
+    table = KeyedTable(spark, table_dir, schema, ["location", "date"], F.trunc("date", "month"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.replace(report_versions(table.rows_of(batch).select(*batch.columns).union(batch)), batch_id)
+    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    return table.read()
+
+
 DASHBOARD_TABLE = "country_days"
 DASHBOARD_VIEW = "country_days_dashboard"
 
@@ -253,6 +271,12 @@ def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                           f"{base}/table", f"{base}/checkpoint")
 
 
+def run_reports_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all versions of the case reports."""
+    base = job_folder(spark, "case-report-versions", data_dir)
+    return keep_report_versions(spark, data_dir, "case_reports.parquet*", f"{base}/table", f"{base}/checkpoint")
+
+
 def run_refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the country-day table for dashboards current."""
     return refresh_dashboard(spark, data_dir, job_folder(spark, "epidemic-country-days", data_dir))

@@ -10,13 +10,13 @@ import re
 
 import pytest
 
-from slatework.plans import apps, epidemic, loyalty, property as prop
+from slatework.plans import apps, epidemic, loyalty, property as prop, report_history
 
 SINKS = {"run_build_catalog", "run_validate_reports", "run_validate_orders",
          "run_load_tables", "run_clean", "run_vaccination_view"}
 
 RUNS = [(m.__name__.rsplit(".", 1)[1], name, fn)
-        for m in (apps, epidemic, loyalty, prop)
+        for m in (apps, epidemic, loyalty, prop, report_history)
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if name.startswith("run_") and name not in SINKS and fn.__module__ == m.__name__]
 

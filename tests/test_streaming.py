@@ -9,6 +9,7 @@ import pytest
 from slatework.plans import epidemic as E
 from slatework.plans import loyalty as L
 from slatework.plans import property as P
+from slatework.plans import report_history as H
 from slatework.sources.tables import (CASE_REPORT_SCHEMA, DINER_ORDER_SCHEMA,
                                       PROPERTY_SALE_SCHEMA, Tables)
 from slatework.streaming import jobs as S
@@ -148,6 +149,7 @@ def test_incremental_clean_equals_full_clean(spark, data_root, scratch_dir, land
     (S.run_daily_revenue_stream, S.DAILY_REVENUE_SQL),
     (S.run_reports_upsert, S.LATEST_REPORTS_SQL),
     (S.run_incremental_clean, P.CLEANED_SQL),
+    (S.run_reports_history, H.REPORT_VERSIONS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_jobs_over_table_folder(spark, data_root, run, sql):
     data_dir = f"{data_root}/sf0.01"
@@ -200,3 +202,27 @@ def test_daily_revenue_keeps_rows_however_late(spark, data_root, scratch_dir, la
     upload([("d", day, 1, later)], f"{landing}/orders-1.parquet")
     got = {r.order_date: (r.items, r.revenue) for r in S.daily_revenue(spark, *args).collect()}
     assert got == {day: (2, 20), later: (1, 10)}
+
+
+def test_versions_take_their_place_in_any_order_of_arrival(spark, data_root, scratch_dir, landing):
+    data_dir = f"{data_root}/odd"
+    files = _land(f"{data_dir}/case_reports.parquet", landing, "reported_at", 4, "reports")
+    args = (landing, "reports-*.parquet", f"{scratch_dir}/table", f"{scratch_dir}/ck")
+    for arriving in (files[2:3], files[:1], files[3:] + files[1:2]):
+        _arrive(arriving)
+        result = S.keep_report_versions(spark, *args, max_files_per_trigger=1)
+    assert_same(result, duck(data_dir), H.REPORT_VERSIONS_SQL)
+
+
+def test_a_batch_rewrites_only_the_parcels_it_names(spark, data_root, scratch_dir, landing):
+    sales = pq.read_table(f"{data_root}/odd/property_sales.parquet")
+    at = next(i for i, p in enumerate(sales["parcel_id"].to_pylist()) if p and i > 100)
+    args = (landing, "sales-*.parquet", PROPERTY_SALE_SCHEMA, f"{scratch_dir}/raw", f"{scratch_dir}/clean", f"{scratch_dir}/ck")
+    pq.write_table(sales.slice(0, at), f"{landing}/sales-0.parquet")
+    S.incremental_clean(spark, *args)
+    pq.write_table(sales.slice(at, 1), f"{landing}/sales-1.parquet")
+    S.incremental_clean(spark, *args)
+    layers = sorted((os.path.getmtime(f"{scratch_dir}/clean/layers/{name}"), name)
+                    for name in os.listdir(f"{scratch_dir}/clean/layers"))
+    written = spark.read.parquet(f"{scratch_dir}/clean/layers/{layers[-1][1]}")
+    assert {r.parcel_id for r in written.collect()} == {sales["parcel_id"][at].as_py()}
