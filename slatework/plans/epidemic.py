@@ -235,31 +235,38 @@ def without_trailing_spaces(reports: DataFrame) -> DataFrame:
     return reports.withColumn("location", F.rtrim("location"))
 
 
-def latest_doses_per_day(vaccinations: DataFrame) -> DataFrame:
+def latest_reading(doses: DataFrame) -> DataFrame:
     """(location, date, reported_at, new_vaccinations) of the latest report per
     location and date; among equal times the one with the most doses."""
-    latest = F.max(F.struct("reported_at", parse_count("new_vaccinations").alias("new_vaccinations")))
-    return (vaccinations.groupBy("location", "date").agg(latest.alias("latest"))
+    latest = F.max(F.struct("reported_at", "new_vaccinations"))
+    return (doses.groupBy("location", "date").agg(latest.alias("latest"))
             .select("location", "date", "latest.*"))
 
 
-def country_days(reports: DataFrame, doses: DataFrame) -> DataFrame:
-    """One row per country and day with cases, deaths, doses and percentages.
+def country_month_days(reports: DataFrame, doses: DataFrame) -> DataFrame:
+    """One row per location and day with cases, deaths and doses, and the doses so far in its month.
 
-    ``reports`` and ``doses`` hold one row per location and date, so the window
-    of a location has one row per day.
+    ``reports`` and ``doses`` hold one row per location and date.  Doses count for
+    countries only; roll-ups stay in as rows without a continent.
     """
-    to_date = W.partitionBy("location").orderBy("date")
-    return (countries(reports).join(doses.select("location", "date", "new_vaccinations"),
-                                    ["location", "date"], "left")
+    of_countries = F.when(F.col("continent").isNotNull(), F.col("new_vaccinations"))
+    return (reports.join(doses.select("location", "date", "new_vaccinations"), ["location", "date"], "left")
             .withColumns({"total_deaths": parse_count("total_deaths"), "new_deaths": parse_count("new_deaths"),
-                          "rolling_people_vaccinated": F.sum("new_vaccinations").over(to_date)})
-            .select("continent", "location", "date", "population", "total_cases", "new_cases",
-                    "total_deaths", "new_deaths",
-                    percent("total_deaths", "total_cases").alias("death_percentage"),
-                    percent("total_cases", "population").alias("cases_percentage"),
-                    "new_vaccinations", "rolling_people_vaccinated",
-                    percent("rolling_people_vaccinated", "population").alias("rolling_percentage")))
+                          "new_vaccinations": of_countries})
+            .select("continent", "location", "date", "population", "total_cases", "new_cases", "total_deaths",
+                    "new_deaths", "new_vaccinations",
+                    F.sum("new_vaccinations").over(W.partitionBy("location", "month").orderBy("date")).alias("in_month"),
+                    "month"))
+
+
+COUNTRY_DAYS_VIEW_SQL = """
+SELECT continent, location, date, population, total_cases, new_cases, total_deaths, new_deaths,
+       try_divide(CAST(total_deaths AS DOUBLE), total_cases) * 100 AS death_percentage,
+       try_divide(total_cases, population) * 100 AS cases_percentage, new_vaccinations, rolling_people_vaccinated,
+       try_divide(CAST(rolling_people_vaccinated AS DOUBLE), population) * 100 AS rolling_percentage
+FROM (SELECT *, coalesce(in_month + before, in_month, before) AS rolling_people_vaccinated
+      FROM ({days}) JOIN ({months}) USING (location, month) WHERE continent IS NOT NULL)
+"""
 
 
 def fatality_by_coverage(reports: DataFrame, vaccinations: DataFrame, width: int = 10) -> DataFrame:

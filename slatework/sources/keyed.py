@@ -10,12 +10,13 @@ have gathered, they become one, so after n batches a read opens no more than
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slatework.sources.catalog import parquet_source, quote
+
 FAN = 8
 BUCKET = "table_bucket"
 
@@ -36,11 +37,7 @@ class KeyedTable:
 
     def _version(self) -> tuple[int, str] | None:
         """(batch, folder) of the newest complete list of layers."""
-        jvm = self.spark.sparkContext._jvm
-        done = jvm.org.apache.hadoop.fs.Path(f"{self.path}/versions/*/_SUCCESS")
-        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
-        names = [status.getPath().getParent().getName() for status in found]
-        newest = max(names, default=None)
+        newest = max(self._names("versions/*/_SUCCESS"), default=None)
         return newest and (int(newest.split("-")[0]), f"{self.path}/versions/{newest}")
 
     def batch(self) -> int:
@@ -56,34 +53,38 @@ class KeyedTable:
         rows = self.spark.read.schema("place int, folder string, tier int").parquet(version[1]).collect()
         return [(r.folder, r.tier) for r in sorted(rows)]
 
-    def _rows(self, folders: list[str], buckets: list | None = None) -> DataFrame:
-        """The newest rows of each key in the given layers."""
-        key = F.struct(*self.keys)
-
-        def rows(folder: str) -> DataFrame:
-            layer = self.spark.read.schema(self.stored).parquet(f"{self.path}/layers/{folder}")
-            return layer if buckets is None else layer.where(F.col(BUCKET).isin(buckets))
-        if not folders:
-            return self.spark.createDataFrame([], self.stored)
-        oldest, *later = map(rows, folders)
+    def _sql(self, folders: list[str]) -> str:
+        """A query for the newest rows of each key in the given layers."""
+        columns = ", ".join(map(quote, self.stored.fieldNames()))
+        oldest, *later = [f"SELECT {columns} FROM {parquet_source(f'{self.path}/layers/{f}')}" for f in folders]
         if not later:
             return oldest
-        changes = reduce(DataFrame.union, [layer.withColumn("_layer", F.lit(i)) for i, layer in enumerate(later)])
-        newest = changes.groupBy(key.alias("_key")).agg(F.max("_layer").alias("_newest"))
-        current = changes.join(newest, (key == F.col("_key")) & (F.col("_layer") == F.col("_newest")))
-        return (oldest.join(newest, key == F.col("_key"), "left_anti")
-                .union(current.select(*self.stored.fieldNames())))
+        changes = " UNION ALL ".join(f"SELECT *, {i} AS layer FROM ({layer})" for i, layer in enumerate(later))
+        key = f"struct({BUCKET}, {', '.join(map(quote, self.keys))})"
+        newest = f"SELECT {BUCKET} AS bucket, {key} AS key, max(layer) AS newest FROM ({changes}) GROUP BY ALL"
+        same = f"{BUCKET} = bucket AND {key} = key"
+        return (f"SELECT {columns} FROM ({oldest}) LEFT ANTI JOIN ({newest}) ON {same} "
+                f"UNION ALL SELECT {columns} FROM ({changes}) JOIN ({newest}) ON {same} AND layer = newest")
+
+    def sql(self) -> str:
+        """A query for all current rows, for views; there must be some."""
+        columns = ", ".join(map(quote, self.schema.fieldNames()))
+        return f"SELECT {columns} FROM ({self._sql([folder for folder, _ in self.layers()])})"
+
+    def _rows(self) -> DataFrame:
+        folders = [folder for folder, _ in self.layers()]
+        return self.spark.sql(self._sql(folders)) if folders else self.spark.createDataFrame([], self.stored)
 
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._rows([folder for folder, _ in self.layers()]).drop(BUCKET)
+        return self._rows().drop(BUCKET)
 
     def rows_of(self, changed: DataFrame) -> DataFrame:
         """The current rows of the keys in ``changed``; other buckets aren't read."""
         wanted = changed.select(*self.keys).distinct()
         buckets = [r[0] for r in wanted.select(self.bucket).distinct().collect()]
         wanted = wanted.select(F.struct(*self.keys).alias("_key"))
-        return (self._rows([folder for folder, _ in self.layers()], buckets)
+        return (self._rows().where(F.col(BUCKET).isin(buckets))
                 .join(wanted, F.struct(*self.keys) == F.col("_key"), "left_semi").drop(BUCKET))
 
     def _write_layer(self, rows: DataFrame) -> str:
@@ -91,6 +92,12 @@ class KeyedTable:
         rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/layers/{folder}")
         return folder
 
+    def _names(self, pattern: str) -> list[str]:
+        """What the files that match ``pattern`` in the table's folder are in."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        return [status.getPath().getParent().getName() for status in found]
+
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` all that there is of the keys in them.
 
@@ -100,9 +107,11 @@ class KeyedTable:
         if batch <= self.batch():
             return
         rows = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket)
-        layers = [*self.layers(), (self._write_layer(rows), 0)]
+        layers, written = self.layers(), self._write_layer(rows)
+        if self._names(f"layers/{written}/{BUCKET}=*"):  # else there were no rows
+            layers.append((written, 0))
         while len(layers) >= FAN and layers[-FAN][1] == (tier := layers[-1][1]):
-            merged = self._write_layer(self._rows([folder for folder, _ in layers[-FAN:]]))
+            merged = self._write_layer(self.spark.sql(self._sql([folder for folder, _ in layers[-FAN:]])))
             layers[-FAN:] = [(merged, tier + 1)]
         listed = self.spark.createDataFrame([(i, *layer) for i, layer in enumerate(layers)],
                                             "place int, folder string, tier int")

@@ -20,14 +20,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slatework.functions.columns import parse_count
 from slatework.operators.relational import bounded_broadcast, estimated_bytes
 from slatework.plans import property as property_plan
-from slatework.plans.epidemic import (country_days, latest_doses_per_day, latest_report_per_day,
-                                      without_trailing_spaces)
+from slatework.plans.epidemic import (COUNTRY_DAYS_VIEW_SQL, country_month_days, latest_reading,
+                                      latest_report_per_day, without_trailing_spaces)
 from slatework.plans.loyalty import MENU_BROADCAST_MAX_ROWS, points_expr
 from slatework.plans.report_history import report_versions
 from slatework.session import job_folder
@@ -184,29 +185,51 @@ def keep_report_versions(spark: SparkSession, source_dir: str, glob: str, table_
     return table.read()
 
 
-DASHBOARD_TABLE = "country_days"
 DASHBOARD_VIEW = "country_days_dashboard"
 
 
 def refresh_dashboard(spark: SparkSession, source_dir: str, base_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Take up new case and vaccination reports and publish the country-day table.
+    """Take up new case and vaccination reports in the country-day table that dashboards read.
 
-    Only new files are read; the current reports and doses are kept below
-    ``base_dir``.  The result is stored as a table, and the view that dashboards
-    read is pointed at it once it is complete.
+    The table is kept in blocks of one location and month.  A block has the doses
+    summed up within it, and a small table has those of the months before, so a late
+    report rewrites its own block and its location's monthly sums, not the days after
+    it.  The view that dashboards read is pointed at the new versions of both at once.
     """
     def arriving(name: str, schema: T.StructType) -> DataFrame:
-        return without_trailing_spaces(file_stream(spark, source_dir, f"{name}.parquet*", schema,
-                                                   max_files_per_trigger))
-    reports = upsert_latest(arriving("case_reports", CASE_REPORT_SCHEMA), latest_report_per_day,
-                            f"{base_dir}/reports", f"{base_dir}/reports-checkpoint")
-    vaccinations = arriving("vaccinations", VACCINATION_SCHEMA).select(
-        "location", "date", "reported_at", parse_count("new_vaccinations").alias("new_vaccinations"))
-    doses = upsert_latest(vaccinations, latest_doses_per_day,
-                          f"{base_dir}/doses", f"{base_dir}/doses-checkpoint")
-    catalog.store_table(country_days(reports, doses), DASHBOARD_TABLE)
-    return catalog.publish_view(spark, DASHBOARD_VIEW, f"SELECT * FROM {catalog.quote(DASHBOARD_TABLE)}")
+        rows = without_trailing_spaces(file_stream(spark, source_dir, f"{name}.parquet*", schema, max_files_per_trigger))
+        return rows.withColumn("month", F.trunc("date", "month"))
+    reports = arriving("case_reports", CASE_REPORT_SCHEMA)
+    doses = arriving("vaccinations", VACCINATION_SCHEMA).select(
+        "location", "date", "reported_at", parse_count("new_vaccinations").alias("new_vaccinations"), "month")
+    both = reports.select("location", "month", F.struct(*reports.columns).alias("report"), F.lit(None).alias("dose")).union(
+        doses.select("location", "month", F.lit(None), F.struct(*doses.columns)))
+
+    def table(name: str, schema: T.StructType, keys: list[str]) -> KeyedTable:
+        by_month = "month" in keys
+        return KeyedTable(spark, f"{base_dir}/{name}", schema, keys, F.col("month") if by_month else None)
+    block = ["location", "month"]
+    current_reports, current_doses = table("reports", reports.schema, block), table("doses", doses.schema, block)
+    days = table("days", country_month_days(*[spark.createDataFrame([], s) for s in (reports.schema, doses.schema)]).schema, block)
+    sums = table("months", T.StructType([days.schema["location"], days.schema["month"], T.StructField("doses", T.LongType()),
+                                         T.StructField("before", T.LongType())]), ["location"])
+    earlier = W.partitionBy("location").orderBy("month").rowsBetween(W.unboundedPreceding, -1)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        for kept, name, latest in ((current_reports, "report", latest_report_per_day),
+                                   (current_doses, "dose", latest_reading)):
+            new = batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+            merged = latest(kept.rows_of(new).union(new))
+            kept.replace(merged.withColumn("month", F.trunc("date", "month")), batch_id)
+        changed = batch.select(*block).distinct()
+        days.replace(country_month_days(current_reports.rows_of(changed), current_doses.rows_of(changed)), batch_id)
+        new = days.rows_of(changed).groupBy(*block).agg(F.sum("new_vaccinations").alias("doses"))
+        others = sums.rows_of(changed).join(changed, block, "left_anti").select(*new.columns)
+        sums.replace(others.union(new).withColumn("before", F.sum("doses").over(earlier)), batch_id)
+
+    _run_until_done(both.writeStream.option("checkpointLocation", f"{base_dir}/checkpoint").foreachBatch(merge))
+    return catalog.publish_view(spark, DASHBOARD_VIEW, COUNTRY_DAYS_VIEW_SQL.format(days=days.sql(), months=sums.sql()))
 
 
 def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
