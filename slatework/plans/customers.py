@@ -96,7 +96,7 @@ def run_visit_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return issue_statements(tables.orders(), tables.menu(), job_folder(spark, "points-statements", data_dir))
+    return issue_statements(tables.orders(), tables.menu(), job_folder(spark, "monthly-statements", data_dir))
 
 
 def run_item_audience(spark: SparkSession, data_dir: str) -> DataFrame:

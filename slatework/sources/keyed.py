@@ -9,6 +9,7 @@ have gathered, they become one, so after n batches a read opens no more than
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,23 +36,41 @@ class KeyedTable:
         kind = spark.createDataFrame([], schema).select(self.bucket).schema[0].dataType
         self.stored = T.StructType([*schema.fields, T.StructField(BUCKET, kind)])
 
-    def _version(self) -> tuple[int, str] | None:
-        """(batch, folder) of the newest complete list of layers."""
-        newest = max(self._names("versions/*/_SUCCESS"), default=None)
-        return newest and (int(newest.split("-")[0]), f"{self.path}/versions/{newest}")
+    def _path(self, name: str) -> tuple:
+        """The file system and path of a file in the table's folder."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
+    def _found(self, pattern: str) -> list[str]:
+        """Names in the table's folder that match ``pattern``."""
+        files, path = self._path(pattern)
+        return [status.getPath().getName() for status in files.globStatus(path) or []]
 
     def batch(self) -> int:
         """The last batch that was stored; -1 if there is none."""
-        version = self._version()
-        return version[0] if version else -1
+        return int(max(self._found("versions/*.json"), default="-1.json").removesuffix(".json"))
 
     def layers(self) -> list[tuple[str, int]]:
         """(folder, tier) of the layers in use, oldest first."""
-        version = self._version()
-        if not version:
+        newest = max(self._found("versions/*.json"), default=None)
+        if not newest:
             return []
-        rows = self.spark.read.schema("place int, folder string, tier int").parquet(version[1]).collect()
-        return [(r.folder, r.tier) for r in sorted(rows)]
+        files, path = self._path(f"versions/{newest}")
+        stream = files.open(path)
+        try:
+            return [tuple(layer) for layer in json.loads(
+                self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))]
+        finally:
+            stream.close()
+
+    def _list_layers(self, layers: list[tuple[str, int]], batch: int) -> None:
+        """Make ``layers`` the current ones; their list is written aside and renamed when complete."""
+        files, aside = self._path(f"versions/{uuid.uuid4().hex}.part")
+        out = files.create(aside, False)
+        out.writeBytes(json.dumps(layers))
+        out.close()
+        if not files.rename(aside, self._path(f"versions/{batch:012d}.json")[1]):
+            raise RuntimeError(f"batch {batch} of {self.path} was stored by another job meanwhile")
 
     def _sql(self, folders: list[str]) -> str:
         """A query for the newest rows of each key in the given layers."""
@@ -81,6 +100,8 @@ class KeyedTable:
 
     def rows_of(self, changed: DataFrame) -> DataFrame:
         """The current rows of the keys in ``changed``; other buckets aren't read."""
+        if not self.layers():
+            return self.spark.createDataFrame([], self.schema)
         wanted = changed.select(*self.keys).distinct()
         buckets = [r[0] for r in wanted.select(self.bucket).distinct().collect()]
         wanted = wanted.select(F.struct(*self.keys).alias("_key"))
@@ -92,12 +113,6 @@ class KeyedTable:
         rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/layers/{folder}")
         return folder
 
-    def _names(self, pattern: str) -> list[str]:
-        """What the files that match ``pattern`` in the table's folder are in."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-        return [status.getPath().getParent().getName() for status in found]
-
     def replace(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` all that there is of the keys in them.
 
@@ -108,11 +123,9 @@ class KeyedTable:
             return
         rows = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket)
         layers, written = self.layers(), self._write_layer(rows)
-        if self._names(f"layers/{written}/{BUCKET}=*"):  # else there were no rows
+        if self._found(f"layers/{written}/{BUCKET}=*"):  # else there were no rows
             layers.append((written, 0))
         while len(layers) >= FAN and layers[-FAN][1] == (tier := layers[-1][1]):
             merged = self._write_layer(self.spark.sql(self._sql([folder for folder, _ in layers[-FAN:]])))
             layers[-FAN:] = [(merged, tier + 1)]
-        listed = self.spark.createDataFrame([(i, *layer) for i, layer in enumerate(layers)],
-                                            "place int, folder string, tier int")
-        listed.coalesce(1).write.parquet(f"{self.path}/versions/{batch:012d}-{uuid.uuid4().hex}")
+        self._list_layers(layers, batch)

@@ -49,6 +49,17 @@ def file_stream(spark: SparkSession, source_dir: str, glob: str,
     return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
+def _held(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``merge`` with its batch, which it reads several times, kept by the executors meanwhile."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        held = batch.persist()
+        try:
+            merge(held, batch_id)
+        finally:
+            held.unpersist()
+    return run
+
+
 def _run_until_done(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -156,7 +167,7 @@ def upsert_latest(stream: DataFrame, latest: Callable[[DataFrame], DataFrame], t
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.replace(latest(table.rows_of(batch).unionByName(batch)), batch_id)
-    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_held(merge)))
     return table.read()
 
 
@@ -181,7 +192,7 @@ def keep_report_versions(spark: SparkSession, source_dir: str, glob: str, table_
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.replace(report_versions(table.rows_of(batch).select(*batch.columns).union(batch)), batch_id)
-    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_held(merge)))
     return table.read()
 
 
@@ -228,7 +239,7 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, base_dir: str,
         others = sums.rows_of(changed).join(changed, block, "left_anti").select(*new.columns)
         sums.replace(others.union(new).withColumn("before", F.sum("doses").over(earlier)), batch_id)
 
-    _run_until_done(both.writeStream.option("checkpointLocation", f"{base_dir}/checkpoint").foreachBatch(merge))
+    _run_until_done(both.writeStream.option("checkpointLocation", f"{base_dir}/checkpoint").foreachBatch(_held(merge)))
     return catalog.publish_view(spark, DASHBOARD_VIEW, COUNTRY_DAYS_VIEW_SQL.format(days=days.sql(), months=sums.sql()))
 
 
@@ -255,7 +266,7 @@ def incremental_clean(spark: SparkSession, source_dir: str, glob: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         raw.replace(raw.rows_of(batch).unionByName(batch), batch_id)
         cleaned.replace(property_plan.clean(raw.rows_of(batch)), batch_id)
-    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge))
+    _run_until_done(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_held(merge)))
     return cleaned.read().drop(copies)
 
 
@@ -273,7 +284,7 @@ def run_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's loyalty points current."""
-    base = job_folder(spark, "loyalty-points-totals", data_dir)
+    base = job_folder(spark, "customer-points", data_dir)
     return points_totals(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
                          Tables(spark, data_dir).menu(), f"{base}/totals",
                          f"{base}/checkpoint")
@@ -281,7 +292,7 @@ def run_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep items and revenue by order date current."""
-    base = job_folder(spark, "daily-revenue-totals", data_dir)
+    base = job_folder(spark, "revenue-by-day", data_dir)
     return daily_revenue(spark, data_dir, "diner_orders.parquet*", DINER_ORDER_SCHEMA,
                          Tables(spark, data_dir).menu(), f"{base}/totals",
                          f"{base}/checkpoint")
@@ -289,20 +300,20 @@ def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reports_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest report by location and day current."""
-    base = job_folder(spark, "case-reports-current", data_dir)
+    base = job_folder(spark, "current-case-reports", data_dir)
     return upsert_reports(spark, data_dir, "case_reports.parquet*", CASE_REPORT_SCHEMA,
                           f"{base}/table", f"{base}/checkpoint")
 
 
 def run_reports_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all versions of the case reports."""
-    base = job_folder(spark, "case-report-versions", data_dir)
+    base = job_folder(spark, "all-case-reports", data_dir)
     return keep_report_versions(spark, data_dir, "case_reports.parquet*", f"{base}/table", f"{base}/checkpoint")
 
 
 def run_refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the country-day table for dashboards current."""
-    return refresh_dashboard(spark, data_dir, job_folder(spark, "epidemic-country-days", data_dir))
+    return refresh_dashboard(spark, data_dir, job_folder(spark, "country-day-blocks", data_dir))
 
 
 def _bucket_count(spark: SparkSession, path: str, sales: DataFrame) -> int:
@@ -318,7 +329,7 @@ def _bucket_count(spark: SparkSession, path: str, sales: DataFrame) -> int:
 
 def run_incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the cleaned property table current."""
-    base = job_folder(spark, "property-sales-current", data_dir)
+    base = job_folder(spark, "current-property-sales", data_dir)
     buckets = _bucket_count(spark, f"{base}/buckets", Tables(spark, data_dir).property_sales())
     return incremental_clean(spark, data_dir, "property_sales.parquet*",
                              PROPERTY_SALE_SCHEMA, f"{base}/raw", f"{base}/cleaned",
