@@ -24,11 +24,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
-from slatework.llm.ranges import blocks, by_range, range_count
+from slatework.llm.ranges import blocks, by_range, numbered, range_count
 from slatework.session import ensure_checkpoint_dir, written
 
 K = 16
@@ -361,22 +360,6 @@ def _keep_rest(ddl: str):
     return lambda batches: in_chunks(cut(rows_of(batches)), write, 200)
 
 
-def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, id, text) with a number per row that ascends by id: the id itself if it can serve."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    whole = rows.schema["id"].dataType.typeName() in ("byte", "short", "integer", "long")
-    if whole and rows.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
-        return rows.select(F.col("id").cast("long").alias("doc"), "id", "text")
-    parts = range_count(docs)
-    rows = written(rows.withColumn("code", F.xxhash64("text")).repartitionByRange(parts, F.asc_nulls_first("id"), "code")
-                   .withColumn("part", F.spark_partition_id()), "numbered_texts")
-    before = (rows.groupBy("part").count()
-              .select("part", F.sum("count").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)).alias("before")))
-    place = F.row_number().over(W.partitionBy("part").orderBy(F.asc_nulls_first("id"), "code"))
-    return written(rows.withColumn("place", place).join(F.broadcast(before), "part")
-                   .select((F.coalesce("before", F.lit(0)) + F.col("place")).alias("doc"), "id", "text"), "numbered_texts")
-
-
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50,
                     hot_contexts: int = HOT_CONTEXTS) -> DataFrame:
     """(id, n_bytes, spans, kept): each text's bytes outside the ``spans`` of repeats.
@@ -388,13 +371,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     documents.  An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = _numbered(docs, id_col, text_col)
+    rows, _ = numbered(docs, id_col, text_col)
     ranges = range_count(docs)
     packed = rows.select("doc", "text").mapInArrow(_pack_contexts(min_bytes, ranges), PACKED)
     found = written(by_range(packed, ranges).mapInArrow(_compare_contexts(min_bytes), FOUND), "repeated_bytes")
     wanted = (found.where("anchor IS NOT NULL").groupBy("doc")
               .agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("wanted")))
-    contexts = written(_zipped(rows).join(wanted, "doc").select("doc", "zipped", "wanted").mapInArrow(
+    contexts = written(_zipped(rows.select("doc", "id", "text")).join(wanted, "doc").select("doc", "zipped", "wanted").mapInArrow(
         _cut_contexts(CONTEXTS), CONTEXTS), "byte_contexts")
     hot = contexts.groupBy("anchor").count().where(F.col("count") > hot_contexts).select("anchor").checkpoint()
     spans = found.where("anchor IS NULL").select("doc", "start", "stop")
@@ -406,4 +389,4 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = spans.union(indexed).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     ddl = (f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, n_bytes long, "
            "spans array<struct<start:int,stop:int>>, kept binary")
-    return _zipped(rows).join(spans, "doc", "left").select("id", "zipped", "spans").mapInArrow(_keep_rest(ddl), ddl)
+    return _zipped(rows.select("doc", "id", "text")).join(spans, "doc", "left").select("id", "zipped", "spans").mapInArrow(_keep_rest(ddl), ddl)

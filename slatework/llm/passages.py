@@ -24,11 +24,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
+from slatework.llm.ranges import blocks, by_range, numbered, range_count
 from slatework.session import ensure_checkpoint_dir
 
 K = 5
@@ -69,41 +70,59 @@ def seeds_of(words: list[bytes], step: int = 25) -> tuple[np.ndarray, np.ndarray
     return mixed[kept].view(np.int64), kept.astype(np.int32)
 
 
-def _find_seeds(step: int):
-    """(id, text) rows -> a row per seed."""
+def _pack_seeds(step: int, ranges: int):
+    """(doc, text) rows -> each block's seeds by range of their hashes.
+
+    A range has its seeds in order of their places, so that these take a byte or two.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                hashes, positions = zip(*(seeds_of(words_of(t.as_py()), step) for t in part.column(1)))
-                rows = pa.array(np.repeat(np.arange(len(hashes)), list(map(len, hashes))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(hashes)), part.column(0).take(rows),
-                     pa.array(np.concatenate(positions))], names=["seed", "id", "pos"])
+        pack = zstandard.ZstdCompressor(level=1)
+        for table in blocks(batches):
+            hashes, positions = zip(*(seeds_of(words_of(t.as_py()), step) for t in table.column("text")))
+            doc = np.repeat(table.column("doc").to_numpy(), list(map(len, hashes)))
+            seed, pos = np.concatenate(hashes).view(np.uint64), np.concatenate(positions)
+            if not len(seed):
+                continue
+            number = ((seed >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
+            order = np.argsort(number, kind="stable")
+            for part in np.split(order, np.cumsum(np.bincount(number, minlength=ranges))[:-1]):
+                if len(part):
+                    new = np.flatnonzero(np.append(True, doc[part[1:]] != doc[part[:-1]]))
+                    data = seed[part].astype(np.uint32).tobytes() + np.diff(pos[part], prepend=np.int32(0)).tobytes()
+                    counts = np.diff(np.append(new, len(part))).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([number[part[0]]], pa.int32()),
+                         pa.ListArray.from_arrays([0, len(new)], pa.array(doc[part[new]])),
+                         pa.ListArray.from_arrays([0, len(new)], pa.array(counts)),
+                         pa.array([pack.compress(data)], pa.binary())], names=["range", "docs", "numbers", "data"])
     return run
 
 
 def _match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds sorted by (seed, id, pos) -> each one outside the first document that has it,
-    with that document and the seed's first position there."""
-    first = None  # the row that began the last seed of the batch before
+    """One range's seeds -> each one outside the first document that has it, with that
+    document and the seed's first position there."""
+    unpack, docs, seeds, places = zstandard.ZstdDecompressor(), [], [], []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        if first is not None:
-            batch = pa.Table.from_batches([first, batch]).combine_chunks().to_batches()[0]
-        seed = batch.column(0).to_numpy()
-        starts = np.concatenate(([True], seed[1:] != seed[:-1]))
-        begin = np.maximum.accumulate(np.where(starts, np.arange(len(seed)), 0))
-        first = batch.slice(int(begin[-1]), 1)
-        repeated = np.flatnonzero(~starts)
-        ids, positions = batch.column(1), batch.column(2)
-        there = pa.array(begin[repeated])
-        here = pa.array(repeated)
-        found = pa.RecordBatch.from_arrays(
-            [ids.take(here), ids.take(there), positions.take(here), positions.take(there)],
-            names=["id", "source", "pos", "source_pos"])
-        yield found.filter(pc.not_equal(found.column(0), found.column(1)))
+        for i, data in enumerate(batch.column(3).to_pylist()):
+            docs.append(np.repeat(*(batch.column(c)[i].values.to_numpy() for c in (1, 2))))
+            seed, steps = np.frombuffer(unpack.decompress(data), np.int32).reshape(2, -1)
+            seeds.append(seed)
+            places.append(np.cumsum(steps, dtype=np.int32))
+    if not docs:
+        return
+    doc, seed, pos = map(np.concatenate, (docs, seeds, places))
+    order = np.argsort(seed)
+    same = seed[order[1:]] == seed[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)]  # seeds that occur again
+    order = order[np.lexsort((pos[order], doc[order], seed[order]))]
+    starts = np.append(True, seed[order[1:]] != seed[order[:-1]])[:len(order)]
+    first = order[np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
+    other = doc[order] != doc[first]
+    here, there = order[other], first[other]
+    for at in range(0, len(here), 50_000):
+        a, b = here[at:at + 50_000], there[at:at + 50_000]
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (doc[a], doc[b], pos[a], pos[b])],
+                                         names=["id", "source", "pos", "source_pos"])
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
@@ -166,7 +185,7 @@ def _chain_pairs(ddl: str):
     return run
 
 
-def align(a: list[bytes], b: list[bytes], runs: list[tuple[int, int, int]]) -> np.ndarray:
+def align(a: list, b: list, runs: list[tuple[int, int, int]]) -> np.ndarray:
     """For each word of ``a`` the word of ``b`` it is aligned to and equals, else -1.
 
     Runs are compared along their diagonal, the words before the first and
@@ -254,16 +273,16 @@ def _best_scoring(equal: np.ndarray, min_words: int, min_match: float) -> list[t
 
 
 def _cut_slices(margin: int, ddl: str):
-    """(text, chain, side, lo, hi) rows -> the words around each chain's side."""
+    """(text, chain, side, lo, hi) rows -> the words around each chain's side, as hashes of 16 bits."""
     write = batch_writer(ddl)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        text, words = None, []
+        text, words = None, np.empty(0, np.uint16)
         for row_text, chain, side, lo, hi in rows:
             if row_text != text:
-                text, words = row_text, words_of(row_text)
+                text, words = row_text, np.fromiter(map(zlib.crc32, words_of(row_text)), np.uint32).astype(np.uint16)
             at = max(0, lo - margin)
-            yield chain, side, at, b" ".join(words[at:hi + margin])
+            yield chain, side, at, words[at:hi + margin].tobytes()
     return lambda batches: in_chunks(cut(rows_of(batches)), write, 500)
 
 
@@ -274,7 +293,7 @@ def _align_pairs(min_words: int, min_match: float, ddl: str):
     def passages(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, source, runs, at, words, source_at, source_words in rows:
             runs = [(x - at, y - source_at, n) for x, y, n in zip(*[iter(runs)] * 3)]
-            to = align(words.split(), source_words.split(), runs)
+            to = align(*(np.frombuffer(side, np.uint16).tolist() for side in (words, source_words)), runs)
             for lo, hi in alike_stretches(to >= 0, min_words, min_match):
                 there = to[lo:hi][to[lo:hi] >= 0]
                 yield (doc, at + lo, at + hi, source, source_at + int(there.min()),
@@ -282,27 +301,13 @@ def _align_pairs(min_words: int, min_match: float, ddl: str):
     return lambda batches: in_chunks(passages(rows_of(batches)), write)
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_words: int = 50, min_match: float = 0.8) -> DataFrame:
-    """One row per passage that an earlier document (lower id) has too.
-
-    Columns: the id, ``start`` and ``end`` in words, ``source_id``,
-    ``source_start``, ``source_end`` and ``n_equal``, the equal words.  The
-    first occurrence of a passage isn't listed, and neither are repeats inside
-    one document.  A document may be listed with several sources whose spans
-    overlap.  A passage may be missed if earlier documents than its source have
-    all of its ``K``-word sequences in shorter excerpts.  Rows with a NULL id or
-    text, and texts of under ``K`` words, have no passages; rows that repeat an
-    id are read as one document's.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"),
-                                                          F.col(text_col).alias("text"))
-    seeds = texts.mapInArrow(_find_seeds(max(1, min_words // 2)), f"seed long, id {id_type}, pos int")
-    matches = (seeds.repartition("seed").sortWithinPartitions("seed", "id", "pos")
-               .mapInArrow(_match_first, f"id {id_type}, source {id_type}, pos int, source_pos int"))
-    chain_ddl = f"id {id_type}, source {id_type}, runs array<int>"
+def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
+    """(doc, text) rows -> (doc, start, end, source, source_start, source_end, n_equal)."""
+    ranges = range_count(texts)
+    packed = texts.mapInArrow(_pack_seeds(max(1, min_words // 2), ranges),
+                              "range int, docs array<long>, numbers array<int>, data binary")
+    matches = by_range(packed, ranges).mapInArrow(_match_first, "id long, source long, pos int, source_pos int")
+    chain_ddl = "id long, source long, runs array<int>"
     chained = (matches.repartition("id", "source").sortWithinPartitions("id", "source")
                .mapInArrow(_chain_pairs(chain_ddl), chain_ddl)
                .withColumn("chain", F.xxhash64("id", "source", "runs")).checkpoint())
@@ -310,21 +315,45 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def side(column: str, number: int):
         starts = F.element_at("runs", number + 1)
         ends = F.element_at("runs", number - 3) + F.element_at("runs", -1)
-        return chained.select(F.col(column).alias("id"), "chain", F.lit(number).alias("side"),
+        return chained.select(F.col(column).alias("doc"), "chain", F.lit(number).alias("side"),
                               starts.alias("lo"), ends.alias("hi"))
     slice_ddl = "chain long, side int, at int, words binary"
-    slices = (texts.join(side("id", 0).union(side("source", 1)), "id")
+    slices = (texts.join(side("id", 0).union(side("source", 1)), "doc")
               .select("text", "chain", "side", "lo", "hi")
               .mapInArrow(_cut_slices(2 * min_words, slice_ddl), slice_ddl))
     pick = [F.min_by(c, "side").alias(c) for c in ("at", "words")]
     pick += [F.max_by(c, "side").alias(f"source_{c}") for c in ("at", "words")]
-    passage_ddl = (f"`{id_col}` {id_type}, start int, end int, source_id {id_type}, "
-                   "source_start int, source_end int, n_equal int")
+    passage_ddl = "doc long, start int, end int, source long, source_start int, source_end int, n_equal int"
     return (chained.join(slices.groupBy("chain").agg(*pick), "chain")
             .select("id", "source", "runs", "at", "words", "source_at", "source_words")
             .mapInArrow(_align_pairs(min_words, min_match, passage_ddl), passage_ddl))
 
 
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      min_words: int = 50, min_match: float = 0.8) -> DataFrame:
+    """One row per passage that an earlier document (lower id) has too.
+
+    Columns: the id, ``start`` and ``end`` in words, ``source_id``,
+    ``source_start``, ``source_end`` and ``n_equal``, the equal words (one in
+    65,536 others counts as equal too).  The first occurrence of a passage isn't
+    listed, and neither are repeats inside one document.  A document may be listed
+    with several sources whose spans overlap.  A passage may be missed if earlier
+    documents than its source have all of its ``K``-word sequences in shorter
+    excerpts.  NULL texts and texts of under ``K`` words have no passages.  Rows that
+    share an id, or have none (these come first), are documents of their own.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows, by_id = numbered(docs, id_col, text_col)
+    found = _passages(rows.select("doc", "text"), min_words, min_match)
+    kind = docs.schema[id_col].dataType
+    ids = F.col("doc").cast(kind), F.col("source").cast(kind)
+    if not by_id:
+        names = rows.select("doc", "id")
+        found = found.join(names, "doc").join(names.select(F.col("doc").alias("source"), F.col("id").alias("other")), "source")
+        ids = F.col("id"), F.col("other")
+    return found.select(ids[0].alias(id_col), "start", "end", ids[1].alias("source_id"), "source_start", "source_end", "n_equal")
+
+
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without the words in ``spans`` and the white space after them."""
     data = text.encode("utf-8", "surrogatepass")
@@ -343,10 +372,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     All rows and columns stay; a text that only consisted of repeated passages
     becomes empty.
     """
-    spans = (repeated_passages(docs, id_col, text_col, min_words, min_match)
-             .groupBy(id_col).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-             .select(F.col(id_col).alias("id"), "spans").checkpoint())
-    row = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows, _ = numbered(docs, id_col, text_col)
+    spans = (_passages(rows.select("doc", "text"), min_words, min_match)
+             .groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")).checkpoint())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -358,5 +387,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
     spare_name = "_".join(["spans", *docs.columns])  # longer than any column's name
-    marked = row.join(spans, "id", "left").select("row.*", F.col("spans").alias(spare_name))
+    marked = rows.select("doc", "row").join(spans, "doc", "left").select("row.*", F.col("spans").alias(spare_name))
     return marked.mapInArrow(cut, docs.schema)

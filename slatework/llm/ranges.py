@@ -10,8 +10,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
+from pyspark.sql import functions as F
 
 from slatework.operators.relational import estimated_bytes
+from slatework.session import written
 
 BLOCK_BYTES = 24 << 20  # text handled at once
 RANGE_BYTES = 16 << 20  # stored text for which there is one range
@@ -42,3 +45,24 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
 def by_range(rows: DataFrame, count: int) -> DataFrame:
     """Each range's rows in a partition of their own."""
     return rows.repartitionById(count, "range")
+
+
+def numbered(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, bool]:
+    """(doc, id, text, row) with a number per row that ascends by id, and whether it is the id.
+
+    Rows without an id come first; they, and rows that share one, are in order of a
+    hash of their texts.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    whole = rows.schema["id"].dataType.typeName() in ("byte", "short", "integer", "long")
+    if whole and rows.groupBy("id").count().where("count > 1 OR id IS NULL").isEmpty():
+        return rows.select(F.col("id").cast("long").alias("doc"), "id", "text", "row"), True
+    parts = range_count(docs)
+    rows = written(rows.withColumn("code", F.xxhash64("text")).repartitionByRange(parts, F.asc_nulls_first("id"), "code")
+                   .withColumn("part", F.spark_partition_id()), "numbered_texts")
+    before = (rows.groupBy("part").count()
+              .select("part", F.sum("count").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)).alias("before")))
+    place = F.row_number().over(W.partitionBy("part").orderBy(F.asc_nulls_first("id"), "code"))
+    return written(rows.withColumn("place", place).join(F.broadcast(before), "part")
+                   .select((F.coalesce("before", F.lit(0)) + F.col("place")).alias("doc"), "id", "text", "row"),
+                   "numbered_texts"), False

@@ -142,6 +142,14 @@ def test_every_copy_of_a_passage_in_a_later_document_is_cut(spark):
     assert left == {0: texts[0], 1: " ".join(parts), 2: texts[2], 3: ""}
 
 
+def test_rows_that_share_an_id_are_cut_one_by_one(spark):
+    passage = prose(9, 60)
+    rows = [(1, passage + " " + prose(10, 50)), (2, prose(11, 80) + " " + passage), (2, "short text"), (None, None)]
+    left = passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [
+        (0, ""), (1, rows[0][1]), (2, "short text"), (2, prose(11, 80) + " ")]
+
+
 def test_chains_follow_the_order_of_both_texts():
     ahead = [(i, i + 100) for i in range(0, 50, 5)]
     crossing = [(i + 60, i) for i in range(0, 20, 5)]
