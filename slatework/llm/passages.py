@@ -317,10 +317,12 @@ def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
         ends = F.element_at("runs", number - 3) + F.element_at("runs", -1)
         return chained.select(F.col(column).alias("doc"), "chain", F.lit(number).alias("side"),
                               starts.alias("lo"), ends.alias("hi"))
+    # A passage may go on beyond its last seed, but in ``min_words`` more words it has
+    # another seed, or too few words that are equal.
     slice_ddl = "chain long, side int, at int, words binary"
     slices = (texts.join(side("id", 0).union(side("source", 1)), "doc")
               .select("text", "chain", "side", "lo", "hi")
-              .mapInArrow(_cut_slices(2 * min_words, slice_ddl), slice_ddl))
+              .mapInArrow(_cut_slices(min_words, slice_ddl), slice_ddl))
     pick = [F.min_by(c, "side").alias(c) for c in ("at", "words")]
     pick += [F.max_by(c, "side").alias(f"source_{c}") for c in ("at", "words")]
     passage_ddl = "doc long, start int, end int, source long, source_start int, source_end int, n_equal int"
