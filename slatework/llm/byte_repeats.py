@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
-from slatework.llm.ranges import blocks, by_range, numbered, range_count
+from slatework.llm.ranges import blocks, by_range, numbered, range_count, zipped
 from slatework.session import ensure_checkpoint_dir, written
 
 K = 16
@@ -318,17 +318,6 @@ def _compared_singly(contexts: DataFrame, min_bytes: int) -> DataFrame:
             .select("doc", "start", (F.col("start") + min_bytes).alias("stop")))
 
 
-def _zipped(texts: DataFrame) -> DataFrame:
-    """(doc, id, text) rows with compressed texts, which are to be shuffled."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            zipped = [pack.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(zipped, pa.binary())],
-                                             names=["doc", "id", "zipped"])
-    return texts.mapInArrow(run, f"doc long, id {texts.schema['id'].dataType.simpleString()}, zipped binary")
-
-
 def _cut_contexts(ddl: str):
     """(doc, zipped, wanted) rows -> the wanted contexts' bytes."""
     write = batch_writer(ddl)
@@ -377,7 +366,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = written(by_range(packed, ranges).mapInArrow(_compare_contexts(min_bytes), FOUND), "repeated_bytes")
     wanted = (found.where("anchor IS NOT NULL").groupBy("doc")
               .agg(F.collect_list(F.struct("start", "stop", "anchor")).alias("wanted")))
-    contexts = written(_zipped(rows.select("doc", "id", "text")).join(wanted, "doc").select("doc", "zipped", "wanted").mapInArrow(
+    contexts = written(zipped(rows.select("doc", "id", "text")).join(wanted, "doc").select("doc", "zipped", "wanted").mapInArrow(
         _cut_contexts(CONTEXTS), CONTEXTS), "byte_contexts")
     hot = contexts.groupBy("anchor").count().where(F.col("count") > hot_contexts).select("anchor").checkpoint()
     spans = found.where("anchor IS NULL").select("doc", "start", "stop")
@@ -389,4 +378,4 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = spans.union(indexed).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     ddl = (f"`{id_col}` {rows.schema['id'].dataType.simpleString()}, n_bytes long, "
            "spans array<struct<start:int,stop:int>>, kept binary")
-    return _zipped(rows.select("doc", "id", "text")).join(spans, "doc", "left").select("id", "zipped", "spans").mapInArrow(_keep_rest(ddl), ddl)
+    return zipped(rows.select("doc", "id", "text")).join(spans, "doc", "left").select("id", "zipped", "spans").mapInArrow(_keep_rest(ddl), ddl)

@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
-from slatework.llm.ranges import blocks, by_range, numbered, range_count
+from slatework.llm.ranges import blocks, by_range, numbered, range_count, zipped
 from slatework.session import ensure_checkpoint_dir
 
 K = 5
+SEEDED_BYTES = 8 << 20  # text whose seeds are packed together
 JOINED = 16  # words from one match to the next on a diagonal that still make one run
 GAP_COST = 0.25
 WORD = re.compile(rb"[^ \t\n\v\f\r]+")
@@ -77,7 +78,7 @@ def _pack_seeds(step: int, ranges: int):
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
-        for table in blocks(batches):
+        for table in blocks(batches, SEEDED_BYTES):
             hashes, positions = zip(*(seeds_of(words_of(t.as_py()), step) for t in table.column("text")))
             doc = np.repeat(table.column("doc").to_numpy(), list(map(len, hashes)))
             seed, pos = np.concatenate(hashes).view(np.uint64), np.concatenate(positions)
@@ -273,14 +274,15 @@ def _best_scoring(equal: np.ndarray, min_words: int, min_match: float) -> list[t
 
 
 def _cut_slices(margin: int, ddl: str):
-    """(text, chain, side, lo, hi) rows -> the words around each chain's side, as hashes of 16 bits."""
+    """(zipped, chain, side, lo, hi) rows -> the words around each chain's side, as hashes of 16 bits."""
     write = batch_writer(ddl)
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        text, words = None, np.empty(0, np.uint16)
-        for row_text, chain, side, lo, hi in rows:
-            if row_text != text:
-                text, words = row_text, np.fromiter(map(zlib.crc32, words_of(row_text)), np.uint32).astype(np.uint16)
+        unpack, text, words = zstandard.ZstdDecompressor(), None, np.empty(0, np.uint16)
+        for zipped, chain, side, lo, hi in rows:
+            if zipped != text:
+                codes = map(zlib.crc32, unpack.decompress(zipped).lower().split())
+                text, words = zipped, np.fromiter(codes, np.uint32).astype(np.uint16)
             at = max(0, lo - margin)
             yield chain, side, at, words[at:hi + margin].tobytes()
     return lambda batches: in_chunks(cut(rows_of(batches)), write, 500)
@@ -317,12 +319,12 @@ def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
         ends = F.element_at("runs", number - 3) + F.element_at("runs", -1)
         return chained.select(F.col(column).alias("doc"), "chain", F.lit(number).alias("side"),
                               starts.alias("lo"), ends.alias("hi"))
-    # A passage may go on beyond its last seed, but in ``min_words`` more words it has
-    # another seed, or too few words that are equal.
+    # A passage may go on beyond its last seed, but in ``min_words`` more words it has another
+    # seed, or too few words that are equal; where words repeat without end, seeds are sparse.
     slice_ddl = "chain long, side int, at int, words binary"
-    slices = (texts.join(side("id", 0).union(side("source", 1)), "doc")
-              .select("text", "chain", "side", "lo", "hi")
-              .mapInArrow(_cut_slices(min_words, slice_ddl), slice_ddl))
+    slices = (zipped(texts).join(side("id", 0).union(side("source", 1)), "doc")
+              .select("zipped", "chain", "side", "lo", "hi")
+              .mapInArrow(_cut_slices(3 * min_words // 2, slice_ddl), slice_ddl))
     pick = [F.min_by(c, "side").alias(c) for c in ("at", "words")]
     pick += [F.max_by(c, "side").alias(f"source_{c}") for c in ("at", "words")]
     passage_ddl = "doc long, start int, end int, source long, source_start int, source_end int, n_equal int"

@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slatework.operators.relational import estimated_bytes
 from slatework.session import written
@@ -28,14 +30,14 @@ def range_count(docs: DataFrame) -> int:
                size // RANGE_BYTES if size < UNKNOWN_BYTES else 1)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.Table]:
-    """The rows in tables with about ``BLOCK_BYTES`` of text."""
+def blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """The rows in tables with about ``most`` bytes of text."""
     held, size = [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             held.append(batch.slice(at, 500))
-            size += held[-1].column(text).nbytes
-            if size >= BLOCK_BYTES:
+            size += held[-1].column("text").nbytes
+            if size >= most:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
     if held:
@@ -47,6 +49,18 @@ def by_range(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartitionById(count, "range")
 
 
+def zipped(texts: DataFrame) -> DataFrame:
+    """Rows whose last column, ``text``, is compressed to ``zipped`` before a shuffle; NULL is empty."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [pack.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in batch.columns[-1]]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(packed, pa.binary())],
+                                             names=[*batch.schema.names[:-1], "zipped"])
+    schema = T.StructType([*texts.schema.fields[:-1], T.StructField("zipped", T.BinaryType())])
+    return texts.mapInArrow(run, schema)
+
+
 def numbered(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, bool]:
     """(doc, id, text, row) with a number per row that ascends by id, and whether it is the id.
 
