@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
-from slatework.llm.ranges import blocks, by_range, numbered, range_count, zipped
-from slatework.session import ensure_checkpoint_dir
+from slatework.llm.ranges import blocks, by_range, numbered, range_count
+from slatework.session import ensure_checkpoint_dir, written
 
 K = 5
 SEEDED_BYTES = 8 << 20  # text whose seeds are packed together
 JOINED = 16  # words from one match to the next on a diagonal that still make one run
 GAP_COST = 0.25
+SHORT = 12  # words up to which a chain's only run is tested before texts are compared
 WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -273,27 +274,87 @@ def _best_scoring(equal: np.ndarray, min_words: int, min_match: float) -> list[t
     return found
 
 
-def _cut_slices(margin: int, ddl: str):
-    """(zipped, chain, side, lo, hi) rows -> the words around each chain's side, as hashes of 16 bits."""
-    write = batch_writer(ddl)
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc, text) rows -> (doc, codes), the words as hashes of 16 bits, compressed."""
+    pack = zstandard.ZstdCompressor(level=3)
+    for batch in batches:
+        words = (words_of(t.as_py()) for t in batch.column("text"))
+        codes = [pack.compress(np.fromiter(map(zlib.crc32, w), np.uint32, len(w)).astype(np.uint16).tobytes()) for w in words]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(codes, pa.binary())], names=["doc", "codes"])
+
+
+def _texts_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Each run of rows of one document: its words' codes and the rows [start, end)."""
+    doc, unpack = batch.column("doc").to_numpy(), zstandard.ZstdDecompressor()
+    edges = [*np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)).tolist(), len(doc)]
+    for start, end in zip(edges, edges[1:]):
+        yield np.frombuffer(unpack.decompress(batch.column("codes")[start].as_py()), np.uint16), start, end
+
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        unpack, text, words = zstandard.ZstdDecompressor(), None, np.empty(0, np.uint16)
-        for zipped, chain, side, lo, hi in rows:
-            if zipped != text:
-                codes = map(zlib.crc32, unpack.decompress(zipped).lower().split())
-                text, words = zipped, np.fromiter(codes, np.uint32).astype(np.uint16)
-            at = max(0, lo - margin)
-            yield chain, side, at, words[at:hi + margin].tobytes()
-    return lambda batches: in_chunks(cut(rows_of(batches)), write, 500)
+def _sketch_sides(margin: int):
+    """(doc, codes, chain, side, lo) rows -> two bits for each word around each chain's side.
+
+    Past the ends of a text the bits differ by side, so that these count as unequal.
+    """
+    width = np.arange(2 * margin + SHORT)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            side, lo = batch.column("side").to_numpy(), batch.column("lo").to_numpy()
+            bits = np.repeat((side * 3).astype(np.uint8)[:, None], len(width), axis=1)
+            for words, start, end in _texts_of(batch):
+                at = lo[start:end, None] - margin + width
+                inside = (at >= 0) & (at < len(words))
+                bits[start:end][inside] = words[at[inside]] & 3
+            packed = np.packbits(np.stack([bits >> 1, bits & 1], axis=2).reshape(len(bits), -1), axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("chain"), pa.array(map(bytes, packed), pa.binary())],
+                                             names=["chain", "bits"])
+    return run
+
+
+def _alike_sketches(min_words: int, min_match: float):
+    """Both sides' bits, one after the other -> the chains that may have a passage.
+
+    If ``min_match`` of the words of a longer stretch are equal, some ``min_words`` in
+    a row have at least ``min_match / (2 - min_match)`` equal ones.
+    """
+    least = min_words * min_match / (2 - min_match) - 1e-9
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch])
+            pairs = len(rows) // 2
+            held = rows.slice(2 * pairs).combine_chunks().to_batches()
+            if pairs:
+                bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()[:2 * pairs]), np.uint8).reshape(pairs, 2, -1)
+                unequal = np.unpackbits(bits[:, 0] ^ bits[:, 1], axis=1).reshape(pairs, -1, 2).any(axis=2)
+                equal = np.cumsum(np.pad(~unequal, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
+                alike = (equal[:, min_words:] - equal[:, :-min_words]).max(axis=1) >= least
+                chain = rows.column("chain").to_numpy()[:2 * pairs:2][alike]
+                yield pa.RecordBatch.from_arrays([pa.array(chain)], names=["chain"])
+    return run
+
+
+def _cut_slices(margin: int):
+    """(doc, codes, chain, side, lo, hi, ...) rows -> the codes around each chain's side instead of all."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = np.maximum(batch.column("lo").to_numpy() - margin, 0)
+            last = (batch.column("hi").to_numpy() + margin).tolist()
+            slices = [words[first[i]:last[i]].tobytes() for words, *rows in _texts_of(batch) for i in range(*rows)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("chain", "side", "doc", "runs")), pa.array(first, pa.int32()),
+                 pa.array(slices, pa.binary())], names=["chain", "side", "doc", "runs", "at", "words"])
+    return run
 
 
 def _align_pairs(min_words: int, min_match: float, ddl: str):
-    """Chains with both sides' words -> the repeated passages in them."""
+    """Both sides of each chain, one after the other -> the repeated passages in them."""
     write = batch_writer(ddl)
 
     def passages(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, source, runs, at, words, source_at, source_words in rows:
+        for (_, _, doc, runs, at, words), (_, _, source, _, source_at, source_words) in zip(rows, rows):
             runs = [(x - at, y - source_at, n) for x, y, n in zip(*[iter(runs)] * 3)]
             to = align(*(np.frombuffer(side, np.uint16).tolist() for side in (words, source_words)), runs)
             for lo, hi in alike_stretches(to >= 0, min_words, min_match):
@@ -303,6 +364,37 @@ def _align_pairs(min_words: int, min_match: float, ddl: str):
     return lambda batches: in_chunks(passages(rows_of(batches)), write)
 
 
+def _sides(chained: DataFrame) -> DataFrame:
+    """A row for each of the two documents of a chain, with the words [lo, hi) that it spans there."""
+    def side(column: str, number: int, runs):
+        return chained.select(F.col(column).alias("doc"), "chain", F.lit(number).alias("side"),
+                              F.element_at("runs", number + 1).alias("lo"),
+                              (F.element_at("runs", number - 3) + F.element_at("runs", -1)).alias("hi"), runs.alias("runs"))
+    return side("id", 0, F.col("runs")).union(side("source", 1, F.lit(None)))
+
+
+def _compare(codes: DataFrame, chained: DataFrame, min_words: int, min_match: float) -> DataFrame:
+    """The repeated passages around chains; ``chained`` has (chain, id, source, runs).
+
+    Most chains are a few common words that happen to meet.  Two bits a word are
+    enough to tell that the words around these differ.
+    """
+    # A passage may go on beyond its last seed, but in ``min_words`` more words it has another
+    # seed, or too few words that are equal; where words repeat without end, seeds are sparse.
+    margin = 3 * min_words // 2
+    short = (F.size("runs") == 3) & (F.element_at("runs", -1) <= SHORT)
+    sketches = (codes.join(_sides(chained.where(short)), "doc").select("doc", "codes", "chain", "side", "lo")
+                .mapInArrow(_sketch_sides(margin), "chain long, bits binary"))
+    alike = (sketches.repartition("chain").sortWithinPartitions("chain")
+             .mapInArrow(_alike_sketches(min_words, min_match), "chain long"))
+    likely = written(chained.where(~short).union(chained.join(alike, "chain", "left_semi")), "likely_chains")
+    slices = (codes.join(_sides(likely), "doc")
+              .mapInArrow(_cut_slices(margin), "chain long, side int, doc long, runs array<int>, at int, words binary"))
+    ddl = "doc long, start int, end int, source long, source_start int, source_end int, n_equal int"
+    return (slices.repartition("chain").sortWithinPartitions("chain", "side")
+            .mapInArrow(_align_pairs(min_words, min_match, ddl), ddl))
+
+
 def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
     """(doc, text) rows -> (doc, start, end, source, source_start, source_end, n_equal)."""
     ranges = range_count(texts)
@@ -310,27 +402,10 @@ def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
                               "range int, docs array<long>, numbers array<int>, data binary")
     matches = by_range(packed, ranges).mapInArrow(_match_first, "id long, source long, pos int, source_pos int")
     chain_ddl = "id long, source long, runs array<int>"
-    chained = (matches.repartition("id", "source").sortWithinPartitions("id", "source")
-               .mapInArrow(_chain_pairs(chain_ddl), chain_ddl)
-               .withColumn("chain", F.xxhash64("id", "source", "runs")).checkpoint())
-
-    def side(column: str, number: int):
-        starts = F.element_at("runs", number + 1)
-        ends = F.element_at("runs", number - 3) + F.element_at("runs", -1)
-        return chained.select(F.col(column).alias("doc"), "chain", F.lit(number).alias("side"),
-                              starts.alias("lo"), ends.alias("hi"))
-    # A passage may go on beyond its last seed, but in ``min_words`` more words it has another
-    # seed, or too few words that are equal; where words repeat without end, seeds are sparse.
-    slice_ddl = "chain long, side int, at int, words binary"
-    slices = (zipped(texts).join(side("id", 0).union(side("source", 1)), "doc")
-              .select("zipped", "chain", "side", "lo", "hi")
-              .mapInArrow(_cut_slices(3 * min_words // 2, slice_ddl), slice_ddl))
-    pick = [F.min_by(c, "side").alias(c) for c in ("at", "words")]
-    pick += [F.max_by(c, "side").alias(f"source_{c}") for c in ("at", "words")]
-    passage_ddl = "doc long, start int, end int, source long, source_start int, source_end int, n_equal int"
-    return (chained.join(slices.groupBy("chain").agg(*pick), "chain")
-            .select("id", "source", "runs", "at", "words", "source_at", "source_words")
-            .mapInArrow(_align_pairs(min_words, min_match, passage_ddl), passage_ddl))
+    chained = written(matches.repartition("id", "source").sortWithinPartitions("id", "source")
+                      .mapInArrow(_chain_pairs(chain_ddl), chain_ddl)
+                      .select(F.monotonically_increasing_id().alias("chain"), "*"), "chains")
+    return _compare(texts.mapInArrow(_word_codes, "doc long, codes binary"), chained, min_words, min_match)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
