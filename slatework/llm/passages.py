@@ -4,7 +4,8 @@
    documents that share a run of ``K`` words share a seed.
 2. *Matches.*  Each seed is joined to its first occurrence in the corpus (lowest
    document id), never to all others, so a passage in very many documents gives
-   one match per occurrence.
+   one match per occurrence.  Where all seeds of ``min_words`` words lead to
+   shorter excerpts, these words as a whole are joined to their first occurrence.
 3. *Chains.*  The matches of two documents are chained in order: a Fenwick tree
    holds the best chain ending at or before each source position, and gaps cost.
 4. *Alignment.*  Both texts are read again around each chain and aligned word by
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -176,14 +178,87 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
     return found
 
 
-def _chain_pairs(ddl: str):
-    """Matches sorted by (id, source) -> one row per chain, its runs flattened."""
+def hidden_windows(source: np.ndarray, pos: np.ndarray, shift: np.ndarray,
+                   min_words: int, min_match: float) -> list[tuple[int, int]]:
+    """Ranges of places where ``min_words`` words start that shorter excerpts may hide.
+
+    All seeds of such a window have matches (source, position, position less
+    source position), but no source has enough of the window to be a passage.  A
+    document from which these words could have come has the same matches there.
+    """
+    order = np.argsort(pos, kind="stable")
+    source, pos, shift = source[order], pos[order], shift[order]
+    gap = np.diff(pos)
+    breaks = np.flatnonzero((gap > 1) & (gap != max(1, min_words // 2)))  # seeds are that sparse in endless repeats
+    found = []
+    for start, end in zip(np.append(0, breaks + 1).tolist(), np.append(breaks + 1, len(pos)).tolist()):
+        lo, windows = int(pos[start]), int(pos[end - 1]) + K - int(pos[start]) - min_words + 1
+        if windows < 1:
+            continue
+        held = np.zeros(windows, bool)
+        by_source = start + np.lexsort((pos[start:end], shift[start:end], source[start:end]))
+        so, sh, at = source[by_source], shift[by_source], pos[by_source]
+        cuts = np.flatnonzero((np.diff(so) != 0) | (np.diff(sh) != 0) | (np.diff(at) > min_words)) + 1
+        edges = np.concatenate(([0], cuts, [len(at)]))
+        for i in np.flatnonzero(np.diff(edges) * K >= min_match * min_words).tolist():
+            seeds = at[edges[i]:edges[i + 1]] - lo
+            first = int(seeds[0])
+            equal = np.zeros(int(seeds[-1]) + K - first, bool)
+            for k in range(K):
+                equal[seeds - first + k] = True
+            total = np.concatenate(([0], np.cumsum(equal)))
+            enough = ((total[min_words:] - total[:-min_words] >= min_match * min_words - 1e-9)
+                      & equal[:len(equal) - min_words + 1] & equal[min_words - 1:]) if len(equal) >= min_words else equal[:0]
+            held[first:first + len(enough)] |= enough
+        turns = np.flatnonzero(np.diff(np.concatenate(([0], (~held).astype(np.int8), [0]))))
+        found += [(lo + x, lo + y) for x, y in zip(turns[::2].tolist(), turns[1::2].tolist())]
+    return found
+
+
+def _chain_pairs(ddl: str, hidden: tuple[int, float] | None = None):
+    """Matches sorted by (id, source) -> one row per chain, its runs flattened.
+
+    With ``hidden``, the least words and share of equal ones, a document's hidden
+    windows follow as rows without a source.
+    """
     write = batch_writer(ddl)
 
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc, of_doc in groupby(rows_of(batches), key=itemgetter(0)):
+            seen = array("q"), array("q"), array("q")
+            for source, pair in groupby(of_doc, key=itemgetter(1)):
+                matches = [(x, y) for _, _, x, y in pair]
+                for chain in chains(matches):
+                    yield doc, source, [v for part in chain for v in part]
+                if hidden:
+                    for values, new in zip(seen, ([source] * len(matches), [x for x, _ in matches], [x - y for x, y in matches])):
+                        values.extend(new)
+            if hidden and len(seen[0]) * max(1, hidden[0] // 2) >= hidden[0] - K:
+                for window in hidden_windows(*(np.frombuffer(values, np.int64) for values in seen), *hidden):
+                    yield doc, None, list(window)
+    return lambda batches: in_chunks(found(batches), write)
+
+
+def _hash_windows(min_words: int):
+    """(doc, codes, lo, hi) rows -> a hash of the ``min_words`` words from each place in [lo, hi)."""
+    back = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = groupby(rows_of(batches), key=itemgetter(0, 1))
-        return in_chunks(((*pair, [v for part in chain for v in part]) for pair, group in pairs
-                          for chain in chains([(x, y) for _, _, x, y in group])), write)
+        for batch in batches:
+            lo, hi = (batch.column(c).to_numpy().tolist() for c in ("lo", "hi"))
+            for words, start, end in _texts_of(batch):
+                for i in range(start, end):
+                    part = (words[lo[i]:hi[i] + min_words - 1].astype(np.uint64) + np.uint64(1)) * _MULTIPLIER
+                    part ^= part >> np.uint64(29)
+                    power = np.full(len(part), _MULTIPLIER)
+                    power[0] = 1
+                    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(part * np.cumprod(power))))
+                    unshift = np.full(hi[i] - lo[i], back)
+                    unshift[0] = 1
+                    code = (total[min_words:] - total[:-min_words]) * np.cumprod(unshift)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(code.view(np.int64)), pa.array(np.full(len(code), batch.column("doc")[i].as_py())),
+                         pa.array(np.arange(lo[i], hi[i]), pa.int32())], names=["code", "doc", "pos"])
     return run
 
 
@@ -401,11 +476,24 @@ def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
     packed = texts.mapInArrow(_pack_seeds(max(1, min_words // 2), ranges),
                               "range int, docs array<long>, numbers array<int>, data binary")
     matches = by_range(packed, ranges).mapInArrow(_match_first, "id long, source long, pos int, source_pos int")
-    chain_ddl = "id long, source long, runs array<int>"
-    chained = written(matches.repartition("id", "source").sortWithinPartitions("id", "source")
-                      .mapInArrow(_chain_pairs(chain_ddl), chain_ddl)
+    ddl = "id long, source long, runs array<int>"
+    chained = written(matches.repartition("id").sortWithinPartitions("id", "source")
+                      .mapInArrow(_chain_pairs(ddl, (min_words, min_match)), ddl)
                       .select(F.monotonically_increasing_id().alias("chain"), "*"), "chains")
-    return _compare(texts.mapInArrow(_word_codes, "doc long, codes binary"), chained, min_words, min_match)
+    codes = texts.mapInArrow(_word_codes, "doc long, codes binary")
+    # Whole windows are joined to their first occurrence where single seeds lead to excerpts only.
+    hidden = chained.where("source IS NULL").select(
+        F.col("id").alias("doc"), F.get("runs", F.lit(0)).alias("lo"), F.get("runs", F.lit(1)).alias("hi"))
+    windows = written(codes.join(hidden, "doc").select("doc", "codes", "lo", "hi")
+                      .mapInArrow(_hash_windows(min_words), "code long, doc long, pos int"), "windows")
+    first = windows.groupBy("code").agg(F.min(F.struct("doc", "pos")).alias("first"))
+    steps = F.explode(F.sequence(F.lit(0), F.lit(min_words - K), F.lit(K))).alias("step")
+    more = (windows.join(first, "code").where("doc > first.doc")
+            .select(F.col("doc").alias("id"), F.col("first.doc").alias("source"), "pos", F.col("first.pos").alias("source_pos"), steps)
+            .select("id", "source", F.col("pos") + F.col("step"), F.col("source_pos") + F.col("step")).distinct())
+    unhidden = written(more.repartition("id").sortWithinPartitions("id", "source").mapInArrow(_chain_pairs(ddl), ddl)
+                       .select((-1 - F.monotonically_increasing_id()).alias("chain"), "*"), "chains")
+    return _compare(codes, chained.where("source IS NOT NULL").union(unhidden), min_words, min_match).distinct()
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -416,9 +504,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``source_start``, ``source_end`` and ``n_equal``, the equal words (one in
     65,536 others counts as equal too).  The first occurrence of a passage isn't
     listed, and neither are repeats inside one document.  A document may be listed
-    with several sources whose spans overlap.  A passage may be missed if earlier
-    documents than its source have all of its ``K``-word sequences in shorter
-    excerpts.  NULL texts and texts of under ``K`` words have no passages.  Rows that
+    with several sources whose spans overlap.  Passages with ``min_words`` unchanged
+    words in a row are always found; an edited one may be missed if earlier documents
+    than its source have all of its unchanged ``K``-word sequences in shorter excerpts.  NULL texts and texts of under ``K`` words have no passages.  Rows that
     share an id, or have none (these come first), are documents of their own.
     """
     ensure_checkpoint_dir(docs.sparkSession)

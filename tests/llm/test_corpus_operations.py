@@ -142,6 +142,38 @@ def test_every_copy_of_a_passage_in_a_later_document_is_cut(spark):
     assert left == {0: texts[0], 1: " ".join(parts), 2: texts[2], 3: ""}
 
 
+def test_excerpts_do_not_hide_a_passage_that_later_documents_share(spark):
+    words = prose(9, 60).split()
+    inner = [words[:45], words[15:], words, words, words[5:55]]
+    texts = [f"{prose(20 + i, 80)} {' '.join(part)} {prose(30 + i, 80)}" for i, part in enumerate(inner)]
+    found = {r.doc_id: (r.source_id, r.start, r.end) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    first = min(r.doc_id for r in frame(spark, texts).collect())
+    assert found == {first + 3: (first + 2, 80, 140), first + 4: (first + 2, 80, 130)}
+
+
+def test_every_verbatim_passage_is_found_among_excerpts(spark):
+    rng = np.random.default_rng(5)
+    pool = [prose(100 + i, 120).split() for i in range(6)]
+    docs = []
+    for i in range(250):
+        parts = [prose(1_000 + i, 30).split()]
+        for _ in range(3):
+            start, length = rng.integers(0, 80), rng.integers(20, 75)
+            parts += [pool[rng.integers(len(pool))][start:start + length], prose(int(rng.integers(1 << 30)), 9).split()]
+        docs.append([w for part in parts for w in part])
+    seen, expected = set(), set()
+    for i, words in enumerate(docs):
+        windows = {tuple(words[j:j + 50]): j for j in range(len(words) - 49)}
+        expected |= {(i, j) for window, j in windows.items() if window in seen}
+        seen |= windows.keys()
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(docs)], "doc_id long, text string")
+    spans = defaultdict(list)
+    for r in passages.repeated_passages(df).collect():
+        spans[r.doc_id].append((r.start, r.end))
+    missed = {(i, j) for i, j in expected if not any(lo <= j and j + 50 <= hi for lo, hi in spans[i])}
+    assert len(expected) > 1_000 and not missed
+
+
 def test_rows_that_share_an_id_are_cut_one_by_one(spark):
     passage = prose(9, 60)
     rows = [(1, passage + " " + prose(10, 50)), (2, prose(11, 80) + " " + passage), (2, "short text"), (None, None)]
