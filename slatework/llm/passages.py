@@ -17,12 +17,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatework.llm.batches import batch_writer, in_chunks, rows_of
-from slatework.llm.ranges import blocks, by_range, numbered, range_count
+from slatework.llm.ranges import blocks, by_range, numbered
+from slatework.operators.relational import join_to_written
 from slatework.session import ensure_checkpoint_dir, written
 
 K = 5
 SEEDED_BYTES = 8 << 20  # text whose seeds are packed together
+HASHED_BYTES = 1 << 20  # text whose seeds are hashed at once
+RANGE_BYTES = 16 << 20  # text for which there is one range of seeds, which a task holds whole
 JOINED = 16  # words from one match to the next on a diagonal that still make one run
 GAP_COST = 0.25
 SHORT = 12  # words up to which a chain's only run is tested before texts are compared
@@ -48,30 +48,30 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def seeds_of(words: list[bytes], step: int = 25) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, positions) of a document's ``K``-word sequences.
+def seeds_of(codes: np.ndarray, sizes: np.ndarray, step: int = 25) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, documents, positions) of the ``K``-word sequences of documents.
 
-    Where a few words repeat without end, all diagonals show the same words, so
-    there one sequence in ``step`` is enough.
+    The documents' words follow one another in ``codes``, and ``sizes`` has the words
+    of each.  Where a few words repeat without end, all diagonals show the same words,
+    so there one sequence in ``step`` is enough.
     """
-    n = len(words) - K + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+    n = max(0, len(codes) - K + 1)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    inside = doc[:n] == doc[K - 1:]
     codes = (codes + np.uint64(1)) * _MULTIPLIER
     mixed = np.zeros(n, np.uint64)
     for i in range(K):
         mixed = (mixed ^ codes[i:i + n]) * _MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
-    order = np.argsort(mixed, kind="stable")
-    lag = np.zeros(n, np.int64)  # words since the same sequence before
-    again = np.flatnonzero(mixed[order[1:]] == mixed[order[:-1]])
-    lag[order[again + 1]] = order[again + 1] - order[again]
+    lag = np.zeros(n, np.int32)  # words since the same sequence before, if under ``step``
+    for words in range(min(step, n) - 1, 0, -1):
+        again = np.flatnonzero(mixed[words:] == mixed[:-words])
+        lag[again[doc[again] == doc[again + words]] + words] = words
+    lag[~inside] = 0
     at = np.arange(n)
     same_lag = at - np.maximum.accumulate(np.where(np.diff(lag, prepend=-1) != 0, at, 0))
-    endless = (lag > 0) & (lag < step) & (same_lag >= step) & (same_lag % step != 0)
-    kept = np.flatnonzero(~endless)
-    return mixed[kept].view(np.int64), kept.astype(np.int32)
+    kept = np.flatnonzero(inside & ~((lag > 0) & (same_lag >= step) & (same_lag % step != 0)))
+    return mixed[kept], doc[kept], (kept - (np.cumsum(sizes) - sizes)[doc[kept]]).astype(np.int32)
 
 
 def _pack_seeds(step: int, ranges: int):
@@ -79,15 +79,19 @@ def _pack_seeds(step: int, ranges: int):
 
     A range has its seeds in order of their places, so that these take a byte or two.
     """
+    def seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        codes = [np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
+                 for words in (words_of(t.as_py()) for t in table.column("text"))]
+        seed, doc, pos = seeds_of(np.concatenate(codes), np.array(list(map(len, codes))), step)
+        return seed, table.column("doc").to_numpy()[doc], pos
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
         for table in blocks(batches, SEEDED_BYTES):
-            hashes, positions = zip(*(seeds_of(words_of(t.as_py()), step) for t in table.column("text")))
-            doc = np.repeat(table.column("doc").to_numpy(), list(map(len, hashes)))
-            seed, pos = np.concatenate(hashes).view(np.uint64), np.concatenate(positions)
+            seed, doc, pos = map(np.concatenate, zip(*(seeds(part) for part in blocks(table.to_batches(), HASHED_BYTES))))
             if not len(seed):
                 continue
-            number = ((seed >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
+            number = ((seed >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.min_scalar_type(ranges))
             order = np.argsort(number, kind="stable")
             for part in np.split(order, np.cumsum(np.bincount(number, minlength=ranges))[:-1]):
                 if len(part):
@@ -114,7 +118,8 @@ def _match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places.append(np.cumsum(steps, dtype=np.int32))
     if not docs:
         return
-    doc, seed, pos = map(np.concatenate, (docs, seeds, places))
+    doc, seed, pos = (np.concatenate(parts) for parts in (docs, seeds, places))
+    del docs, seeds, places
     order = np.argsort(seed)
     same = seed[order[1:]] == seed[order[:-1]]
     order = order[np.append(same, False) | np.append(False, same)]  # seeds that occur again
@@ -129,22 +134,41 @@ def _match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["id", "source", "pos", "source_pos"])
 
 
+def runs_of(doc: np.ndarray, source: np.ndarray, pos: np.ndarray, source_pos: np.ndarray,
+            words: int = K) -> list[np.ndarray]:
+    """Matches of ``words`` words merged to runs (doc, source, start, source start, words).
+
+    Matches of two documents on one diagonal that touch make one run.  The runs are in
+    order of these columns.
+    """
+    shift = pos - source_pos
+    order = np.lexsort((pos, shift, source, doc))
+    doc, source, pos, shift = doc[order], source[order], pos[order], shift[order]
+    first = np.flatnonzero(np.append(True, _changes(doc, source, shift) | (np.diff(pos) > words + JOINED)))
+    last = np.append(first[1:], len(pos)) - 1
+    runs = doc[first], source[first], pos[first], pos[first] - shift[first], pos[last] - pos[first] + words
+    order = np.lexsort(runs[3::-1])
+    return [column[order] for column in runs]
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row but the first differs from the one before it."""
+    return np.any([column[1:] != column[:-1] for column in columns], axis=0)
+
+
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
-    """Chains of the seed matches (position, source position) of two documents.
+    """Chains of the seed matches (position, source position) of two documents."""
+    pos, source_pos = np.array(matches).T
+    same = np.zeros(len(pos), np.int64)
+    return chained_runs(list(zip(*(column.tolist() for column in runs_of(same, same, pos, source_pos)[2:]))))
+
 
-    Matches on one diagonal that touch are merged to a run (start, source
-    start, words) first.  A chain's score is its words less ``GAP_COST`` for
-    each word skipped on either side, and each run belongs to one chain.
+def chained_runs(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Chains of two documents' runs (start, source start, words), which are in order.
+
+    A chain's score is its words less ``GAP_COST`` for each word skipped on either
+    side, and each run belongs to one chain.
     """
-    runs: list[list[int]] = []
-    last: dict[int, list[int]] = {}
-    for x, y in sorted(matches):
-        run = last.get(x - y)
-        if run and x <= run[0] + run[2] + JOINED:
-            run[2] = x + K - run[0]
-        else:
-            runs.append(run := [x, y, K])
-            last[x - y] = run
     ends = sorted({y + n for _, y, n in runs})
     tree = [(-1e18, -1)] * (len(ends) + 1)  # best (score + cost of its end, run) by source end
     score, before = [0.0] * len(runs), [-1] * len(runs)
@@ -171,30 +195,31 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int, int]]]:
         chain = []
         while i >= 0 and i not in used:
             used.add(i)
-            chain.append(tuple(runs[i]))
+            chain.append(runs[i])
             i = before[i]
         if chain:
             found.append(chain[::-1])
     return found
 
 
-def hidden_windows(source: np.ndarray, pos: np.ndarray, shift: np.ndarray,
-                   min_words: int, min_match: float) -> list[tuple[int, int]]:
-    """Ranges of places where ``min_words`` words start that shorter excerpts may hide.
+def hidden_windows(doc: np.ndarray, source: np.ndarray, pos: np.ndarray, shift: np.ndarray,
+                   min_words: int, min_match: float) -> list[tuple[int, int, int]]:
+    """Ranges (doc, start, end) of places where ``min_words`` words start that shorter excerpts may hide.
 
     All seeds of such a window have matches (source, position, position less
     source position), but no source has enough of the window to be a passage.  A
     document from which these words could have come has the same matches there.
     """
-    order = np.argsort(pos, kind="stable")
-    source, pos, shift = source[order], pos[order], shift[order]
+    order = np.lexsort((pos, doc))
+    doc, source, pos, shift = doc[order], source[order], pos[order], shift[order]
     gap = np.diff(pos)
-    breaks = np.flatnonzero((gap > 1) & (gap != max(1, min_words // 2)))  # seeds are that sparse in endless repeats
+    breaks = _changes(doc) | ((gap > 1) & (gap != max(1, min_words // 2)))  # seeds are that sparse in endless repeats
+    starts = np.flatnonzero(np.append(True, breaks))
+    ends = np.append(starts[1:], len(pos))
     found = []
-    for start, end in zip(np.append(0, breaks + 1).tolist(), np.append(breaks + 1, len(pos)).tolist()):
+    for i in np.flatnonzero(pos[ends - 1] + K - pos[starts] >= min_words).tolist():
+        start, end = int(starts[i]), int(ends[i])
         lo, windows = int(pos[start]), int(pos[end - 1]) + K - int(pos[start]) - min_words + 1
-        if windows < 1:
-            continue
         held = np.zeros(windows, bool)
         by_source = start + np.lexsort((pos[start:end], shift[start:end], source[start:end]))
         so, sh, at = source[by_source], shift[by_source], pos[by_source]
@@ -211,32 +236,56 @@ def hidden_windows(source: np.ndarray, pos: np.ndarray, shift: np.ndarray,
                       & equal[:len(equal) - min_words + 1] & equal[min_words - 1:]) if len(equal) >= min_words else equal[:0]
             held[first:first + len(enough)] |= enough
         turns = np.flatnonzero(np.diff(np.concatenate(([0], (~held).astype(np.int8), [0]))))
-        found += [(lo + x, lo + y) for x, y in zip(turns[::2].tolist(), turns[1::2].tolist())]
+        found += [(int(doc[start]), lo + x, lo + y) for x, y in zip(turns[::2].tolist(), turns[1::2].tolist())]
     return found
 
 
-def _chain_pairs(ddl: str, hidden: tuple[int, float] | None = None):
-    """Matches sorted by (id, source) -> one row per chain, its runs flattened.
+def _whole_documents(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[list[np.ndarray]]:
+    """The columns of rows sorted by document, in parts of about ``rows`` that end where a document ends."""
+    held, least = [], rows
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= least:
+            table = pa.Table.from_batches(held)
+            doc = table.column(0).to_numpy()
+            end = int(np.searchsorted(doc, doc[-1]))
+            if end:
+                yield [column.to_numpy().astype(np.int64) for column in table.slice(0, end).columns]
+            held = table.slice(end).to_batches()
+            least = max(rows, 2 * (len(table) - end))
+    if sum(map(len, held)):
+        yield [column.to_numpy().astype(np.int64) for column in pa.Table.from_batches(held).columns]
+
+
+def _chain_pairs(ddl: str, words: int = K, hidden: tuple[int, float] | None = None):
+    """Matches of ``words`` words sorted by id -> one row per chain, its runs flattened.
 
     With ``hidden``, the least words and share of equal ones, a document's hidden
     windows follow as rows without a source.
     """
     write = batch_writer(ddl)
+    schema = write([]).schema
 
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for doc, of_doc in groupby(rows_of(batches), key=itemgetter(0)):
-            seen = array("q"), array("q"), array("q")
-            for source, pair in groupby(of_doc, key=itemgetter(1)):
-                matches = [(x, y) for _, _, x, y in pair]
-                for chain in chains(matches):
-                    yield doc, source, [v for part in chain for v in part]
-                if hidden:
-                    for values, new in zip(seen, ([source] * len(matches), [x for x, _ in matches], [x - y for x, y in matches])):
-                        values.extend(new)
-            if hidden and len(seen[0]) * max(1, hidden[0] // 2) >= hidden[0] - K:
-                for window in hidden_windows(*(np.frombuffer(values, np.int64) for values in seen), *hidden):
-                    yield doc, None, list(window)
-    return lambda batches: in_chunks(found(batches), write)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matches in _whole_documents(batches):
+            doc, source, *runs = runs_of(*matches, words)
+            runs = np.stack(runs, axis=1).astype(np.int32)
+            starts = np.flatnonzero(np.append(True, _changes(doc, source)))
+            sizes = np.diff(np.append(starts, len(doc)))
+            alone = starts[sizes == 1]  # most pairs of documents have a single run
+            offsets = np.arange(len(alone) + 1, dtype=np.int32) * 3
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc[alone]), pa.array(source[alone]),
+                 pa.ListArray.from_arrays(offsets, runs[alone].ravel(), type=schema.field("runs").type)], schema=schema)
+            rows = ((int(doc[i]), int(source[i]), [v for part in chain for v in part])
+                    for i, n in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist())
+                    for chain in chained_runs(list(map(tuple, runs[i:i + n].tolist()))))
+            yield from in_chunks(rows, write)
+            if hidden:
+                doc, source, pos, source_pos = matches
+                windows = hidden_windows(doc, source, pos, pos - source_pos, *hidden)
+                yield from in_chunks(((doc, None, [lo, hi]) for doc, lo, hi in windows), write)
+    return run
 
 
 def _hash_windows(min_words: int):
@@ -262,7 +311,7 @@ def _hash_windows(min_words: int):
     return run
 
 
-def align(a: list, b: list, runs: list[tuple[int, int, int]]) -> np.ndarray:
+def align(a: np.ndarray, b: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
     """For each word of ``a`` the word of ``b`` it is aligned to and equals, else -1.
 
     Runs are compared along their diagonal, the words before the first and
@@ -273,19 +322,18 @@ def align(a: list, b: list, runs: list[tuple[int, int, int]]) -> np.ndarray:
 
     def diagonal(x0: int, x1: int, shift: int) -> None:
         x0, x1 = max(x0, 0, shift), min(x1, len(a), len(b) + shift)
-        to[x0:x1] = [x - shift if a[x] == b[x - shift] else -1 for x in range(x0, x1)]
+        if x0 < x1:
+            equal = x0 + (a[x0:x1] == b[x0 - shift:x1 - shift]).nonzero()[0]
+            to[equal] = equal - shift
 
-    x, y, _ = runs[0]
-    diagonal(0, x, x - y)
+    start = 0
     for i, (x, y, n) in enumerate(runs):
-        diagonal(x, x + n, x - y)
+        diagonal(start, x + n if i + 1 < len(runs) else len(a), x - y)
         if i + 1 < len(runs):
-            next_x, next_y, _ = runs[i + 1]
-            gap = SequenceMatcher(None, a[x + n:next_x], b[y + n:next_y], autojunk=False)
+            start, next_y, _ = runs[i + 1]
+            gap = SequenceMatcher(None, a[x + n:start].tolist(), b[y + n:next_y].tolist(), autojunk=False)
             for m in gap.get_matching_blocks():
                 to[x + n + m.a:x + n + m.a + m.size] = np.arange(m.size) + y + n + m.b
-    x, y, n = runs[-1]
-    diagonal(x + n, len(a), x - y)
     return to
 
 
@@ -431,7 +479,7 @@ def _align_pairs(min_words: int, min_match: float, ddl: str):
     def passages(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, _, doc, runs, at, words), (_, _, source, _, source_at, source_words) in zip(rows, rows):
             runs = [(x - at, y - source_at, n) for x, y, n in zip(*[iter(runs)] * 3)]
-            to = align(*(np.frombuffer(side, np.uint16).tolist() for side in (words, source_words)), runs)
+            to = align(*(np.frombuffer(side, np.uint16) for side in (words, source_words)), runs)
             for lo, hi in alike_stretches(to >= 0, min_words, min_match):
                 there = to[lo:hi][to[lo:hi] >= 0]
                 yield (doc, at + lo, at + hi, source, source_at + int(there.min()),
@@ -470,28 +518,33 @@ def _compare(codes: DataFrame, chained: DataFrame, min_words: int, min_match: fl
             .mapInArrow(_align_pairs(min_words, min_match, ddl), ddl))
 
 
+def seed_ranges(texts: DataFrame) -> int:
+    """As many ranges as keep each one's seeds small, however well the stored texts are compressed."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // RANGE_BYTES)
+
+
 def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
     """(doc, text) rows -> (doc, start, end, source, source_start, source_end, n_equal)."""
-    ranges = range_count(texts)
+    ranges = seed_ranges(texts)
     packed = texts.mapInArrow(_pack_seeds(max(1, min_words // 2), ranges),
                               "range int, docs array<long>, numbers array<int>, data binary")
     matches = by_range(packed, ranges).mapInArrow(_match_first, "id long, source long, pos int, source_pos int")
     ddl = "id long, source long, runs array<int>"
-    chained = written(matches.repartition("id").sortWithinPartitions("id", "source")
-                      .mapInArrow(_chain_pairs(ddl, (min_words, min_match)), ddl)
+    chained = written(matches.repartition("id").sortWithinPartitions("id")
+                      .mapInArrow(_chain_pairs(ddl, hidden=(min_words, min_match)), ddl)
                       .select(F.monotonically_increasing_id().alias("chain"), "*"), "chains")
-    codes = texts.mapInArrow(_word_codes, "doc long, codes binary")
+    codes = written(texts.mapInArrow(_word_codes, "doc long, codes binary"), "word_codes")
     # Whole windows are joined to their first occurrence where single seeds lead to excerpts only.
     hidden = chained.where("source IS NULL").select(
         F.col("id").alias("doc"), F.get("runs", F.lit(0)).alias("lo"), F.get("runs", F.lit(1)).alias("hi"))
     windows = written(codes.join(hidden, "doc").select("doc", "codes", "lo", "hi")
                       .mapInArrow(_hash_windows(min_words), "code long, doc long, pos int"), "windows")
-    first = windows.groupBy("code").agg(F.min(F.struct("doc", "pos")).alias("first"))
-    steps = F.explode(F.sequence(F.lit(0), F.lit(min_words - K), F.lit(K))).alias("step")
-    more = (windows.join(first, "code").where("doc > first.doc")
-            .select(F.col("doc").alias("id"), F.col("first.doc").alias("source"), "pos", F.col("first.pos").alias("source_pos"), steps)
-            .select("id", "source", F.col("pos") + F.col("step"), F.col("source_pos") + F.col("step")).distinct())
-    unhidden = written(more.repartition("id").sortWithinPartitions("id", "source").mapInArrow(_chain_pairs(ddl), ddl)
+    first = (windows.groupBy("code").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count(F.lit(1)).alias("uses"))
+             .where("uses > 1").select("code", "first"))
+    more = (join_to_written(windows, first, ["code"]).where("doc > first.doc")
+            .select(F.col("doc").alias("id"), F.col("first.doc").alias("source"), "pos", F.col("first.pos").alias("source_pos")))
+    unhidden = written(more.repartition("id").sortWithinPartitions("id").mapInArrow(_chain_pairs(ddl, min_words), ddl)
                        .select((-1 - F.monotonically_increasing_id()).alias("chain"), "*"), "chains")
     return _compare(codes, chained.where("source IS NOT NULL").union(unhidden), min_words, min_match).distinct()
 

@@ -182,6 +182,14 @@ def test_rows_that_share_an_id_are_cut_one_by_one(spark):
         (0, ""), (1, rows[0][1]), (2, "short text"), (2, prose(11, 80) + " ")]
 
 
+def test_ranges_of_seeds_follow_the_texts_and_not_their_stored_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(passages, "RANGE_BYTES", 10_000)
+    # Made up: the same words again and again, which are stored in very few bytes.
+    frame(spark, ["same words " * 10_000] * 10).write.parquet(str(tmp_path / "docs"))
+    texts = spark.read.parquet(str(tmp_path / "docs")).select(F.col("doc_id").alias("doc"), "text")
+    assert passages.seed_ranges(texts) == 110
+
+
 def test_chains_follow_the_order_of_both_texts():
     ahead = [(i, i + 100) for i in range(0, 50, 5)]
     crossing = [(i + 60, i) for i in range(0, 20, 5)]
