@@ -3,7 +3,9 @@
 Two addresses are compared if they have the same numbers and share one of their
 rarer three-character sequences.  Of a text with n sequences, all but a share of
 ``threshold`` may be missing in a similar one, so it is enough to look at the
-n - threshold * n + 1 rarest; common words never bring addresses together.
+n - threshold * n + 1 rarest; common words never bring addresses together.  What is
+rare is counted among addresses with the same numbers, since these all share the
+sequences inside the numbers.
 """
 
 from __future__ import annotations
@@ -32,16 +34,22 @@ def _sequences(text: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(3))))
 
 
-def _similar_texts(texts: DataFrame, threshold: int) -> DataFrame:
-    """(text, other, similarity) of different texts with equal numbers, each pair once."""
+def rare_parts(texts: DataFrame, threshold: int) -> DataFrame:
+    """(text, numbers, parts, rare): each text's sequences, rarest first, and those that a similar text may share."""
     parts = texts.select("text", F.array_join(F.regexp_extract_all("text", F.lit(r"\p{Nd}+"), F.lit(0)), " ").alias("numbers"),
                          F.explode(_sequences(F.col("text"))).alias("part"))
-    ranked = (join_to_written(parts, parts.groupBy("part").agg(F.count(F.lit(1)).alias("uses")), ["part"])
+    uses = parts.groupBy("numbers", "part").agg(F.count(F.lit(1)).alias("uses"))
+    ranked = (join_to_written(parts, uses, ["numbers", "part"])
               .groupBy("text", "numbers").agg(F.sort_array(F.collect_list(F.struct("uses", "part"))).alias("parts"))
               .select("text", "numbers", F.transform("parts", lambda p: p.part).alias("parts")))
     size = F.size("parts")
     needed = F.expr(f"(size(parts) * {threshold} + 99) div 100").cast("int")
-    rare = ranked.withColumn("rare", F.slice("parts", F.lit(1), size - needed + 1)).checkpoint()
+    return ranked.withColumn("rare", F.slice("parts", F.lit(1), size - needed + 1))
+
+
+def _similar_texts(texts: DataFrame, threshold: int) -> DataFrame:
+    """(text, other, similarity) of different texts with equal numbers, each pair once."""
+    rare = rare_parts(texts, threshold).checkpoint()
     left, right = (rare.select("numbers", F.explode("rare").alias("part"), *[F.col(c).alias(f"{side}_{c}") for c in (
         "text", "parts", "rare")]) for side in "ab")
     both, one = F.size(F.array_intersect("a_parts", "b_parts")), F.size(F.array_union("a_parts", "b_parts"))

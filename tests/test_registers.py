@@ -24,6 +24,15 @@ def test_every_cleaned_sale_is_in_one_of_the_tables(spark, data_root):
     assert placed + spark.table("tested_unplaced").count() == clean(sales).count()
 
 
+def test_equal_numbers_alone_bring_no_addresses_together(spark):
+    # Made-up addresses: three with one number, whose words are common elsewhere.
+    words = ["oak street", "elm road", "pine way"]
+    texts = [(f"12345 {w}",) for w in words] + [(f"{n} {w}",) for n in range(50, 60) for w in words]
+    rare = addresses.rare_parts(spark.createDataFrame(texts, "text string"), 70).where("numbers = '12345'").collect()
+    parts = [part for row in rare for part in row.rare]
+    assert len(rare) == 3 and len(parts) == len(set(parts))
+
+
 def test_spellings_with_other_numbers_or_words_are_no_pair(spark):
     # Made-up sales: (property address, owner address).
     rows = [("12 Oak  Street, ABA", "12 OAK STREET, ABA, QX"), ("12 Oak Streat, Aba", None), ("13 Oak Street, ABA", None),
