@@ -23,14 +23,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatework.models.split import holdout_flag
+from slatework.operators.relational import estimated_bytes
 from slatework.plans.loyalty import BONUS_PRODUCT, join_dates, menu_side
 from slatework.sources.tables import Tables
 
 WINDOW_DAYS, HORIZON_DAYS = 180, 90
+PART_BYTES = 8 << 20  # stored orders that one task groups by day
+UNKNOWN_BYTES = 1 << 50  # Spark's estimates are beyond this where it knows no size
 PROPENSITY_FEATURES = ["orders", "days_visited", "distinct_items", "spend",
                        "avg_price", "active_days", "bonus_share"]
 
 
+def order_parts(orders: DataFrame) -> int:
+    """As many parts as keep the orders in each few, however many there are."""
+    size = estimated_bytes(orders)
+    return max(int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+               size // PART_BYTES if size < UNKNOWN_BYTES else 1)
+
+
 def customer_features(orders: DataFrame, menu: DataFrame, memberships: DataFrame,
                       as_of: dt.date) -> DataFrame:
     """One row per card holder who had not joined by ``as_of``.
@@ -43,16 +53,25 @@ def customer_features(orders: DataFrame, menu: DataFrame, memberships: DataFrame
     start = as_of - dt.timedelta(days=WINDOW_DAYS)
     recent = (orders.where((F.col("order_date") > F.lit(start)) & (F.col("order_date") <= F.lit(as_of)))
               .join(menu_side(menu), on="product_id", how="left"))
+    # One row per customer, day and product first, in parts of bounded size: both distinct
+    # counts in one aggregate would hold each order three times in a task.
+    lines = (recent.repartition(order_parts(orders), "customer_id", "order_date")
+             .groupBy("customer_id", "order_date", "product_id").agg(
+                 F.count(F.lit(1)).alias("orders"), F.sum("price").alias("spend"), F.count("price").alias("priced"),
+                 F.count_if(F.col("product_name") == BONUS_PRODUCT).alias("bonus")))
+    days = lines.groupBy("customer_id", "order_date").agg(
+        *[F.sum(c).alias(c) for c in ("orders", "spend", "priced", "bonus")])
+    items = (lines.select("customer_id", "product_id").distinct()
+             .groupBy("customer_id").agg(F.count("product_id").alias("distinct_items")))
     number = lambda value: F.coalesce(value, F.lit(0)).cast("double")
-    features = recent.groupBy("customer_id").agg(
-        number(F.count(F.lit(1))).alias("orders"),
-        number(F.count_distinct("order_date")).alias("days_visited"),
-        number(F.count_distinct("product_id")).alias("distinct_items"),
-        number(F.sum("price")).alias("spend"),
-        number(F.avg("price")).alias("avg_price"),
+    features = days.groupBy("customer_id").agg(
+        number(F.sum("orders")).alias("orders"),
+        number(F.count("order_date")).alias("days_visited"),
+        number(F.sum("spend")).alias("spend"),
+        number(F.try_divide(F.sum("spend"), F.sum("priced"))).alias("avg_price"),
         number(F.datediff(F.max("order_date"), F.min("order_date"))).alias("active_days"),
-        number(F.avg(F.when(F.col("product_name") == BONUS_PRODUCT, 1.0).otherwise(0.0)))
-        .alias("bonus_share"))
+        number(F.sum("bonus") / F.sum("orders")).alias("bonus_share"))
+    features = features.join(items.withColumn("distinct_items", number(F.col("distinct_items"))), "customer_id")
     end = as_of + dt.timedelta(days=HORIZON_DAYS)
     return (holders.join(join_dates(memberships), "customer_id", "left")
             .where(F.col("join_date").isNull() | (F.col("join_date") > F.lit(as_of)))

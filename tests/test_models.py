@@ -90,6 +90,22 @@ def test_propensity_finds_a_signal_only_where_there_is_one(spark, planted):
     assert auc > 0.8 if planted else 0.4 < auc < 0.6
 
 
+def test_customer_features_hold_each_order_once(spark):
+    # Made up: one customer with a repeated line, an item off the menu and an order before the window.
+    day = dt.date(2021, 6, 1)
+    orders = spark.createDataFrame(
+        [("a", day, 1), ("a", day, 1), ("a", day, 2), ("a", day - dt.timedelta(days=9), 1),
+         ("a", day - dt.timedelta(days=9), 7), ("a", day - dt.timedelta(days=9), None),
+         ("a", day - dt.timedelta(days=400), 2), ("b", day - dt.timedelta(days=400), 2), (None, day, 1)],
+        "customer_id string, order_date date, product_id int")
+    menu = spark.createDataFrame([(1, "sushi", 10), (2, "tea", 3)], "product_id int, product_name string, price int")
+    found = propensity.customer_features(
+        orders, menu, spark.createDataFrame([], "customer_id string, join_date date"), day)
+    rows = {r.customer_id: [r[c] for c in propensity.PROPENSITY_FEATURES] for r in found.collect()}
+    assert rows == {"a": [6.0, 2.0, 3.0, 33.0, 8.25, 9.0, 0.5], "b": [0.0] * 7}
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_price_model_is_not_worse_than_mean(spark, sf001):
     scored = price.run_price_model(spark, sf001)
     row = scored.select("holdout_rmse", "baseline_rmse").first()
