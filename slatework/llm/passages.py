@@ -36,6 +36,7 @@ K = 5
 SEEDED_BYTES = 8 << 20  # text whose seeds are packed together
 HASHED_BYTES = 1 << 20  # text whose seeds are hashed at once
 RANGE_BYTES = 16 << 20  # text for which there is one range of seeds, which a task holds whole
+SHARES = 16  # of a range's seeds, matched one after the other
 JOINED = 16  # words from one match to the next on a diagonal that still make one run
 GAP_COST = 0.25
 SHORT = 12  # words up to which a chain's only run is tested before texts are compared
@@ -120,18 +121,26 @@ def _match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     doc, seed, pos = (np.concatenate(parts) for parts in (docs, seeds, places))
     del docs, seeds, places
+    # Where most texts have copies all seeds match, so they are sorted and matched a share at a time.
+    for share in range(SHARES):
+        at = np.flatnonzero(seed % SHARES == share)
+        here, there = _first_and_later(doc[at], seed[at], pos[at])
+        for start in range(0, len(here), 50_000):
+            a, b = at[here[start:start + 50_000]], at[there[start:start + 50_000]]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (doc[a], doc[b], pos[a], pos[b])],
+                                             names=["id", "source", "pos", "source_pos"])
+
+
+def _first_and_later(doc: np.ndarray, seed: np.ndarray, pos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds outside the first document that has them, and for each its first place there."""
     order = np.argsort(seed)
     same = seed[order[1:]] == seed[order[:-1]]
-    order = order[np.append(same, False) | np.append(False, same)]  # seeds that occur again
+    order = order[(np.append(same, False) | np.append(False, same))[:len(order)]]  # seeds that occur again
     order = order[np.lexsort((pos[order], doc[order], seed[order]))]
     starts = np.append(True, seed[order[1:]] != seed[order[:-1]])[:len(order)]
     first = order[np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
     other = doc[order] != doc[first]
-    here, there = order[other], first[other]
-    for at in range(0, len(here), 50_000):
-        a, b = here[at:at + 50_000], there[at:at + 50_000]
-        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (doc[a], doc[b], pos[a], pos[b])],
-                                         names=["id", "source", "pos", "source_pos"])
+    return order[other], first[other]
 
 
 def runs_of(doc: np.ndarray, source: np.ndarray, pos: np.ndarray, source_pos: np.ndarray,
@@ -506,12 +515,14 @@ def _compare(codes: DataFrame, chained: DataFrame, min_words: int, min_match: fl
     # seed, or too few words that are equal; where words repeat without end, seeds are sparse.
     margin = 3 * min_words // 2
     short = (F.size("runs") == 3) & (F.element_at("runs", -1) <= SHORT)
-    sketches = (codes.join(_sides(chained.where(short)), "doc").select("doc", "codes", "chain", "side", "lo")
+    # Chains come first in these joins: matching rows of the second table are held in memory,
+    # and a text that many others repeat has very many chains.
+    sketches = (_sides(chained.where(short)).join(codes, "doc").select("doc", "codes", "chain", "side", "lo")
                 .mapInArrow(_sketch_sides(margin), "chain long, bits binary"))
     alike = (sketches.repartition("chain").sortWithinPartitions("chain")
              .mapInArrow(_alike_sketches(min_words, min_match), "chain long"))
     likely = written(chained.where(~short).union(chained.join(alike, "chain", "left_semi")), "likely_chains")
-    slices = (codes.join(_sides(likely), "doc")
+    slices = (_sides(likely).join(codes, "doc")
               .mapInArrow(_cut_slices(margin), "chain long, side int, doc long, runs array<int>, at int, words binary"))
     ddl = "doc long, start int, end int, source long, source_start int, source_end int, n_equal int"
     return (slices.repartition("chain").sortWithinPartitions("chain", "side")
@@ -538,7 +549,7 @@ def _passages(texts: DataFrame, min_words: int, min_match: float) -> DataFrame:
     # Whole windows are joined to their first occurrence where single seeds lead to excerpts only.
     hidden = chained.where("source IS NULL").select(
         F.col("id").alias("doc"), F.get("runs", F.lit(0)).alias("lo"), F.get("runs", F.lit(1)).alias("hi"))
-    windows = written(codes.join(hidden, "doc").select("doc", "codes", "lo", "hi")
+    windows = written(hidden.join(codes, "doc").select("doc", "codes", "lo", "hi")
                       .mapInArrow(_hash_windows(min_words), "code long, doc long, pos int"), "windows")
     first = (windows.groupBy("code").agg(F.min(F.struct("doc", "pos")).alias("first"), F.count(F.lit(1)).alias("uses"))
              .where("uses > 1").select("code", "first"))

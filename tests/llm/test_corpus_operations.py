@@ -3,11 +3,14 @@ made up here and on the odd tables."""
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -190,6 +193,22 @@ def test_ranges_of_seeds_follow_the_texts_and_not_their_stored_size(spark, tmp_p
     assert passages.seed_ranges(texts) == 110
 
 
+def test_copies_take_little_more_memory_to_match_than_to_hold():
+    # Made-up seeds: four documents that have all of them.
+    n = 200_000
+    data = zstandard.compress(np.arange(n, dtype=np.int32).tobytes() + np.ones(n, np.int32).tobytes())
+    packed = [pa.RecordBatch.from_arrays(
+        [pa.array([0], pa.int32()), pa.array([[doc]], pa.list_(pa.int64())), pa.array([[n]], pa.list_(pa.int32())),
+         pa.array([data])], names=["range", "docs", "numbers", "data"]) for doc in range(4)]
+    tracemalloc.start()
+    try:
+        matches = sum(map(len, passages._match_first(iter(packed))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert matches == 3 * n and peak < 45 * 4 * n
+
+
 def test_chains_follow_the_order_of_both_texts():
     ahead = [(i, i + 100) for i in range(0, 50, 5)]
     crossing = [(i + 60, i) for i in range(0, 20, 5)]
