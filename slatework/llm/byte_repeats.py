@@ -4,8 +4,8 @@
    the lowest hash is its anchor, so equal strings share an anchor.  Neighbouring strings
    with one anchor are a context, and most repeats are whole contexts that occur in an
    earlier document; hashes show those.
-2. *Index.*  What is left are contexts that share an anchor and bytes beside it, but
-   differ further out.  Those of some anchors at a time form a text of which a
+2. *Index.*  What is left are contexts of several documents that share an anchor and bytes
+   beside it, but differ further out.  Those of some anchors at a time form a text of which a
    run-compressed Burrows-Wheeler transform is built; each run's end keeps how many equal
    symbols there are up to it.
 3. *Matching statistics.*  All contexts stream backwards through the transform, which
@@ -22,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(29))
 
 
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places, keys) in order of the keys, which aren't negative.  Short keys are sorted together
+    with their places as one number, several times as fast as their places alone."""
+    bits = len(keys).bit_length()
+    if len(keys) and int(keys.max()) >> (63 - bits):
+        order = np.argsort(keys)
+        return order, keys[order]
+    both = np.sort(keys.astype(np.int64) << bits | np.arange(len(keys)))
+    return both & ((1 << bits) - 1), both >> bits
+
+
 _VALUE = _mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
 
@@ -58,7 +70,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _contexts(data: np.ndarray, lengths: np.ndarray, min_bytes: int) -> np.ndarray:
     """Contexts of texts laid end to end: rows (text, start, strings, anchor's hash,
-    context's hash, hash of the bytes before the anchor, and after it; 0: too near the edge)."""
+    context's hash, hash of the bytes before the anchor, and after it; 0: not in the context)."""
     ends = np.cumsum(lengths)
     begins = ends - lengths
     power, inverse = _powers(max(PIECE * 2, 1 << int(len(data)).bit_length()))
@@ -84,10 +96,11 @@ def _contexts(data: np.ndarray, lengths: np.ndarray, min_bytes: int) -> np.ndarr
     start = edge[inside[edge]]
     at, text = anchor[start], np.searchsorted(ends, start, "right")
     side = (min_bytes - K + 1) // 2
-    before, after = at - side >= begins[text], at + K + side <= ends[text]
+    stop = start + strings + min_bytes - 1
+    before, after = at - side >= start, at + K + side <= stop
     left = hashed(np.where(before, at - side, 0), at) >> _U(48) | _U(1)
     right = hashed(at + K, np.where(after, at + K + side, at + K)) >> _U(48) | _U(1)
-    context = hashed(start, start + strings + min_bytes - 1) + (at - start).astype(np.uint64)
+    context = hashed(start, stop) + (at - start).astype(np.uint64)
     return np.vstack([text.astype(np.uint64), (start - begins[text]).astype(np.uint64), strings.astype(np.uint64),
                       _mix(keys[at]), context, np.where(before, left, 0), np.where(after, right, 0)])
 
@@ -118,16 +131,32 @@ def _block_contexts(table: pa.Table, min_bytes: int) -> tuple[np.ndarray, np.nda
     return np.concatenate([d for d, _ in found]), np.hstack([rows for _, rows in found])
 
 
-def _known(doc: np.ndarray, *keys: np.ndarray) -> np.ndarray:
-    """Whether an earlier document has the same keys."""
-    order = np.lexsort(keys)
-    new = np.any([np.diff(k[order], prepend=~k[order[:1]]) != 0 for k in keys], axis=0)
+def _known(doc: np.ndarray, context: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has the same context.
+
+    Contexts are ordered by 40 bits of their hash.  If a different one has the same bits, it can
+    come between equal ones and hide that they are; the later steps find those.
+    """
+    order, _ = _in_order(context & ((1 << 40) - 1))
+    new = np.append(True, np.diff(context[order]) != 0)[:len(doc)]
+    new[1:] |= np.diff(anchor[order]) != 0
     first = np.minimum.reduceat(doc[order], np.flatnonzero(new))
     known = np.empty(len(doc), bool)
     known[order] = doc[order] > first[np.cumsum(new) - 1]
     return known
 
 
+def _shared(doc: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Whether another document has the same key."""
+    order, key = _in_order(key)
+    new = np.append(True, np.diff(key) != 0)[:len(doc)]
+    starts, docs = np.flatnonzero(new), doc[order]
+    several = np.minimum.reduceat(docs, starts) < np.maximum.reduceat(docs, starts) if len(docs) else new
+    shared = np.empty(len(doc), bool)
+    shared[order] = several[np.cumsum(new) - 1]
+    return shared
+
+
 def _merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
     """Spans in order, those that touch within a document as one."""
     new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > stop[:-1]))[:len(doc)]
@@ -185,7 +214,7 @@ def _unpack(docs: np.ndarray, numbers: np.ndarray, data: bytes) -> tuple[np.ndar
 
 def _compare_contexts(min_bytes: int):
     """One range's contexts -> the spans that are repeats (``anchor`` NULL), and the contexts
-    that share their anchor and the bytes on one side of it with another one."""
+    that share their anchor and the bytes on one side of it with another document."""
     def out(anchor, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(doc), pa.array(start, pa.int32()), pa.array(stop, pa.int32()),
@@ -209,14 +238,11 @@ def _compare_contexts(min_bytes: int):
         known = _known(doc, context, anchor)
         yield out(None, doc[known], start[known], stop[known])
         rest = np.flatnonzero(~known)
-        rest = rest[np.lexsort((context[rest], anchor[rest]))]
-        new = np.append(True, (anchor[rest][1:] != anchor[rest][:-1]) | (context[rest][1:] != context[rest][:-1]))[:len(rest)]
-        one = rest[new]  # of each context
-        shared = np.zeros(len(one), bool)
+        shared = np.zeros(len(rest), bool)
         for side in (left, right):
-            _, group, size = np.unique(anchor[one] << 16 | side[one], return_inverse=True, return_counts=True)
-            shared |= (size[group] > 1) & (side[one] > 0)
-        rest = rest[shared[np.cumsum(new) - 1]]
+            has = np.flatnonzero(side[rest] > 0)
+            shared[has] |= _shared(doc[rest[has]], anchor[rest[has]] << 16 | side[rest[has]])
+        rest = rest[shared]
         yield out(number << 32 | anchor[rest], doc[rest], start[rest], stop[rest])
     return run
 
@@ -234,10 +260,10 @@ class RunIndex:
         while width <= lengths.max():  # order by twice as many bytes each time
             if width * 2 > match and half is None:
                 half, gap = rank, match - width
-            _, rank = np.unique(rank * (n + 256) + np.append(rank[width:], np.zeros(width, np.int64))[:n], return_inverse=True)
+            rows, keys = _in_order(rank * (n + 256) + np.append(rank[width:], np.zeros(width, np.int64))[:n])
+            rank = np.empty(n, np.int64)
+            rank[rows] = np.cumsum(np.diff(keys, prepend=keys[0]) != 0)
             width *= 2
-        rows = np.empty(n, np.int64)
-        rows[rank] = np.arange(n)
         # Neighbouring rows that begin with the same ``match`` bytes.
         beyond = np.append(half, np.full(gap, -1))
         new = np.append(True, (np.diff(half[rows]) != 0) | (np.diff(beyond[rows + gap]) != 0))
@@ -267,6 +293,9 @@ class RunIndex:
         active = np.arange(len(begins))
         while len(active := active[self.ends[active] - depth > begins[active]]):
             depth += 1
+            # Look-ups in order of their runs are next to one another in memory.
+            symbol = self.symbols[self.ends[active] - depth]
+            active = active[_in_order(symbol * (self.size + 1) + low[active])[0]]
             at = self.ends[active] - depth
             low[active], high[active] = (self.extend(self.symbols[at], rows[active]) for rows in (low, high))
             if depth >= match:  # forget the bytes beyond
@@ -318,35 +347,46 @@ def _compared_singly(contexts: DataFrame, min_bytes: int) -> DataFrame:
             .select("doc", "start", (F.col("start") + min_bytes).alias("stop")))
 
 
+def _listed(column: pa.ListArray) -> list[np.ndarray]:
+    """The structs of a column of lists: the row of each, then their fields."""
+    return [pc.list_parent_indices(column).to_numpy(), *(f.to_numpy() for f in column.flatten().flatten())]
+
+
 def _cut_contexts(ddl: str):
     """(doc, zipped, wanted) rows -> the wanted contexts' bytes."""
     write = batch_writer(ddl)
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         unpack = zstandard.ZstdDecompressor()
-        for doc, zipped, wanted in rows:
-            text = unpack.decompress(zipped)
-            for r in wanted:
-                yield r["anchor"], doc, r["start"], text[r["start"]:r["stop"]]
-    return lambda batches: in_chunks(cut(rows_of(batches)), write)
+        for batch in batches:
+            docs, texts, wanted = batch.columns
+            for row, group in groupby(zip(*(a.tolist() for a in _listed(wanted))), key=itemgetter(0)):
+                doc, text = docs[row].as_py(), unpack.decompress(texts[row].as_py())
+                for _, start, stop, anchor in group:
+                    yield anchor, doc, start, text[start:stop]
+    return lambda batches: in_chunks(cut(batches), write)
 
 
 def _keep_rest(ddl: str):
     """(id, zipped, spans) rows -> sizes, merged spans and the bytes outside them."""
     write = batch_writer(ddl)
 
-    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         unpack = zstandard.ZstdDecompressor()
-        for row_id, zipped, spans in rows:
-            text, merged = unpack.decompress(zipped), []
-            for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
-                if merged and start <= merged[-1]["stop"]:
-                    merged[-1]["stop"] = max(stop, merged[-1]["stop"])
-                else:
-                    merged.append({"start": start, "stop": stop})
-            edges = [0, *(e for s in merged for e in (s["start"], s["stop"])), len(text)]
-            yield row_id, len(text), merged, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-    return lambda batches: in_chunks(cut(rows_of(batches)), write, 200)
+        for batch in batches:
+            ids, texts, spans = batch.columns
+            row, start, stop = _listed(spans)
+            order = np.lexsort((start, row))
+            row, start = row[order], start[order]
+            stop = np.maximum.accumulate(row << 32 | stop[order]) - (row << 32)  # the furthest of a row so far
+            row, start, stop = _merged(row, start, stop)
+            bounds = np.searchsorted(row, np.arange(len(ids) + 1)).tolist()
+            start, stop = start.tolist(), stop.tolist()
+            for row_id, zipped, first, last in zip(ids, texts, bounds, bounds[1:]):
+                text, begins, ends = unpack.decompress(zipped.as_py()), start[first:last], stop[first:last]
+                yield (row_id.as_py(), len(text), [{"start": a, "stop": b} for a, b in zip(begins, ends)],
+                       b"".join(text[a:b] for a, b in zip([0, *ends], [*begins, len(text)])))
+    return lambda batches: in_chunks(cut(batches), write, 200)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50,

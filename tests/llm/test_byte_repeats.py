@@ -1,9 +1,10 @@
 """Repeated bytes against a look-up of every string, on texts made up here."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from slatework.llm.byte_repeats import RunIndex, without_repeats
+from slatework.llm.byte_repeats import RunIndex, _compare_contexts, _pack_contexts, without_repeats
 
 
 def slow_rest(texts, size=50):
@@ -75,3 +76,18 @@ def test_the_index_finds_all_rows_that_begin_alike():
         if whole:
             assert groups.setdefault(text[at:at + 8], row) == row
     assert len(set(groups.values())) == len(groups)
+
+
+def to_be_indexed(texts):
+    """The documents of the contexts that hashes leave undecided."""
+    docs = pa.RecordBatch.from_pydict({"doc": list(range(len(texts))), "text": texts})
+    found = pa.Table.from_batches(_compare_contexts(50)(_pack_contexts(50, 1)(iter([docs]))))
+    return {r["doc"] for r in found.to_pylist() if r["anchor"] is not None}
+
+
+def test_only_what_documents_share_is_indexed():
+    rng = np.random.default_rng(3)
+    lines = ["".join(rng.choice(list("abcdefgh "), 45)) for _ in range(40)]  # made up
+    own = [" ".join(f"{line}{i}" for i in range(9)) for line in lines]  # each repeats its own line
+    assert to_be_indexed(own) == set()
+    assert to_be_indexed([*own, "x" + own[4][20:75] + "y"]) == {4, 40}
