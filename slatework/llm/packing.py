@@ -10,6 +10,7 @@ Only the last sequence can be short.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,7 +49,7 @@ class WordIds(dict):
             ids = [t.id for part in plain.groups() if part for t in self.model.tokenize(part)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str) -> bytes:
@@ -59,7 +60,7 @@ class WordIds(dict):
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
-    """Kept between the tasks of a worker process, which meet the same words again."""
+    """Read once in a worker process and kept between its tasks."""
     return WordIds(path)
 
 
@@ -87,7 +88,10 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str,
                     ids = words.encode(text.as_py() or "") + end
                     yield part, number, current, before, doc.as_py(), len(ids) // 4, ids
                     before += len(ids) // 4
-        return in_chunks(rows(), write, 500)
+        try:
+            yield from in_chunks(rows(), write, 500)
+        finally:
+            words.clear()  # the process goes on to other work, and would hold a few hundred MB of words meanwhile
     return docs.select(id_col, text_col, stretch.alias("stretch")).mapInArrow(run, ddl)
 
 

@@ -80,28 +80,35 @@ def _pack_seeds(step: int, ranges: int):
 
     A range has its seeds in order of their places, so that these take a byte or two.
     """
-    def seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def seeds(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The seeds' hashes, rows and positions, range by range, and where each range starts and ends."""
         codes = [np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
                  for words in (words_of(t.as_py()) for t in table.column("text"))]
         seed, doc, pos = seeds_of(np.concatenate(codes), np.array(list(map(len, codes))), step)
-        return seed, table.column("doc").to_numpy()[doc], pos
+        number = ((seed >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.min_scalar_type(ranges))
+        order = np.argsort(number, kind="stable")
+        edges = np.append(0, np.cumsum(np.bincount(number, minlength=ranges)))
+        return seed[order].astype(np.uint32), doc[order].astype(np.int32), pos[order], edges
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1)
         for table in blocks(batches, SEEDED_BYTES):
-            seed, doc, pos = map(np.concatenate, zip(*(seeds(part) for part in blocks(table.to_batches(), HASHED_BYTES))))
-            if not len(seed):
-                continue
-            number = ((seed >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.min_scalar_type(ranges))
-            order = np.argsort(number, kind="stable")
-            for part in np.split(order, np.cumsum(np.bincount(number, minlength=ranges))[:-1]):
-                if len(part):
-                    new = np.flatnonzero(np.append(True, doc[part[1:]] != doc[part[:-1]]))
-                    data = seed[part].astype(np.uint32).tobytes() + np.diff(pos[part], prepend=np.int32(0)).tobytes()
-                    counts = np.diff(np.append(new, len(part))).astype(np.int32)
+            ids, rows, found = table.column("doc").to_numpy(), 0, []
+            for some in blocks(table.to_batches(), HASHED_BYTES):
+                seed, row, pos, edges = seeds(some)
+                found.append((seed, row + np.int32(rows), pos, edges.tolist()))
+                rows += len(some)
+            for number in range(ranges):
+                # Only one range's seeds are copied at a time.
+                seed, row, pos = (np.concatenate([part[i][part[3][number]:part[3][number + 1]] for part in found])
+                                  for i in range(3))
+                if len(seed):
+                    new = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+                    data = seed.tobytes() + np.diff(pos, prepend=np.int32(0)).tobytes()
+                    counts = np.diff(np.append(new, len(seed))).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([number[part[0]]], pa.int32()),
-                         pa.ListArray.from_arrays([0, len(new)], pa.array(doc[part[new]])),
+                        [pa.array([number], pa.int32()),
+                         pa.ListArray.from_arrays([0, len(new)], pa.array(ids[row[new]])),
                          pa.ListArray.from_arrays([0, len(new)], pa.array(counts)),
                          pa.array([pack.compress(data)], pa.binary())], names=["range", "docs", "numbers", "data"])
     return run

@@ -193,6 +193,19 @@ def test_ranges_of_seeds_follow_the_texts_and_not_their_stored_size(spark, tmp_p
     assert passages.seed_ranges(texts) == 110
 
 
+def test_packing_seeds_takes_few_bytes_a_word():
+    # Made-up texts: 1.2 million words drawn at random.
+    words = np.char.add("w", np.random.default_rng(5).integers(0, 90_000, (3_000, 400)).astype(str))
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(3_000)), "text": [" ".join(w) for w in words.tolist()]})
+    tracemalloc.start()
+    try:
+        seeds = sum(int(b.column("numbers")[0].values.to_numpy().sum()) for b in passages._pack_seeds(25, 12)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert seeds == 3_000 * 396 and peak < 32 * words.size
+
+
 def test_copies_take_little_more_memory_to_match_than_to_hold():
     # Made-up seeds: four documents that have all of them.
     n = 200_000
@@ -410,6 +423,15 @@ def test_packed_ids_are_the_tokenizers(odd_docs, odd_texts, tokenizer):
     assert all(len(by_sequence[s]) == 64 for s in range(len(by_sequence) - 1))
 
 
+def test_workers_hold_no_words_after_packing(spark, tokenizer):
+    packing.tokenize(frame(spark, ["made up words", "some more"] * 8), tokenizer, "doc_id", "text", F.lit("")).collect()
+
+    def held(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(packing.word_ids(tokenizer))]})
+    assert {r.words for r in spark.range(0, 64, 1, 8).mapInArrow(held, "words long").collect()} == {0}
+
+
 def test_shards_are_even_and_gapless(odd_docs, scratch_dir):
     slots = defaultdict(list)
     for r in sharding.shuffled_shards(odd_docs, shards=5, bucket_bytes=3_000).collect():
